@@ -17,7 +17,7 @@ UNITS = ["KB", "MB", "GB", "TB", "PB", "EB"]
 
 def _scaled_hundredths(n: Column, e: Column) -> Column:
     """round_half_even(n * 100 / 1024**e) as a long, exactly."""
-    d = F.shiftleft(F.lit(1).cast("long"), e * 10).cast("decimal(38,0)")
+    d = F.element_at(F.array(*[F.lit(1024 ** k) for k in range(1, 7)]), e).cast("decimal(38,0)")
     num = n.cast("decimal(38,0)") * F.lit(100).cast("decimal(38,0)")
     q = F.floor(num / d).cast("long")
     r = num - q.cast("decimal(38,0)") * d
