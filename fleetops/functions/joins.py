@@ -1,0 +1,20 @@
+"""Join helpers: broadcast a side only after its size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a lookup side may have to be broadcast to every task.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df``.
+
+    The count is one cheap job over the (small) lookup side.  Past the
+    limit the join falls back to a shuffle join that AQE can still split or
+    convert at run time, so a growing policy table never overflows memory.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
