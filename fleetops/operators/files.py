@@ -306,3 +306,63 @@ def file_scan(entries: DataFrame, roots: list[str] | None = None) -> DataFrame:
     return files.select("root", F.concat(F.col("root"), F.lit("/"), F.col("parts")).alias("path"),
                         "size", "modified", "content")
 
+
+
+def yaml_documents(entries: DataFrame) -> DataFrame:
+    """Every '.yml' file parsed into its server-list shape (or an error)."""
+    from pyspark.sql.types import (ArrayType, IntegerType, StringType, StructField,
+                                   StructType)
+
+    from fleetops.functions.decoders import server_list_json
+
+    shape = StructType([
+        StructField("schema_version", IntegerType()), StructField("prefix_md", StringType()),
+        StructField("servers", ArrayType(StructType([StructField("name", StringType()),
+                                                     StructField("ssh", StringType())]))),
+        StructField("error", StringType())])
+    files = (entries.where(~F.col("is_dir") & name_of(F.col("parts")).endswith(".yml"))
+             .select("root", F.col("parts").alias("path"),
+                     F.when(F.is_valid_utf8(F.col("content").cast("string")),
+                            F.col("content").cast("string")).alias("text")))
+    parsed = files.select("root", "path", F.from_json(server_list_json(F.col("text")), shape)
+                          .alias("d"))
+    return parsed.select("root", "path", "d.*")
+
+
+def yaml_scan(entries: DataFrame) -> DataFrame:
+    """One row per server of every server-list file; one error row per bad file."""
+    docs = yaml_documents(entries)
+    good = docs.where(F.col("error").isNull()).select(
+        "root", "path", "schema_version",
+        F.posexplode("servers").alias("pos", "s")).select(
+        "root", "path", "schema_version", F.col("pos").cast("int").alias("pos"),
+        F.col("s.name").alias("name"), F.col("s.ssh").alias("ssh"),
+        F.lit(None).cast("string").alias("error"))
+    bad = docs.where(F.col("error").isNotNull()).select(
+        "root", "path", F.lit(None).cast("int").alias("schema_version"),
+        F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("name"),
+        F.lit(None).cast("string").alias("ssh"), "error")
+    return good.unionByName(bad)
+
+
+def inventory_tables(entries: DataFrame) -> DataFrame:
+    """Markdown inventory page of every server-list file, servers in file order."""
+    docs = yaml_documents(entries)
+    rows = F.array_join(F.transform(F.coalesce("servers", F.array()), lambda s: F.concat(
+        F.lit("| "), s.getField("name"), F.lit(" | `"), s.getField("ssh"), F.lit("` |\n"))), "")
+    md = F.concat(F.col("prefix_md"), F.lit("\n\n| Name | SSH |\n|------|-----|\n"), rows)
+    return docs.select("root", "path", F.when(F.col("error").isNull(), md).alias("markdown"),
+                       "error")
+
+
+def gps_audit(entries: DataFrame) -> DataFrame:
+    """'found', 'absent' or 'error' for the GPS latitude of every .jpg/.JPG file.
+
+    The cheap name test runs first in Spark, so only photo bytes cross into
+    the Python decoder.
+    """
+    from fleetops.functions.decoders import gps_status_udf
+
+    ext = F.regexp_extract(name_of(F.col("parts")), r"(\.[^.]*)\z", 1)
+    photos = entries.where(~F.col("is_dir") & ext.isin(".jpg", ".JPG"))
+    return photos.select("root", "parts", gps_status_udf(F.col("content")).alias("status"))

@@ -187,3 +187,26 @@ FROM path_entries WHERE NOT is_dir AND parts = 'etc/environment'
 FILE_SCAN_SQL = """
 SELECT root, root || '/' || parts AS path, size, modified, content FROM path_entries WHERE NOT is_dir
 """
+
+
+def yaml_scan(spark: SparkSession, tables: str) -> DataFrame:
+    """Servers of every server-list file, with an error row per bad file."""
+    return FS.yaml_scan(_entries(spark, tables))
+
+
+def inventory_tables(spark: SparkSession, tables: str) -> DataFrame:
+    """Markdown inventory page of every server-list file."""
+    return FS.inventory_tables(_entries(spark, tables))
+
+
+def gps_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """GPS latitude status of every .jpg/.JPG photo."""
+    return FS.gps_audit(_entries(spark, tables))
+
+
+def text_chunks(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's lines cut into chunks of about 50 bytes."""
+    from fleetops.operators.text import text_chunks as chunks
+
+    docs = spark.read.parquet(f"{tables.rstrip('/')}/documents.parquet").select("doc_id", "text")
+    return chunks(docs, 50)
