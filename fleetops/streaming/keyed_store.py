@@ -1,0 +1,110 @@
+"""A keyed table on plain Parquet with idempotent, versioned merges.
+
+Layout below ``root``::
+
+    data/<version>-<token>/b=<bucket>/part-*.parquet   one folder per merge
+    _commits/<version>.json                           full bucket manifest
+
+Rows are spread over ``buckets`` hash buckets of the key.  A merge rewrites
+only the buckets its updates touch, into a new folder, and then publishes a
+commit naming the current folder of every bucket.  Readers take the newest
+commit, so they never see a half-written merge; a merge whose version is
+already committed is skipped, so replaying a micro-batch changes nothing.
+Nothing is ever deleted; old versions can be expired by a separate job.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+class KeyedStore:
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str,
+                 order: str, buckets: int = 64):
+        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+        self.key, self.order, self.buckets = key, order, buckets
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.root).getFileSystem(
+            spark.sparkContext._jsc.hadoopConfiguration())
+
+    # -- commits -------------------------------------------------------------
+    def _commit_path(self, version: int):
+        return self._Path(f"{self.root}/_commits/{version:020d}.json")
+
+    def _latest_commit(self) -> dict:
+        d = self._Path(f"{self.root}/_commits")
+        if not self._fs.exists(d):
+            return {"version": -1, "dirs": {}}
+        names = sorted(s.getPath().getName() for s in self._fs.listStatus(d)
+                       if s.getPath().getName().endswith(".json"))
+        if not names:
+            return {"version": -1, "dirs": {}}
+        stream = self._fs.open(self._Path(f"{self.root}/_commits/{names[-1]}"))
+        try:
+            data = bytes(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils
+                         .toByteArray(stream))
+        finally:
+            stream.close()
+        return json.loads(data.decode("utf-8"))
+
+    def _publish(self, commit: dict) -> None:
+        out = self._fs.create(self._commit_path(commit["version"]), False)
+        try:
+            out.write(bytearray(json.dumps(commit).encode("utf-8")))
+        finally:
+            out.close()
+
+    # -- reads ---------------------------------------------------------------
+    def _bucket_paths(self, dirs: dict, only: set[int] | None = None) -> list[str]:
+        return [f"{self.root}/data/{d}/b={b}" for b, d in sorted(dirs.items(), key=lambda x: int(x[0]))
+                if only is None or int(b) in only]
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def current(self) -> DataFrame:
+        """The store as of its newest commit: one row per key."""
+        return self._read(self._bucket_paths(self._latest_commit()["dirs"]))
+
+    # -- writes --------------------------------------------------------------
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+
+    def merge(self, updates: DataFrame, version: int) -> bool:
+        """Upsert ``updates`` (highest ``order`` per key wins) as ``version``.
+
+        Returns False when that version is already committed (a replay).
+        """
+        if self._fs.exists(self._commit_path(version)):
+            return False
+        latest = self._latest_commit()
+        if version <= latest["version"]:
+            return False
+        fresh = updates.select(*self.schema.fieldNames()).withColumn("b", self._bucket())
+        touched = {r["b"] for r in fresh.select("b").distinct().collect()}
+        if not touched:
+            self._publish({"version": version, "dirs": latest["dirs"]})
+            return True
+        old = self._read(self._bucket_paths(latest["dirs"], touched)).withColumn(
+            "b", self._bucket())
+        fields = [c for c in self.schema.fieldNames() if c not in (self.key, self.order)]
+        merged = (old.unionByName(fresh).groupBy("b", self.key)
+                  .agg(F.max(F.struct(self.order, *fields)).alias("_w"))
+                  .select("b", self.key, *[F.col(f"_w.{c}") for c in [self.order, *fields]])
+                  .select("b", *self.schema.fieldNames()))
+        folder = f"{version:020d}-{uuid.uuid4().hex[:8]}"
+        (merged.repartition("b").write.mode("errorifexists").partitionBy("b")
+         .parquet(f"{self.root}/data/{folder}"))
+        dirs = dict(latest["dirs"])
+        for b in touched:
+            dirs[str(b)] = folder
+        self._publish({"version": version, "dirs": dirs})
+        return True
