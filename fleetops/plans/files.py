@@ -73,7 +73,7 @@ def asset_rename_plan(spark: SparkSession, tables: str) -> DataFrame:
     run = work_path(spark, "asset-publish")
     plan = write_table(FS.asset_rename_plan(entries), f"{run}/plan")
     pages = write_table(FS.asset_substitute(entries), f"{run}/pages")
-    write_documents(pages, ["root", "path"], "text", f"{run}/site")
+    write_documents(pages, ["root", "path"], "text", f"{run}/site", suffix="", nest_last=True)
     return plan
 
 
