@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetops.functions.joins import broadcast_if_small
+from fleetops.functions.signatures import rs256_valid_udf
 from fleetops.functions.times import epoch_seconds
 from fleetops.functions.tokens import decode_tokens
 
@@ -41,3 +43,57 @@ def token_issuer_expiry(tokens: DataFrame, as_of) -> DataFrame:
     """Verdict per token: malformed, wrong_issuer, expired, no_expiry or ok."""
     decoded = decode_tokens(tokens.select("token_id", "expected_issuer", "token"))
     return decoded.select("token_id", issuer_expiry_verdict(decoded, as_of).alias("verdict"))
+
+
+KEY_COLUMNS = ["issuer", "kid", "alg", "n", "e"]
+
+
+def token_audit(tokens: DataFrame, keys: DataFrame, as_of) -> DataFrame:
+    """Signature, issuer and expiry verdict of every token against an issuer key table.
+
+    ``keys`` holds one public key per ``(issuer, kid)`` with its ``alg`` and
+    the RSA modulus ``n`` and exponent ``e`` in base64url (JWK form).  A
+    token's key is the one of its expected issuer and its header's ``kid``;
+    the key table is broadcast after a size check.  signature is
+    ``malformed`` (token cannot be decoded), ``no_key``, ``unsupported``
+    (anything but RS256, or a key of another algorithm; never valid),
+    ``valid`` or ``invalid``.  verdict is the first failing check:
+    malformed, then a bad signature (no_key, unsupported, invalid), then
+    the issuer and expiry verdict; ``ok`` when every check passes.
+    """
+    decoded = decode_tokens(tokens.select("token_id", "expected_issuer", "token"))
+    hv = F.try_parse_json(F.col("header"))
+    parts = F.split(F.col("token"), r"\.", -1)
+    prepared = decoded.select(
+        "token_id", "expected_issuer", "error", "iss", "exp",
+        F.variant_get(hv, "$.alg", "string").alias("alg"),
+        F.variant_get(hv, "$.kid", "string").alias("kid"),
+        F.when(F.col("error").isNull(), F.concat_ws(".", parts.getItem(0), parts.getItem(1)))
+        .alias("signing_input"),
+        F.col("signature"))
+    k = keys.select(F.col("issuer").alias("expected_issuer"), "kid",
+                    F.col("alg").alias("key_alg"), F.col("n").alias("key_n"),
+                    F.col("e").alias("key_e"))
+    joined = prepared.join(broadcast_if_small(k), ["expected_issuer", "kid"], "left")
+    rs256 = (F.col("alg") == "RS256") & (F.col("key_alg") == "RS256")
+    checked = joined.withColumn(
+        "_valid", F.when(F.col("error").isNull() & F.col("key_n").isNotNull() & rs256,
+                         rs256_valid_udf(F.col("signing_input"), F.col("signature"),
+                                         F.col("key_n"), F.col("key_e"))))
+    signature = (F.when(F.col("error").isNotNull(), F.lit("malformed"))
+                 .when(F.col("key_n").isNull(), F.lit("no_key"))
+                 .when(~F.coalesce(rs256, F.lit(False)), F.lit("unsupported"))
+                 .when(F.coalesce(F.col("_valid"), F.lit(False)), F.lit("valid"))
+                 .otherwise(F.lit("invalid")))
+    checked = checked.withColumn("signature_verdict", signature)
+    verdict = (F.when(F.col("error").isNotNull(), F.lit("malformed"))
+               .when(F.col("signature_verdict") != "valid", F.col("signature_verdict"))
+               .otherwise(issuer_expiry_verdict(checked, as_of)))
+    return checked.select("token_id", "alg", "kid", F.col("signature_verdict").alias("signature"),
+                          issuer_expiry_verdict(checked, as_of).alias("issuer_expiry"),
+                          verdict.alias("verdict"))
+
+
+def audit_counts(audit: DataFrame) -> DataFrame:
+    """Tokens per verdict."""
+    return audit.groupBy("verdict").agg(F.count(F.lit(1)).alias("tokens"))

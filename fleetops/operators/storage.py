@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetops.functions.sizes import readable_size, readable_size_with_bytes
-from fleetops.functions.times import utc_format
+from fleetops.functions.times import as_utc_datetime, utc_format
 
 
 def in_scope(bucket: str | None = None, prefix: str = "", buckets: Iterable[str] | None = None):
@@ -102,3 +102,72 @@ def catalog_scan(catalog: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("buckets"),
                  F.count("error").alias("failed"),
                  F.array_sort(F.collect_list("bucket")).alias("names")))
+
+
+def base_name(key: Column) -> Column:
+    """Part of a key after its last '/'; the whole key when it has none."""
+    return F.substring_index(key, "/", -1)
+
+
+def folder_prefix(key: Column) -> Column:
+    """The key up to and including its last '/'; '' when it has none."""
+    return F.regexp_extract(key, r"^(.*/)", 1)
+
+
+def _stable_hash(*cols: Column) -> Column:
+    """A 64-bit hash of the values, the same on every run and executor."""
+    return F.xxhash64(*cols)
+
+
+def manifest_keys(objects: DataFrame, bucket: str, prefix: str = "") -> DataFrame:
+    """Distinct ``(bucket, key)`` of one bucket under a prefix."""
+    return objects.where(in_scope(bucket, prefix)).select("bucket", "key").distinct()
+
+
+def backup_names(objects: DataFrame, bucket: str, as_of, prefix: str = "") -> DataFrame:
+    """Backup copy name per key: ``<name>.<yyyy-MM-dd_HH-mm>_<abc>.backup``.
+
+    The three letters come from a hash of (bucket, key, as_of), so a rerun or
+    a retried task names every copy the same way.
+    """
+    when = as_utc_datetime(as_of)
+    stamp = when.strftime("%Y-%m-%d_%H-%M")
+    n = F.pmod(_stable_hash(F.col("bucket"), F.col("key"), F.lit(when.isoformat())),
+               F.lit(26 ** 3))
+
+    def letter(c: Column) -> Column:
+        return F.char(F.lit(97) + c)
+
+    letters = F.concat(letter(F.floor(n / 676) % 26), letter(F.floor(n / 26) % 26),
+                       letter(n % 26))
+    name = F.concat(base_name(F.col("key")), F.lit(f".{stamp}_"), letters, F.lit(".backup"))
+    return manifest_keys(objects, bucket, prefix).select("bucket", "key",
+                                                         name.alias("backup_name"))
+
+
+def upload_names(objects: DataFrame, bucket: str, as_of, prefix: str = "") -> DataFrame:
+    """Upload name per key: ``<epoch seconds>_<8 of [a-z0-9]>/<name>``, rerun-stable."""
+    when = as_utc_datetime(as_of)
+    epoch = int(when.timestamp() // 1)
+    n = F.pmod(_stable_hash(F.col("bucket"), F.col("key"), F.lit(when.isoformat())),
+               F.lit(36 ** 8))
+    token = F.lpad(F.lower(F.conv(n.cast("string"), 10, 36)), 8, "0")
+    name = F.concat(F.lit(f"{epoch}_"), token, F.lit("/"), base_name(F.col("key")))
+    return manifest_keys(objects, bucket, prefix).select("bucket", "key",
+                                                         name.alias("upload_name"))
+
+
+def copy_plan(objects: DataFrame, bucket: str, prefix: str = "") -> DataFrame:
+    """Flat copy plan: ``dest_key`` is the base name; shared names are collisions.
+
+    Names are counted with a grouped aggregate (partial per task) and joined
+    back on the name; a name shared by a third of all keys is a skewed join
+    key that AQE splits, never a single sorted window.
+    """
+    keys = manifest_keys(objects, bucket, prefix).withColumn("dest_key", base_name(F.col("key")))
+    shared = (keys.groupBy("dest_key").agg(F.count(F.lit(1)).alias("_n"))
+              .where(F.col("_n") > 1).select("dest_key", F.lit(True).alias("_shared")))
+    return (keys.join(shared, "dest_key", "left")
+            .select("bucket", "key", "dest_key",
+                    F.when(F.col("_shared"), F.lit("collision")).otherwise(F.lit("copy"))
+                    .alias("status")))

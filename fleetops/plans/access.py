@@ -9,10 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetops.operators import access as A
 from fleetops.sources.tables import read_table
 
+# Shape of an issuer public key table (RSA modulus and exponent in base64url).
+ISSUER_KEYS_SCHEMA = "issuer string, kid string, alg string, n string, e string"
 # Reference time of the standard token expiry audit.
 TOKENS_AS_OF = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
 
 
+def token_audit(spark: SparkSession, tables: str, keys: DataFrame | None = None) -> DataFrame:
+    """Signature, issuer and expiry verdict of every logged token.
+
+    ``keys`` is the issuers' public key table (issuer, kid, alg, n, e); with
+    none given, every decodable token's signature is ``no_key``.
+    """
+    if keys is None:
+        keys = spark.createDataFrame([], ISSUER_KEYS_SCHEMA)
+    return A.token_audit(read_table(spark, tables, "auth_tokens"), keys, TOKENS_AS_OF)
+
+
 def client_request_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Requests per client address."""
     return A.client_request_counts(read_table(spark, tables, "access_log"))

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetops.operators import storage as S
+from fleetops.session import work_path
+from fleetops.sinks.objects import copy_objects
+from fleetops.sinks.tables import write_table
 from fleetops.sources.tables import read_table
 
 # The shared backup bucket the standard single-bucket reports look at.
@@ -13,6 +19,8 @@ REPORT_BUCKET = "bk-backups-main"
 REPORT_PREFIX = "node-0001"
 # Buckets of the standard inventory scan.
 SCAN_BUCKETS = ["bk-backups-main", "bk-00-orders-0000", "bk-00-billing-0001"]
+# Run time stamped into the standard backup-copy and upload names.
+NAMING_AS_OF = dt.datetime(2024, 11, 4, 9, 30, 15, tzinfo=dt.timezone.utc)
 
 
 def prefix_filter(spark: SparkSession, tables: str) -> DataFrame:
@@ -46,6 +54,45 @@ def catalog_scan(spark: SparkSession, tables: str) -> DataFrame:
     return S.catalog_scan(read_table(spark, tables, "bucket_catalog"))
 
 
+def backup_names(spark: SparkSession, tables: str, store: str | None = None,
+                 dest: str | None = None) -> DataFrame:
+    """Backup copy names of the report bucket's keys, stored; copies made when a store is given.
+
+    With ``store`` (a folder holding ``<bucket>/<key>`` objects) and ``dest``,
+    each key is copied to ``dest/<its folder>/<backup name>`` and the copy
+    statuses are stored next to the names.
+    """
+    names = S.backup_names(read_table(spark, tables, "objects"), REPORT_BUCKET, NAMING_AS_OF)
+    run = work_path(spark, "backup-names")
+    stored = write_table(names, f"{run}/names")
+    if store is not None:
+        folder = S.folder_prefix(F.col("key"))
+        plan = stored.select("bucket", "key", F.concat(folder, F.col("backup_name"))
+                             .alias("dest_key"), F.lit("copy").alias("status"))
+        write_table(copy_objects(plan, store, dest or f"{run}/copies"), f"{run}/copied")
+    return stored
+
+
+def upload_names(spark: SparkSession, tables: str) -> DataFrame:
+    """Upload storage names of the report bucket's keys."""
+    return S.upload_names(read_table(spark, tables, "objects"), REPORT_BUCKET, NAMING_AS_OF)
+
+
+def object_copy(spark: SparkSession, tables: str, store: str | None = None,
+                dest: str | None = None) -> DataFrame:
+    """Flat copy of the report bucket: stored plan, then the copy when a store is given.
+
+    Returns the plan (bucket, key, dest_key, status); the per-object copy
+    statuses are stored beside it, so a rerun reads the same results.
+    """
+    plan = S.copy_plan(read_table(spark, tables, "objects"), REPORT_BUCKET)
+    run = work_path(spark, "object-copy")
+    stored = write_table(plan, f"{run}/plan")
+    if store is not None:
+        write_table(copy_objects(stored, store, dest or f"{run}/dest"), f"{run}/copied")
+    return stored
+
+
 def readable_size_sql(n: str, with_bytes: bool = False) -> str:
     """DuckDB text of the readable size of integer column ``n`` (exact, half to even)."""
     e = (f"(CASE WHEN {n} >= 1152921504606846976 THEN 6 WHEN {n} >= 1125899906842624 THEN 5 "
@@ -102,3 +149,13 @@ CATALOG_SCAN_SQL = """
 SELECT account, count(*) AS buckets, count(error) AS failed, list_sort(list(bucket)) AS names
 FROM bucket_catalog GROUP BY account
 """
+
+_BASE = "regexp_extract(key, '[^/]*$')"
+
+OBJECT_COPY_SQL = f"""
+WITH k AS (SELECT DISTINCT bucket, key FROM objects WHERE bucket = '{REPORT_BUCKET}'),
+n AS (SELECT bucket, key, {_BASE} AS dest_key FROM k)
+SELECT bucket, key, dest_key,
+       CASE WHEN count(*) OVER (PARTITION BY dest_key) > 1 THEN 'collision' ELSE 'copy' END AS status
+FROM n
+"""
