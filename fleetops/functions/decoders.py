@@ -14,6 +14,7 @@ import sys
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, StringType
 
 # Ship these helpers to the Python workers by value, so executors need no
 # installed copy of the package.
@@ -93,7 +94,7 @@ def parse_server_list(text: str | None) -> str:
                        "error": None})
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def server_list_json(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: parse_server_list(None if pd.isna(t) else t))
 
@@ -163,7 +164,7 @@ def gps_status(data: bytes | None) -> str:
     return "error"
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def gps_status_udf(contents: pd.Series) -> pd.Series:
     return contents.map(lambda b: gps_status(None if b is None else bytes(b)))
 
@@ -197,7 +198,7 @@ def chunk_text(text: str | None, width: int) -> list[str]:
 def chunk_udf(width: int):
     """A pandas UDF cutting a text column into an array of chunks."""
 
-    @pandas_udf("array<string>")
+    @pandas_udf(ArrayType(StringType()))
     def chunks(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: chunk_text(None if pd.isna(t) else t, width))
 
