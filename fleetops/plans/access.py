@@ -92,3 +92,9 @@ SELECT token_id,
             WHEN exp IS NULL THEN 'no_expiry' ELSE 'ok' END AS verdict
 FROM d
 """
+
+
+def token_verdict_counts(spark: SparkSession, tables: str,
+                         keys: DataFrame | None = None) -> DataFrame:
+    """Tokens per audit verdict."""
+    return A.audit_counts(token_audit(spark, tables, keys))
