@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetops.functions.joins import broadcast_if_small
+
 FILE_KEYS = ["project_id", "branch", "path"]
 
 
@@ -65,3 +67,36 @@ def changed_files(desired: DataFrame, current: DataFrame) -> DataFrame:
     error = (F.when(F.col("_present").isNull(), F.lit("file does not exist"))
              .when(F.col("_raw").isNull(), F.lit("current content is not base64")))
     return joined.select(*FILE_KEYS, status.alias("status"), error.alias("error"))
+
+
+def user_ids(users: DataFrame) -> DataFrame:
+    """One id per user name: the first listed (lowest ``pos``), as a name search returns it."""
+    return users.groupBy("username").agg(F.min_by("user_id", "pos").alias("user_id"))
+
+
+def resolve_reviewers(requests: DataFrame, users: DataFrame) -> DataFrame:
+    """Assignee and reviewer ids of merge requests, with unknown names reported.
+
+    ``requests`` has request_id, assignee, reviewer, title and
+    commit_message; ``users`` has username, user_id and pos.  An empty or
+    null name is not looked up (its id stays null); a name with no user is
+    an error for that request, never for the batch.  An empty title falls
+    back to the commit message.  The name lookup is aggregated per name
+    first (partial aggregation), so it is one small row per user, joined
+    twice; it is broadcast only after a size check.
+    """
+    ids = broadcast_if_small(user_ids(users))
+    a = ids.select(F.col("username").alias("assignee"), F.col("user_id").alias("assignee_id"))
+    r = ids.select(F.col("username").alias("reviewer"), F.col("user_id").alias("reviewer_id"))
+    joined = requests.join(a, "assignee", "left").join(r, "reviewer", "left")
+
+    def unknown(name: str, idc: str):
+        return F.when(F.coalesce(F.col(name), F.lit("")) != "",
+                      F.when(F.col(idc).isNull(), F.concat(F.lit(f"unknown {name}: "),
+                                                           F.col(name))))
+
+    error = F.concat_ws("; ", unknown("assignee", "assignee_id"), unknown("reviewer", "reviewer_id"))
+    return joined.select("request_id", "assignee", "assignee_id", "reviewer", "reviewer_id",
+                         F.coalesce(F.nullif(F.col("title"), F.lit("")), F.col("commit_message"))
+                         .alias("title"),
+                         F.nullif(error, F.lit("")).alias("error"))

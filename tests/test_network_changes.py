@@ -80,3 +80,16 @@ def test_changed_files_statuses(spark):
     assert got == {(1, "main", "a"): "unchanged", (1, "main", "b"): "update",
                    (1, "main", "c"): "error", (1, "dev", "a"): "error",
                    (2, "main", "d"): "unchanged"}
+
+
+def test_resolve_reviewers(spark):
+    users = spark.createDataFrame([("ana", 7, 2), ("ana", 3, 1), ("bo", 9, 1)],
+                                  "username string, user_id bigint, pos bigint")
+    reqs = spark.createDataFrame([(1, "ana", "bo", "", "fix"), (2, "ana", "ana", "t", "m"),
+                                  (3, "", None, None, "m"), (4, "zed", "Ana", "t", "m")],
+                                 "request_id bigint, assignee string, reviewer string, "
+                                 "title string, commit_message string")
+    got = {r["request_id"]: (r["assignee_id"], r["reviewer_id"], r["title"], r["error"])
+           for r in C.resolve_reviewers(reqs, users).collect()}
+    assert got == {1: (3, 9, "fix", None), 2: (3, 3, "t", None), 3: (None, None, "m", None),
+                   4: (None, None, "t", "unknown assignee: zed; unknown reviewer: Ana")}
