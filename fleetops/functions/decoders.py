@@ -178,20 +178,30 @@ def chunk_text(text: str | None, width: int) -> list[str]:
     Characters are appended one at a time; right after an append that
     brings the chunk to ``width`` bytes or more, the chunk is emitted.  A
     non-empty rest ends the line's chunks; empty lines give none.
+
+    Worked on the UTF-8 bytes: the character that brings a chunk starting
+    at byte ``b`` to ``width`` bytes is the one holding byte
+    ``b + width - 1``, so each cut is that index moved past the character's
+    continuation bytes (at most three), one step per chunk.
     """
     if text is None:
         return []
     out: list[str] = []
-    for line in text.split("\n"):
-        start, size = 0, 0
-        for i, ch in enumerate(line):
-            c = ord(ch)
-            size += 1 if c < 0x80 else 2 if c < 0x800 else 3 if c < 0x10000 else 4
-            if size >= width:
-                out.append(line[start:i + 1])
-                start, size = i + 1, 0
-        if start < len(line):
-            out.append(line[start:])
+    for line in text.encode("utf-8").split(b"\n"):
+        n = len(line)
+        if line.isascii():
+            out.extend(line[i:i + width].decode("ascii") for i in range(0, n, width))
+            continue
+        start = 0
+        while start < n:
+            end = start + width
+            if end >= n:
+                out.append(line[start:].decode("utf-8"))
+                break
+            while end < n and (line[end] & 0xC0) == 0x80:
+                end += 1
+            out.append(line[start:end].decode("utf-8"))
+            start = end
     return out
 
 

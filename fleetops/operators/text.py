@@ -2,21 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetops.functions.decoders import chunk_udf
 
 
+def ascii_chunks(text: Column, width: int) -> Column:
+    """Chunks of an ASCII-only text: each line cut every ``width`` characters.
+
+    For ASCII text one character is one byte, so the byte rule becomes a
+    fixed character count; '(?s)' lets '.' match every character, '\\r'
+    included.
+    """
+    lines = F.filter(F.split(text, "\n", -1), lambda line: line != "")
+    return F.flatten(F.transform(
+        lines, lambda line: F.regexp_extract_all(line, F.lit(f"(?s).{{1,{width}}}"), 0)))
+
+
 def text_chunks(docs: DataFrame, width: int = 50) -> DataFrame:
     """Chunks of each document's lines, numbered from 1 in text order.
 
-    Each document is one row, cut whole by an Arrow-batched helper; the
-    chunks are exploded back into rows in Spark.
+    Each document stays one row and is cut whole inside its task, so no
+    shuffle is needed.  ASCII-only documents are cut by Spark expressions;
+    only the others pass through an Arrow-batched Python helper.  The
+    chunks are then exploded back into rows with their position.
     """
     if width < 1:
         raise ValueError("width must be at least 1 byte")
     cut = chunk_udf(width)
-    return (docs.where(F.col("text").isNotNull())
-            .select("doc_id", F.posexplode(cut(F.col("text"))).alias("i", "chunk"))
+    present = docs.where(F.col("text").isNotNull()).select("doc_id", "text")
+    is_ascii = F.col("text").rlike(r"\A\p{ASCII}*\z")
+    plain = present.where(is_ascii).select("doc_id", ascii_chunks(F.col("text"), width)
+                                           .alias("chunks"))
+    wide = present.where(~is_ascii).select("doc_id", cut(F.col("text")).alias("chunks"))
+    return (plain.unionByName(wide)
+            .select("doc_id", F.posexplode("chunks").alias("i", "chunk"))
             .select("doc_id", (F.col("i") + 1).cast("long").alias("pos"), "chunk"))

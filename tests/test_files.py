@@ -214,3 +214,37 @@ def test_yaml_scan_and_inventory_pages(spark):
         "# Servers\n\n\n| Name | SSH |\n|------|-----|\n| a|b | `root@a` |\n| c | `` |\n", None)
     assert pages["inventory/empty.yml"] == ("\n\n| Name | SSH |\n|------|-----|\n", None)
     assert pages["inventory/tab.yml"][0] is None and pages["inventory/tab.yml"][1]
+
+
+def chunks_one_char_at_a_time(text, width):
+    """The cutting rule stated directly: append characters, cut once the bytes reach width."""
+    out = []
+    for line in text.split("\n"):
+        buf = ""
+        for ch in line:
+            buf += ch
+            if len(buf.encode()) >= width:
+                out.append(buf)
+                buf = ""
+        if buf:
+            out.append(buf)
+    return out
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.text(alphabet=st.sampled_from(list("ab \n\ré€😀\u0085 ")), max_size=80),
+       st.integers(min_value=1, max_value=9))
+def test_chunk_helper_matches_the_rule(text, width):
+    assert chunk_text(text, width) == chunks_one_char_at_a_time(text, width)
+
+
+def test_text_chunks_both_paths_match_the_rule(spark):
+    texts = ["plain ascii line that is long enough\r\nsecond\n\nthird \u0085x",
+             "ascii\rwith\tcontrols and a long tail " * 3, "mixé €uro 😀 line\nascii too",
+             "x" * 101, "\n\n", "😀" * 20]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    for width in (1, 4, 50):
+        got = sorted(tuple(r) for r in TX.text_chunks(docs, width).collect())
+        want = sorted((i, p + 1, c) for i, t in enumerate(texts)
+                      for p, c in enumerate(chunks_one_char_at_a_time(t, width)))
+        assert got == want
