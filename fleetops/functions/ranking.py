@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetops.session import checkpoint_root
+
 
 def positions(df: DataFrame, group_cols: list[str], order_cols: list[Column | str],
               name: str = "pos") -> DataFrame:
@@ -16,9 +18,15 @@ def positions(df: DataFrame, group_cols: list[str], order_cols: list[Column | st
     Each partition's rows carry consecutive ids; a small table of per
     (group, partition) counts gives every partition's offset in the group.
     """
+    checkpoint_root(df.sparkSession)
+    # Partition ids and row ids are only meaningful for one execution of the
+    # sort, and both the per-partition counts and the final rows read them:
+    # the stamped rows are stored once (reliable checkpoint, lineage cut) so
+    # every reader, and every retried task, sees the same ids.
     ordered = (df.orderBy(*[F.col(c) for c in group_cols], *order_cols)
                .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_rid", F.monotonically_increasing_id()))
+               .withColumn("_rid", F.monotonically_increasing_id())
+               .checkpoint(eager=True))
     stats = ordered.groupBy(*group_cols, "_pid").agg(F.count(F.lit(1)).alias("_n"),
                                                      F.min("_rid").alias("_first"))
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetops.operators import events as E
 from fleetops.session import work_path
-from fleetops.sinks.tables import write_table
 from fleetops.sources.tables import read_table
+from fleetops.streaming import jobs as J
 
 # Namespace of the standard single-namespace filter.
 NAMESPACE = "kube-system"
@@ -33,10 +33,18 @@ def event_ingest_rejects(spark: SparkSession, tables: str) -> DataFrame:
     return E.ingest_rejects(read_table(spark, tables, "watch_events"))
 
 
-def event_store_rebuild(spark: SparkSession, tables: str) -> DataFrame:
-    """Rebuild the keyed store from full history into a new store version."""
-    rows = E.store_rows(read_table(spark, tables, "watch_events"))
-    return write_table(rows, f"{work_path(spark, 'event-store-rebuild')}/store")
+def event_store_rebuild(spark: SparkSession, tables: str, root: str | None = None
+                        ) -> DataFrame:
+    """Rebuild the keyed event store from full watch history.
+
+    The rebuilt rows replace the store at ``root`` (a new one by default) in
+    one commit, so readers see the old or the new store, never a mix, and a
+    second run gives the same rows.  The rebuild starts a new epoch, so the
+    upsert stream resumes from a fresh checkpoint.
+    """
+    store = J.event_store(spark, root or work_path(spark, "event-store"))
+    store.replace(E.store_rows(read_table(spark, tables, "watch_events")))
+    return store.current()
 
 
 _EV = "json_extract_string(object, '$.{0}')"

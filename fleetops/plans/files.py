@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetops.operators import files as FS
 from fleetops.session import work_path
@@ -67,16 +68,29 @@ def asset_substitute(spark: SparkSession, tables: str) -> DataFrame:
     return FS.asset_substitute(_entries(spark, tables))
 
 
-def asset_rename_plan(spark: SparkSession, tables: str) -> DataFrame:
-    """Publishing plan: stored rename plan, substituted pages written as files."""
-    entries = _entries(spark, tables)
-    run = work_path(spark, "asset-publish")
-    plan = write_table(FS.asset_rename_plan(entries), f"{run}/plan")
-    pages = write_table(FS.asset_substitute(entries), f"{run}/pages")
-    write_documents(pages, ["root", "path"], "text", f"{run}/site", suffix="", nest_last=True)
+def publish_site(entries: DataFrame, folder: str) -> DataFrame:
+    """Store the rename plan, then write the pages and the renamed assets.
+
+    Substituted pages go to ``folder/pages/<root>/<path>``; every referenced
+    asset that exists is copied with its bytes to
+    ``folder/assets/<root>/<renamed path>``.  Returns the stored plan.
+    """
+    plan = write_table(FS.asset_rename_plan(entries), f"{folder}/plan")
+    pages = write_table(FS.asset_substitute(entries), f"{folder}/substituted")
+    write_documents(pages, ["root", "path"], "text", f"{folder}/pages", suffix="",
+                    nest_last=True)
+    assets = plan.join(entries.where(~F.col("is_dir")).select(
+        "root", F.col("parts").alias("path"), "content"), ["root", "path"], "inner")
+    write_documents(assets.select("root", "renamed", "content"), ["root", "renamed"], "content",
+                    f"{folder}/assets", suffix="", nest_last=True)
     return plan
 
 
+def asset_rename_plan(spark: SparkSession, tables: str) -> DataFrame:
+    """Publishing plan of every site: stored, with its pages and renamed assets written."""
+    return publish_site(_entries(spark, tables), work_path(spark, "asset-publish"))
+
+
 def config_rewrite(spark: SparkSession, tables: str) -> DataFrame:
     """Cluster configs of every host with the standard rules applied."""
     return FS.config_rewrite(_entries(spark, tables), KUBE_RULES)

@@ -34,7 +34,7 @@ def event_store_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Final state of the keyed event store after the whole watch stream."""
     run = work_path(spark, "event-store")
     watch = stream_table(spark, tables, "watch_events")
-    _run(J.event_upsert(watch, run, f"{run}/checkpoint"))
+    _run(J.event_upsert(watch, run))
     return J.event_store(spark, run).current()
 
 

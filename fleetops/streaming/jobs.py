@@ -52,24 +52,28 @@ def event_store(spark, root: str) -> KeyedStore:
     return KeyedStore(spark, f"{root}/store", STORE_SCHEMA, "id", "last_seq")
 
 
-def event_upsert(watch: DataFrame, root: str, checkpoint: str, namespace: str = "",
-                 once: bool = True) -> StreamingQuery:
+def event_upsert(watch: DataFrame, root: str, checkpoint: str | None = None,
+                 namespace: str = "", once: bool = True,
+                 stream: str = "stream") -> StreamingQuery:
     """Keep the keyed store at ``root`` current from the watch stream.
 
     Each micro-batch is reduced to the last arrival per id (partial
-    aggregation), merged into the store as version ``batch_id`` (a replayed
-    batch is skipped), and its skipped records go to ``root/rejects``.
+    aggregation), merged into the store (a replayed batch is skipped), and
+    its skipped records go to ``root/rejects``.  The checkpoint defaults to
+    the store's folder for its current epoch, so after a rebuild the stream
+    starts afresh.
     """
     spark = watch.sparkSession
     store = event_store(spark, root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = E.store_rows(batch, namespace)
-        store.merge(rows, batch_id)
+        store.merge(rows, batch_id, stream)
         (E.ingest_rejects(batch).withColumn("batch_id", F.lit(batch_id))
          .write.mode("append").parquet(f"{root}/rejects"))
 
-    w = (watch.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
+    w = (watch.writeStream.foreachBatch(merge)
+         .option("checkpointLocation", checkpoint or store.checkpoint_path()))
     w = w.trigger(availableNow=True) if once else w.trigger(processingTime="10 seconds")
     return w.start()
 

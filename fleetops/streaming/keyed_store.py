@@ -4,13 +4,22 @@ Layout below ``root``::
 
     data/<version>-<token>/b=<bucket>/part-*.parquet   one folder per merge
     _commits/<version>.json                           full bucket manifest
+    _batches/<stream>/<batch id>                      merged micro-batches
+    _checkpoints/<epoch>/                             stream checkpoints
 
 Rows are spread over ``buckets`` hash buckets of the key.  A merge rewrites
 only the buckets its updates touch, into a new folder, and then publishes a
-commit naming the current folder of every bucket.  Readers take the newest
-commit, so they never see a half-written merge; a merge whose version is
-already committed is skipped, so replaying a micro-batch changes nothing.
-Nothing is ever deleted; old versions can be expired by a separate job.
+commit naming the current folder of every bucket.  Versions are assigned by
+the store; a commit file is created only if it does not exist yet, so two
+writers can never publish the same version.  Readers take the newest
+commit, so they never see a half-written merge.  A merge keeps the highest
+``order`` per key, so applying the same rows twice changes nothing; a batch
+already recorded for its stream is skipped without rewriting.
+
+A rebuild replaces every bucket in one commit and starts a new epoch; the
+stream's checkpoint folder is named by the epoch, so the stream starts
+afresh after a rebuild.  Nothing is ever deleted; old versions can be
+expired by a separate job.
 """
 
 from __future__ import annotations
@@ -78,33 +87,57 @@ class KeyedStore:
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
 
-    def merge(self, updates: DataFrame, version: int) -> bool:
-        """Upsert ``updates`` (highest ``order`` per key wins) as ``version``.
+    def checkpoint_path(self) -> str:
+        """Checkpoint folder of the stream feeding this store in its current epoch."""
+        return f"{self.root}/_checkpoints/{self._latest_commit().get('epoch', 0)}"
 
-        Returns False when that version is already committed (a replay).
+    def _batch_marker(self, stream: str, batch_id: int):
+        return self._Path(f"{self.root}/_batches/{stream}/{batch_id:020d}")
+
+    def _write_buckets(self, rows: DataFrame, version: int) -> tuple[str, set[int]]:
+        folder = f"{version:020d}-{uuid.uuid4().hex[:8]}"
+        (rows.repartition("b").write.mode("errorifexists").partitionBy("b")
+         .parquet(f"{self.root}/data/{folder}"))
+        base = self._Path(f"{self.root}/data/{folder}")
+        written = {int(st.getPath().getName()[2:]) for st in self._fs.listStatus(base)
+                   if st.getPath().getName().startswith("b=")}
+        return folder, written
+
+    def merge(self, updates: DataFrame, batch_id: int, stream: str = "stream") -> bool:
+        """Upsert ``updates`` (highest ``order`` per key wins) for one micro-batch.
+
+        Returns False when this stream's batch was already merged (a replay).
         """
-        if self._fs.exists(self._commit_path(version)):
+        marker = self._batch_marker(stream, batch_id)
+        if self._fs.exists(marker):
             return False
         latest = self._latest_commit()
-        if version <= latest["version"]:
-            return False
+        version = latest["version"] + 1
         fresh = updates.select(*self.schema.fieldNames()).withColumn("b", self._bucket())
+        # Bounded by the number of buckets.
         touched = {r["b"] for r in fresh.select("b").distinct().collect()}
-        if not touched:
-            self._publish({"version": version, "dirs": latest["dirs"]})
-            return True
-        old = self._read(self._bucket_paths(latest["dirs"], touched)).withColumn(
-            "b", self._bucket())
-        fields = [c for c in self.schema.fieldNames() if c not in (self.key, self.order)]
-        merged = (old.unionByName(fresh).groupBy("b", self.key)
-                  .agg(F.max(F.struct(self.order, *fields)).alias("_w"))
-                  .select("b", self.key, *[F.col(f"_w.{c}") for c in [self.order, *fields]])
-                  .select("b", *self.schema.fieldNames()))
-        folder = f"{version:020d}-{uuid.uuid4().hex[:8]}"
-        (merged.repartition("b").write.mode("errorifexists").partitionBy("b")
-         .parquet(f"{self.root}/data/{folder}"))
         dirs = dict(latest["dirs"])
-        for b in touched:
-            dirs[str(b)] = folder
-        self._publish({"version": version, "dirs": dirs})
+        if touched:
+            old = self._read(self._bucket_paths(latest["dirs"], touched)).withColumn(
+                "b", self._bucket())
+            fields = [c for c in self.schema.fieldNames() if c not in (self.key, self.order)]
+            merged = (old.unionByName(fresh).groupBy("b", self.key)
+                      .agg(F.max(F.struct(self.order, *fields)).alias("_w"))
+                      .select("b", self.key, *[F.col(f"_w.{c}") for c in [self.order, *fields]])
+                      .select("b", *self.schema.fieldNames()))
+            folder, written = self._write_buckets(merged, version)
+            for b in written:
+                dirs[str(b)] = folder
+        self._publish({"version": version, "epoch": latest.get("epoch", 0), "dirs": dirs})
+        self._fs.create(marker, True).close()
         return True
+
+    def replace(self, rows: DataFrame) -> int:
+        """Make ``rows`` (one per key) the whole store in one commit; start a new epoch."""
+        latest = self._latest_commit()
+        version = latest["version"] + 1
+        fresh = rows.select(*self.schema.fieldNames()).withColumn("b", self._bucket())
+        folder, written = self._write_buckets(fresh, version)
+        self._publish({"version": version, "epoch": latest.get("epoch", 0) + 1,
+                       "dirs": {str(b): folder for b in written}})
+        return version

@@ -140,3 +140,22 @@ def test_probe_entries_and_alert_lines(spark):
     assert logged == [("ERR", None), ("ERR", None), ("OK", "eno1")]
     restarts = rows(H.interface_restarts(p))
     assert restarts == [("h1", dt.date(2024, 1, 1), 2, 1, 1), ("h2", dt.date(2024, 1, 1), 1, 1, 1)]
+
+
+def test_rebuild_replaces_store_and_starts_a_fresh_checkpoint(spark, small_tables):
+    watch = read_table(spark, small_tables, "watch_events")
+    folder, _ = split_table(spark, watch, "watch_events", 2, "seq")
+    root = tempfile.mkdtemp(prefix="rebuild-")
+    store = J.event_store(spark, root)
+    first = store.checkpoint_path()
+    run(J.event_upsert(stream_table(spark, folder, "watch_events", 1), root))
+    expected = rows(E.store_rows(watch))
+    store.replace(E.store_rows(watch))
+    assert rows(store.current()) == expected
+    assert store.checkpoint_path() != first
+    # The stream resumes from a fresh checkpoint, reads the history again and
+    # changes nothing, since the highest seq per id already won.
+    run(J.event_upsert(stream_table(spark, folder, "watch_events", 1), root))
+    assert rows(store.current()) == expected
+    store.replace(E.store_rows(watch))
+    assert rows(store.current()) == expected

@@ -248,3 +248,19 @@ def test_text_chunks_both_paths_match_the_rule(spark):
         want = sorted((i, p + 1, c) for i, t in enumerate(texts)
                       for p, c in enumerate(chunks_one_char_at_a_time(t, width)))
         assert got == want
+
+
+def test_publish_site_writes_pages_and_renamed_assets(spark, tmp_path):
+    from fleetops.plans.files import publish_site
+
+    e = inv(spark, [("/srv/h1/site", "app.js", b"abc"), ("/srv/h1/site", "img/logo.png", b"\x89PNG"),
+                    ("/srv/h1/site", "index.html", b"<p>{hash app.js} {hash img/logo.png}"),
+                    ("/srv/h1/site", "unused.css", b"x")])
+    plan = {r["path"]: r["renamed"] for r in publish_site(e, str(tmp_path)).collect()}
+    logo = hashlib.sha1(b"\x89PNG").hexdigest()[:8]
+    assert plan == {"app.js": "app.a9993e36.js", "img/logo.png": f"img/logo.{logo}.png"}
+    root = tmp_path / "assets" / "%2Fsrv%2Fh1%2Fsite"
+    assert (root / "app.a9993e36.js").read_bytes() == b"abc"
+    assert (root / "img" / f"logo.{logo}.png").read_bytes() == b"\x89PNG"
+    page = tmp_path / "pages" / "%2Fsrv%2Fh1%2Fsite" / "index.html"
+    assert page.read_text() == f"<p>a9993e36 {logo}"
