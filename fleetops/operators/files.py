@@ -366,3 +366,9 @@ def gps_audit(entries: DataFrame) -> DataFrame:
     ext = F.regexp_extract(name_of(F.col("parts")), r"(\.[^.]*)\z", 1)
     photos = entries.where(~F.col("is_dir") & ext.isin(".jpg", ".JPG"))
     return photos.select("root", "parts", gps_status_udf(F.col("content")).alias("status"))
+
+
+def scan_report(files: DataFrame) -> DataFrame:
+    """Files and bytes of a file scan, one row (0 and 0 when nothing was found)."""
+    return files.agg(F.count(F.lit(1)).alias("files"),
+                     F.coalesce(F.sum("size"), F.lit(0)).cast("long").alias("bytes"))

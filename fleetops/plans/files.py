@@ -111,10 +111,20 @@ def file_scan(spark: SparkSession, tables: str) -> DataFrame:
     return FS.file_scan(_entries(spark, tables))
 
 
+def file_scan_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Number of files and bytes the file scan reads."""
+    return FS.scan_report(FS.file_scan(_entries(spark, tables)))
+
+
 _NAME = "regexp_extract(parts, '[^/]*$')"
 _PARENT = "CASE WHEN strpos(parts, '/') > 0 THEN regexp_extract(parts, '^(.*)/', 1) ELSE '' END"
 _VISIBLE = "NOT regexp_matches(parts, '(^|/)\\.')"
 
+FILE_SCAN_REPORT_SQL = """
+SELECT count(*) AS files, CAST(coalesce(sum(size), 0) AS BIGINT) AS bytes
+FROM path_entries WHERE NOT is_dir
+"""
+
 HIDDEN_FILTER_SQL = f"SELECT * FROM path_entries WHERE {_VISIBLE}"
 
 EXTENSION_FILTER_SQL = f"""
