@@ -61,17 +61,28 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+# Default bound on the new input of one micro-batch, so per-batch work (a
+# keyed merge, one project's rows in a stateful step) stays bounded however
+# much history is waiting.
+MAX_BYTES_PER_TRIGGER = 1 << 30
+
+
 def stream_table(spark: SparkSession, folder: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None,
+                 max_bytes_per_trigger: int | None = MAX_BYTES_PER_TRIGGER) -> DataFrame:
     """The same table as a streaming source: each new Parquet file is new rows.
 
     A table stored as a folder of files is watched as that folder; a table
     stored as one file is watched through its parent folder with a file-name
-    filter, since a file stream needs a directory.
+    filter, since a file stream needs a directory.  A micro-batch takes at
+    most ``max_files_per_trigger`` files when given, else files up to
+    ``max_bytes_per_trigger`` bytes.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    elif max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     path = table_path(folder, name)
     if is_directory(spark, path):
         return reader.parquet(path)

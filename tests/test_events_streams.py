@@ -114,13 +114,16 @@ def test_daily_tags_reset_on_date_change_only(spark):
     got = rows(RL.daily_tags(b).select("project", "seq", "tag"))
     assert got == [("p", 1, "2024-01-01.0"), ("p", 2, "2024-01-01.1"), ("p", 3, "2024-01-02.0"),
                    ("p", 4, "2024-01-01.0"), ("q", 9, "2024-01-01.0")]
-    assert rows(RL.latest_dev_tag(RL.daily_tags(b))) == [("p", 4, "2024-01-01.0"),
-                                                         ("q", 9, "2024-01-01.0")]
+    assert rows(RL.latest_dev_tag(b)) == [("p", 4, "2024-01-01.0"), ("q", 9, "2024-01-01.0")]
 
 
 def test_daily_tags_blocks_agree_with_one_block(spark, tables):
     builds = read_table(spark, tables, "dev_builds")
-    assert rows(RL.daily_tags(builds, block_size=7)) == rows(RL.daily_tags(builds))
+    tags = RL.daily_tags(builds)
+    assert rows(RL.daily_tags(builds, block_size=7)) == rows(tags)
+    # The latest tag from aggregates equals the tag of the highest seq.
+    last = tags.groupBy("project").agg(F.max(F.struct("seq", "tag")).alias("b"))
+    assert rows(RL.latest_dev_tag(builds)) == rows(last.select("project", "b.seq", "b.tag"))
 
 
 def test_probe_entries_and_alert_lines(spark):
