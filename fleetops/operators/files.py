@@ -152,8 +152,10 @@ def asset_placeholders(entries: DataFrame) -> DataFrame:
     pages = (entries.where(~F.col("is_dir") & F.col("parts").endswith(".html"))
              .select("root", F.col("parts").alias("page"),
                      F.col("content").cast("string").alias("text")))
-    refs = pages.select("root", "page", F.posexplode(
-        F.regexp_extract_all("text", F.lit(_PLACEHOLDER), 1)).alias("k", "path"))
+    # Outer form: no inferred "has placeholders" filter re-running the regex.
+    refs = pages.select("root", "page", F.posexplode_outer(
+        F.regexp_extract_all("text", F.lit(_PLACEHOLDER), 1)).alias("k", "path")).where(
+        F.col("path").isNotNull())
     fps = asset_fingerprints(entries).select("root", "path", F.col("hash").alias("_fh"),
                                              "renamed")
     refs = refs.join(fps, ["root", "path"], "left")
@@ -266,7 +268,7 @@ _URL = r"^([A-Za-z][A-Za-z0-9+.-]*)://([^/?#]*)([^?#]*)"
 def repo_links(entries: DataFrame) -> DataFrame:
     """Distinct raw-file links of hosts' link files as API download URLs."""
     files = entries.where(~F.col("is_dir") & (F.col("parts") == "docs/links.txt"))
-    lines = files.select(F.explode(F.split(F.col("content").cast("string"), "\n", -1))
+    lines = files.select(F.explode_outer(F.split(F.col("content").cast("string"), "\n", -1))
                          .alias("url")).where(F.col("url") != "")
     links = lines.groupBy("url").agg(F.count(F.lit(1)).alias("n"))
     ok_url = F.col("url").rlike(_URL)
@@ -330,19 +332,23 @@ def yaml_documents(entries: DataFrame) -> DataFrame:
 
 
 def yaml_scan(entries: DataFrame) -> DataFrame:
-    """One row per server of every server-list file; one error row per bad file."""
+    """One row per server of every server-list file; one error row per bad file.
+
+    Each file is parsed once: a parsed file becomes the array of its server
+    rows, a bad file a one-element array holding its error row, and a single
+    explode turns both into rows (a file without servers gives none).
+    """
     docs = yaml_documents(entries)
-    good = docs.where(F.col("error").isNull()).select(
-        "root", "path", "schema_version",
-        F.posexplode("servers").alias("pos", "s")).select(
-        "root", "path", "schema_version", F.col("pos").cast("int").alias("pos"),
-        F.col("s.name").alias("name"), F.col("s.ssh").alias("ssh"),
-        F.lit(None).cast("string").alias("error"))
-    bad = docs.where(F.col("error").isNotNull()).select(
-        "root", "path", F.lit(None).cast("int").alias("schema_version"),
-        F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("name"),
-        F.lit(None).cast("string").alias("ssh"), "error")
-    return good.unionByName(bad)
+    servers = F.transform(F.coalesce("servers", F.array()), lambda s, i: F.struct(
+        F.col("schema_version").alias("schema_version"), i.cast("int").alias("pos"),
+        s.getField("name").alias("name"), s.getField("ssh").alias("ssh"),
+        F.lit(None).cast("string").alias("error")))
+    failed = F.array(F.struct(
+        F.lit(None).cast("int").alias("schema_version"), F.lit(None).cast("int").alias("pos"),
+        F.lit(None).cast("string").alias("name"), F.lit(None).cast("string").alias("ssh"),
+        F.col("error").alias("error")))
+    rows = F.when(F.col("error").isNull(), servers).otherwise(failed)
+    return docs.select("root", "path", F.explode(rows).alias("r")).select("root", "path", "r.*")
 
 
 def inventory_tables(entries: DataFrame) -> DataFrame:

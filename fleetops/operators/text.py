@@ -36,6 +36,10 @@ def text_chunks(docs: DataFrame, width: int = 50) -> DataFrame:
     plain = present.where(is_ascii).select("doc_id", ascii_chunks(F.col("text"), width)
                                            .alias("chunks"))
     wide = present.where(~is_ascii).select("doc_id", cut(F.col("text")).alias("chunks"))
+    # The outer form keeps Spark from adding a "non-empty array" filter that
+    # would compute every document's chunks a second time; documents without
+    # chunks give one null row, dropped here.
     return (plain.unionByName(wide)
-            .select("doc_id", F.posexplode("chunks").alias("i", "chunk"))
+            .select("doc_id", F.posexplode_outer("chunks").alias("i", "chunk"))
+            .where(F.col("chunk").isNotNull())
             .select("doc_id", (F.col("i") + 1).cast("long").alias("pos"), "chunk"))

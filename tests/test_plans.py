@@ -45,3 +45,10 @@ def test_aggregations_are_partial_before_the_shuffle(spark, tables):
     assert re.search(r"HashAggregate.*\n.*partial_count", text) or "partial_count" in text
     text = plan_text(events.stream_latest(spark, tables))
     assert "partial_max" in text
+
+
+@pytest.mark.parametrize("job", [files.text_chunks, files.yaml_scan, files.gps_audit,
+                                 files.inventory_tables], ids=lambda j: j.__name__)
+def test_python_helpers_run_once_per_row(spark, tables, job):
+    text = plan_text(job(spark, tables)).split("\n\n")[0]
+    assert len(re.findall(r"ArrowEvalPython", text)) == 1
