@@ -158,3 +158,11 @@ def test_tiers_overflow_boundary(spark):
     ovf = R.retention_tiers(objects(spark, rows), dt.date(2024, 3, 31), month_boundary="overflow")
     assert (cal["tier"], str(cal["period"])) == ("daily", "2024-02-15")
     assert ovf.collect()[0]["tier"] == "monthly"
+
+
+def test_first_match_counts_an_empty_match(spark):
+    rows = [("b", k, 1, None) for k in ["x.2024-05-01.gz", "abc"]]
+    got = {r["key"]: (r["reason"], r["stamp"]) for r in
+           R.unparsed_keys(objects(spark, rows), pattern=r"\d{4}-\d{2}-\d{2}_\d*|z*").collect()}
+    # 'z*' matches the empty string at the start of every key.
+    assert got == {"x.2024-05-01.gz": ("bad_date", ""), "abc": ("bad_date", "")}
