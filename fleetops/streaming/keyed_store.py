@@ -1,22 +1,27 @@
-"""A keyed table on plain Parquet with idempotent, versioned merges.
+"""A keyed table on plain Parquet: append each batch's changes, compact now and then.
 
 Layout below ``root``::
 
-    data/<version>-<token>/b=<bucket>/part-*.parquet   one folder per merge
-    _commits/<version>.json                           full bucket manifest
+    data/<version>-<token>/b=<bucket>/part-*.parquet   compacted base, by hash bucket
+    data/<version>-<token>-delta/part-*.parquet        one batch's changes
+    _commits/<version>.json                           base folders and deltas
     _batches/<stream>/<batch id>                      merged micro-batches
     _checkpoints/<epoch>/                             stream checkpoints
 
-Rows are spread over ``buckets`` hash buckets of the key.  A merge rewrites
-only the buckets its updates touch, into a new folder, and then publishes a
-commit naming the current folder of every bucket.  Versions are assigned by
-the store; a commit file is created only if it does not exist yet, so two
-writers can never publish the same version.  Readers take the newest
-commit, so they never see a half-written merge.  A merge keeps the highest
-``order`` per key, so applying the same rows twice changes nothing; a batch
-already recorded for its stream is skipped without rewriting.
+A merge writes only its own rows (one per key, already reduced) as a delta
+and publishes a commit listing it, so a micro-batch costs what its input
+costs, not what the store holds.  Reading takes, per key, the row with the
+highest ``order`` over the base and the deltas, a grouped aggregate that is
+partial per task.  Every ``compact_every`` deltas, a merge also folds them
+into a new base, rewriting only the hash buckets the deltas touch.
 
-A rebuild replaces every bucket in one commit and starts a new epoch; the
+Versions are assigned by the store; a commit file is created only if it does
+not exist yet, so two writers never publish the same version, and readers
+take the newest commit, so they never see a half-written merge.  The
+highest ``order`` wins everywhere, so applying the same rows twice changes
+nothing; a batch already recorded for its stream is skipped outright.
+
+A rebuild replaces everything in one commit and starts a new epoch; the
 stream's checkpoint folder is named by the epoch, so the stream starts
 afresh after a rebuild.  Nothing is ever deleted; old versions can be
 expired by a separate job.
@@ -34,9 +39,10 @@ from pyspark.sql.types import StructType
 
 class KeyedStore:
     def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str,
-                 order: str, buckets: int = 64):
+                 order: str, buckets: int = 64, compact_every: int = 16):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
         self.key, self.order, self.buckets = key, order, buckets
+        self.compact_every = compact_every
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(
@@ -47,20 +53,21 @@ class KeyedStore:
         return self._Path(f"{self.root}/_commits/{version:020d}.json")
 
     def _latest_commit(self) -> dict:
+        empty = {"version": -1, "epoch": 0, "dirs": {}, "deltas": []}
         d = self._Path(f"{self.root}/_commits")
         if not self._fs.exists(d):
-            return {"version": -1, "dirs": {}}
+            return empty
         names = sorted(s.getPath().getName() for s in self._fs.listStatus(d)
                        if s.getPath().getName().endswith(".json"))
         if not names:
-            return {"version": -1, "dirs": {}}
+            return empty
         stream = self._fs.open(self._Path(f"{self.root}/_commits/{names[-1]}"))
         try:
             data = bytes(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils
                          .toByteArray(stream))
         finally:
             stream.close()
-        return json.loads(data.decode("utf-8"))
+        return {**empty, **json.loads(data.decode("utf-8"))}
 
     def _publish(self, commit: dict) -> None:
         out = self._fs.create(self._commit_path(commit["version"]), False)
@@ -71,38 +78,66 @@ class KeyedStore:
 
     # -- reads ---------------------------------------------------------------
     def _bucket_paths(self, dirs: dict, only: set[int] | None = None) -> list[str]:
-        return [f"{self.root}/data/{d}/b={b}" for b, d in sorted(dirs.items(), key=lambda x: int(x[0]))
+        return [f"{self.root}/data/{d}/b={b}"
+                for b, d in sorted(dirs.items(), key=lambda x: int(x[0]))
                 if only is None or int(b) in only]
 
+    def _delta_paths(self, deltas: list[str]) -> list[str]:
+        return [f"{self.root}/data/{d}" for d in deltas]
+
     def _read(self, paths: list[str]) -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        """One row per key: the one with the highest ``order``."""
+        fields = [c for c in self.schema.fieldNames() if c not in (self.key, self.order)]
+        return (rows.groupBy(self.key)
+                .agg(F.max(F.struct(self.order, *fields)).alias("_w"))
+                .select(self.key, *[F.col(f"_w.{c}") for c in [self.order, *fields]])
+                .select(*self.schema.fieldNames()))
+
     def current(self) -> DataFrame:
         """The store as of its newest commit: one row per key."""
-        return self._read(self._bucket_paths(self._latest_commit()["dirs"]))
+        commit = self._latest_commit()
+        base = self._read(self._bucket_paths(commit["dirs"]))
+        if not commit["deltas"]:
+            return base
+        return self._newest(base.unionByName(self._read(self._delta_paths(commit["deltas"]))))
+
+    def checkpoint_path(self) -> str:
+        """Checkpoint folder of the stream feeding this store in its current epoch."""
+        return f"{self.root}/_checkpoints/{self._latest_commit()['epoch']}"
 
     # -- writes --------------------------------------------------------------
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
 
-    def checkpoint_path(self) -> str:
-        """Checkpoint folder of the stream feeding this store in its current epoch."""
-        return f"{self.root}/_checkpoints/{self._latest_commit().get('epoch', 0)}"
-
     def _batch_marker(self, stream: str, batch_id: int):
         return self._Path(f"{self.root}/_batches/{stream}/{batch_id:020d}")
 
     def _write_buckets(self, rows: DataFrame, version: int) -> tuple[str, set[int]]:
         folder = f"{version:020d}-{uuid.uuid4().hex[:8]}"
-        (rows.repartition("b").write.mode("errorifexists").partitionBy("b")
-         .parquet(f"{self.root}/data/{folder}"))
+        (rows.withColumn("b", self._bucket()).repartition("b").write.mode("errorifexists")
+         .partitionBy("b").parquet(f"{self.root}/data/{folder}"))
         base = self._Path(f"{self.root}/data/{folder}")
         written = {int(st.getPath().getName()[2:]) for st in self._fs.listStatus(base)
                    if st.getPath().getName().startswith("b=")}
         return folder, written
 
+    def _compact(self, commit: dict, version: int) -> dict:
+        """Fold the deltas into the base buckets they touch."""
+        deltas = self._read(self._delta_paths(commit["deltas"]))
+        # Bounded by the number of buckets.
+        touched = {r["b"] for r in deltas.select(self._bucket().alias("b")).distinct().collect()}
+        old = self._read(self._bucket_paths(commit["dirs"], touched))
+        folder, written = self._write_buckets(self._newest(old.unionByName(deltas)), version)
+        dirs = dict(commit["dirs"])
+        for b in written:
+            dirs[str(b)] = folder
+        return {**commit, "dirs": dirs, "deltas": []}
+
     def merge(self, updates: DataFrame, batch_id: int, stream: str = "stream") -> bool:
         """Upsert ``updates`` (highest ``order`` per key wins) for one micro-batch.
 
@@ -113,31 +148,28 @@ class KeyedStore:
             return False
         latest = self._latest_commit()
         version = latest["version"] + 1
-        fresh = updates.select(*self.schema.fieldNames()).withColumn("b", self._bucket())
-        # Bounded by the number of buckets.
-        touched = {r["b"] for r in fresh.select("b").distinct().collect()}
-        dirs = dict(latest["dirs"])
-        if touched:
-            old = self._read(self._bucket_paths(latest["dirs"], touched)).withColumn(
-                "b", self._bucket())
-            fields = [c for c in self.schema.fieldNames() if c not in (self.key, self.order)]
-            merged = (old.unionByName(fresh).groupBy("b", self.key)
-                      .agg(F.max(F.struct(self.order, *fields)).alias("_w"))
-                      .select("b", self.key, *[F.col(f"_w.{c}") for c in [self.order, *fields]])
-                      .select("b", *self.schema.fieldNames()))
-            folder, written = self._write_buckets(merged, version)
-            for b in written:
-                dirs[str(b)] = folder
-        self._publish({"version": version, "epoch": latest.get("epoch", 0), "dirs": dirs})
+        folder = f"{version:020d}-{uuid.uuid4().hex[:8]}-delta"
+        (self._newest(updates.select(*self.schema.fieldNames()))
+         .write.mode("errorifexists").parquet(f"{self.root}/data/{folder}"))
+        commit = {**latest, "version": version, "deltas": [*latest["deltas"], folder]}
+        if len(commit["deltas"]) >= self.compact_every:
+            commit = self._compact(commit, version)
+        self._publish(commit)
         self._fs.create(marker, True).close()
         return True
 
+    def compact(self) -> int:
+        """Fold every delta into the base now; returns the new version."""
+        latest = self._latest_commit()
+        version = latest["version"] + 1
+        self._publish({**self._compact(latest, version), "version": version})
+        return version
+
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` (one per key) the whole store in one commit; start a new epoch."""
         latest = self._latest_commit()
         version = latest["version"] + 1
-        fresh = rows.select(*self.schema.fieldNames()).withColumn("b", self._bucket())
-        folder, written = self._write_buckets(fresh, version)
-        self._publish({"version": version, "epoch": latest.get("epoch", 0) + 1,
-                       "dirs": {str(b): folder for b in written}})
+        folder, written = self._write_buckets(rows.select(*self.schema.fieldNames()), version)
+        self._publish({"version": version, "epoch": latest["epoch"] + 1,
+                       "dirs": {str(b): folder for b in written}, "deltas": []})
         return version

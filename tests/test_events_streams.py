@@ -162,3 +162,20 @@ def test_rebuild_replaces_store_and_starts_a_fresh_checkpoint(spark, small_table
     assert rows(store.current()) == expected
     store.replace(E.store_rows(watch))
     assert rows(store.current()) == expected
+
+
+def test_keyed_store_deltas_and_compaction_agree(spark, small_tables):
+    watch = read_table(spark, small_tables, "watch_events")
+    rows_all = E.store_rows(watch)
+    root = tempfile.mkdtemp(prefix="compact-")
+    store = J.event_store(spark, root)
+    store.compact_every = 3
+    pieces = watch.randomSplit([1.0] * 5, seed=3)
+    for i, piece in enumerate(pieces):
+        assert store.merge(E.store_rows(piece), i)
+        assert store.merge(E.store_rows(piece), i) is False
+    assert store._latest_commit()["deltas"]          # 5 merges: one compaction, two deltas left
+    assert rows(store.current()) == rows(rows_all)
+    store.compact()
+    assert not store._latest_commit()["deltas"]
+    assert rows(store.current()) == rows(rows_all)
