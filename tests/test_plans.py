@@ -52,3 +52,12 @@ def test_aggregations_are_partial_before_the_shuffle(spark, tables):
 def test_python_helpers_run_once_per_row(spark, tables, job):
     text = plan_text(job(spark, tables)).split("\n\n")[0]
     assert len(re.findall(r"ArrowEvalPython", text)) == 1
+
+
+@pytest.mark.parametrize("job", [retention.retention_summary, retention.retention_labels,
+                                 retention.retention_savings], ids=lambda j: j.__name__)
+def test_retention_scans_the_listing_once(spark, tables, job):
+    df = job(spark, tables)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1
