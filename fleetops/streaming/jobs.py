@@ -85,18 +85,28 @@ TAG_STATE = StructType([StructField("day", StringType()), StructField("n", LongT
 
 
 def _tag_project(key, batches, state):
-    """Tag one project's new builds in seq order, carrying (day, n, last_seq)."""
+    """Tag one project's new builds in seq order, carrying (day, n, last_seq).
+
+    Vectorised over the batch: a build starts a new run when its day differs
+    from the previous build's (the first compares with the stored day); N is
+    its position in the run, plus the stored count when the first run
+    continues the stored day.
+    """
     day, n, last_seq = state.get if state.exists else (None, -1, -(2 ** 63))
     rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows[rows["seq"] > last_seq].drop_duplicates("seq").sort_values("seq")
-    tags = []
-    for d in rows["day"]:
-        n = n + 1 if d == day else 0
-        day = d
-        tags.append(f"{d}.{n}")
+    rows = (rows[rows["seq"] > last_seq].drop_duplicates("seq").sort_values("seq")
+            .reset_index(drop=True))
     if len(rows):
-        last_seq = int(rows["seq"].iloc[-1])
-        state.update((day, n, last_seq))
+        days = rows["day"]
+        starts = days.ne(days.shift(1))
+        starts.iloc[0] = days.iloc[0] != day
+        run = starts.cumsum()
+        pos = rows.groupby(run).cumcount()
+        counts = pos + ((run == 0) * (n + 1))
+        tags = days + "." + counts.astype("int64").astype(str)
+        state.update((days.iloc[-1], int(counts.iloc[-1]), int(rows["seq"].iloc[-1])))
+    else:
+        tags = pd.Series([], dtype=object)
     yield pd.DataFrame({"project": rows["project"], "seq": rows["seq"], "ts": rows["ts"],
                         "tag": tags})
 
