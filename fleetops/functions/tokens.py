@@ -8,21 +8,33 @@ from pyspark.sql import functions as F
 _B64URL = r"^[A-Za-z0-9_-]*={0,2}\z"
 
 
+def let(value: Column, body) -> Column:
+    """``body(v)`` where ``v`` is ``value`` evaluated once per row.
+
+    A lambda variable cannot be inlined by the optimizer, so a value used
+    several times (or a filter on a result pushed down past it) never
+    multiplies the work or the generated code.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def b64url_text(part: Column) -> Column:
     """UTF-8 text of a base64url segment (padding optional), else null."""
-    body = F.regexp_replace(part, "=+$", "")
-    ok = part.rlike(_B64URL) & ((F.length(body) % 4) != 1)
-    padded = F.rpad(F.translate(body, "-_", "+/"), ((F.length(body) + 3) / 4).cast("int") * 4,
-                    "=")
-    raw = F.try_to_binary(padded, F.lit("base64"))
-    text = raw.cast("string")
-    return F.when(ok & raw.isNotNull() & F.is_valid_utf8(text), text)
+    def from_body(body: Column) -> Column:
+        ok = part.rlike(_B64URL) & ((F.length(body) % 4) != 1)
+        padded = F.rpad(F.translate(body, "-_", "+/"),
+                        ((F.length(body) + 3) / 4).cast("int") * 4, "=")
+        return let(F.try_to_binary(padded, F.lit("base64")), lambda raw: let(
+            raw.cast("string"), lambda text: F.when(
+                ok & raw.isNotNull() & F.is_valid_utf8(text), text)))
+
+    return let(F.regexp_replace(part, "=+$", ""), from_body)
 
 
 def json_object(text: Column) -> Column:
     """The text parsed as a variant when it is one JSON object, else null."""
-    v = F.try_parse_json(text)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    return let(F.try_parse_json(text),
+               lambda v: F.when(F.schema_of_variant(v).startswith("OBJECT"), v))
 
 
 def claim_string(v: Column, name: str) -> Column:
@@ -44,31 +56,41 @@ def claim_whole_seconds(v: Column, name: str) -> Column:
 def decode_tokens(df: DataFrame, token: str = "token") -> DataFrame:
     """Add header, claims, signature, iss, sub, exp and error columns.
 
-    Decoding runs in stages (split, then base64url, then JSON) so each
-    stage's result is computed once per row and the generated code stays
-    small enough to compile.
+    Every intermediate (the parts, both decoded texts, both JSON values) is
+    bound once with :func:`let`, and the result is one struct, so a filter
+    on ``error`` pushed down by the optimizer repeats the decoding at most
+    once instead of inlining it many times over.
     """
     t = F.col(token)
-    parts = df.withColumn("_parts", F.split(t, r"\.", -1))
-    three = F.coalesce(F.size("_parts") == 3, F.lit(False))
-    texts = parts.withColumn("_three", three).withColumn(
-        "_h", F.when(F.col("_three"), b64url_text(F.col("_parts").getItem(0)))).withColumn(
-        "_c", F.when(F.col("_three"), b64url_text(F.col("_parts").getItem(1))))
-    docs = texts.withColumn("_hv", json_object(F.col("_h"))).withColumn(
-        "_cv", json_object(F.col("_c")))
-    valid = F.col("_three") & F.col("_hv").isNotNull() & F.col("_cv").isNotNull()
-    error = (F.when(t.isNull(), F.lit("null token"))
-             .when(~F.col("_three"), F.lit("token must have three parts"))
-             .when(F.col("_h").isNull() | F.col("_c").isNull(), F.lit("bad base64url or UTF-8"))
-             .when(~valid, F.lit("header or claims is not a JSON object")))
-    docs = docs.withColumn("_ok", valid).withColumn("error", error)
-
-    def ok(c: Column) -> Column:
-        return F.when(F.col("_ok"), c)
-
-    out = (docs.withColumn("header", ok(F.col("_h"))).withColumn("claims", ok(F.col("_c")))
-           .withColumn("signature", ok(F.col("_parts").getItem(2)))
-           .withColumn("iss", ok(claim_string(F.col("_cv"), "iss")))
-           .withColumn("sub", ok(claim_string(F.col("_cv"), "sub")))
-           .withColumn("exp", ok(claim_whole_seconds(F.col("_cv"), "exp"))))
-    return out.drop("_parts", "_three", "_h", "_c", "_hv", "_cv", "_ok")
+
+    def decoded(parts: Column) -> Column:
+        three = F.coalesce(F.size(parts) == 3, F.lit(False))
+        return let(F.struct(
+            F.when(three, b64url_text(parts.getItem(0))).alias("h"),
+            F.when(three, b64url_text(parts.getItem(1))).alias("c")), lambda hc: let(
+            F.struct(json_object(hc.getField("h")).alias("hv"),
+                     json_object(hc.getField("c")).alias("cv")), lambda j: fields(
+                parts, three, hc.getField("h"), hc.getField("c"), j.getField("hv"),
+                j.getField("cv"))))
+
+    def fields(parts, three, h, c, hv, cv) -> Column:
+        valid = three & hv.isNotNull() & cv.isNotNull()
+        error = (F.when(t.isNull(), F.lit("null token"))
+                 .when(~three, F.lit("token must have three parts"))
+                 .when(h.isNull() | c.isNull(), F.lit("bad base64url or UTF-8"))
+                 .when(~valid, F.lit("header or claims is not a JSON object")))
+
+        def ok(x: Column) -> Column:
+            return F.when(valid, x)
+
+        return F.struct(ok(h).alias("header"), ok(c).alias("claims"),
+                        ok(parts.getItem(2)).alias("signature"),
+                        ok(claim_string(cv, "iss")).alias("iss"),
+                        ok(claim_string(cv, "sub")).alias("sub"),
+                        ok(claim_whole_seconds(cv, "exp")).alias("exp"),
+                        error.alias("error"))
+
+    out = df.withColumn("_d", let(F.split(t, r"\.", -1), decoded))
+    names = ["header", "claims", "signature", "iss", "sub", "exp", "error"]
+    return out.select(*[c for c in df.columns if c not in names],
+                      *[F.col(f"_d.{n}").alias(n) for n in names])

@@ -61,3 +61,15 @@ def test_retention_scans_the_listing_once(spark, tables, job):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert final.count("FileScan parquet") == 1
+
+
+def test_filter_on_token_errors_does_not_inline_the_decoder(spark, tables):
+    from pyspark.sql import functions as F
+
+    from fleetops.operators import access as A
+    from fleetops.sources.tables import read_table
+
+    df = A.token_claims(read_table(spark, tables, "auth_tokens")).where(F.col("error").isNull())
+    text = plan_text(df)
+    # The decoder is one bound expression: the pushed-down filter holds it once.
+    assert text.count("try_parse_json") <= 4
