@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetops.functions.joins import has_at_most
 from fleetops.functions.ranking import positions
 from fleetops.functions.times import as_utc_datetime
 
@@ -156,8 +157,16 @@ def asset_placeholders(entries: DataFrame) -> DataFrame:
     refs = pages.select("root", "page", F.posexplode_outer(
         F.regexp_extract_all("text", F.lit(_PLACEHOLDER), 1)).alias("k", "path")).where(
         F.col("path").isNotNull())
-    fps = asset_fingerprints(entries).select("root", "path", F.col("hash").alias("_fh"),
-                                             "renamed")
+    # Hash only referenced files when their paths are few enough to
+    # broadcast: the semi-join then filters files map-side, before any
+    # content is hashed or moved.  Past the bound every file is hashed in
+    # its scan task and only the small fingerprint rows are shuffled.
+    wanted = refs.select("root", F.col("path").alias("parts")).distinct()
+    files = entries
+    if has_at_most(wanted):
+        files = entries.join(F.broadcast(wanted), ["root", "parts"], "left_semi")
+    fps = asset_fingerprints(files).select("root", "path", F.col("hash").alias("_fh"),
+                                           "renamed")
     refs = refs.join(fps, ["root", "path"], "left")
     return refs.select("root", "page", "k", "path", "renamed",
                        F.col("_fh").isNull().alias("missing"),
