@@ -166,3 +166,12 @@ def test_first_match_counts_an_empty_match(spark):
            R.unparsed_keys(objects(spark, rows), pattern=r"\d{4}-\d{2}-\d{2}_\d*|z*").collect()}
     # 'z*' matches the empty string at the start of every key.
     assert got == {"x.2024-05-01.gz": ("bad_date", ""), "abc": ("bad_date", "")}
+
+
+def test_backup_freshness(spark):
+    rows = [("b", k, 1, None) for k in ["db1/x.2024-10-30_23-00-00", "db1/x.2024-10-01_00-00-00",
+                                         "db2/x.2024-10-20_00-00-00", "db2/x.2024-10-20_00-00-00",
+                                         "x.2024-11-05_00-00-00", "db3/x.latest"]]
+    got = {r["folder"]: (r["backups"], r["age_days"], r["stale"])
+           for r in R.backup_freshness(objects(spark, rows), dt.date(2024, 10, 31)).collect()}
+    assert got == {"db1": (2, 1, False), "db2": (1, 11, True), "": (1, -5, False)}
