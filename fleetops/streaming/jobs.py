@@ -57,9 +57,10 @@ def event_upsert(watch: DataFrame, root: str, checkpoint: str | None = None,
                  stream: str = "stream") -> StreamingQuery:
     """Keep the keyed store at ``root`` current from the watch stream.
 
-    Each micro-batch is reduced to the last arrival per id (partial
-    aggregation), merged into the store (a replayed batch is skipped), and
-    its skipped records go to ``root/rejects``.  The checkpoint defaults to
+    Each micro-batch's skipped records go to ``root/rejects/<stream>``
+    (one folder per batch id), then the batch is reduced to the last arrival
+    per id (partial aggregation) and merged into the store (a replayed
+    batch is skipped).  The checkpoint defaults to
     the store's folder for its current epoch, so after a rebuild the stream
     starts afresh.
     """
@@ -67,10 +68,11 @@ def event_upsert(watch: DataFrame, root: str, checkpoint: str | None = None,
     store = event_store(spark, root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = E.store_rows(batch, namespace)
-        store.merge(rows, batch_id, stream)
-        (E.ingest_rejects(batch).withColumn("batch_id", F.lit(batch_id))
-         .write.mode("append").parquet(f"{root}/rejects"))
+        # Rejects go to one folder per batch, overwritten on a replay, so a
+        # retried batch never records its rejects twice.
+        (E.ingest_rejects(batch).write.mode("overwrite")
+         .parquet(f"{root}/rejects/{stream}/batch_id={batch_id}"))
+        store.merge(E.store_rows(batch, namespace), batch_id, stream)
 
     w = (watch.writeStream.foreachBatch(merge)
          .option("checkpointLocation", checkpoint or store.checkpoint_path()))

@@ -179,3 +179,12 @@ def test_keyed_store_deltas_and_compaction_agree(spark, small_tables):
     store.compact()
     assert not store._latest_commit()["deltas"]
     assert rows(store.current()) == rows(rows_all)
+
+
+def test_upsert_records_rejects_once_per_batch(spark, small_tables):
+    watch = read_table(spark, small_tables, "watch_events")
+    folder, _ = split_table(spark, watch, "watch_events", 2, "seq")
+    root = tempfile.mkdtemp(prefix="rejects-")
+    run(J.event_upsert(stream_table(spark, folder, "watch_events", 1), root))
+    got = spark.read.parquet(f"{root}/rejects/stream").select("seq", "type", "reason")
+    assert rows(got) == rows(E.ingest_rejects(watch))
