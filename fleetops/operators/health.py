@@ -47,10 +47,17 @@ def interface_restarts(probes: DataFrame) -> DataFrame:
 
 
 def alert_lines(probes: DataFrame) -> DataFrame:
-    """Outbox lines '[host] line' from each probe error, empty lines dropped."""
-    lines = probes.where(F.col("error").isNotNull()).select(
-        "host", "ts", F.posexplode(F.split(F.col("error"), "\n", -1)).alias("i", "line"))
-    lines = lines.withColumn("line", F.regexp_replace("line", "\r\\z", ""))
-    return lines.where(F.col("line") != "").select(
-        "host", "ts", (F.col("i") + 1).cast("int").alias("line_no"),
-        F.concat(F.lit("["), F.col("host"), F.lit("] "), F.col("line")).alias("text"))
+    """Outbox lines '[host] line' from each probe error, empty lines dropped.
+
+    Each error is split at '\\n', a trailing '\\r' is removed from each line,
+    empty lines are dropped, and the remaining lines are numbered from 1
+    within their error.
+    """
+    lines = F.filter(F.transform(F.split(F.col("error"), "\n", -1),
+                                 lambda line: F.regexp_replace(line, "\r\\z", "")),
+                     lambda line: line != "")
+    return (probes.where(F.col("error").isNotNull())
+            .select("host", "ts", F.posexplode_outer(lines).alias("i", "line"))
+            .where(F.col("line").isNotNull())
+            .select("host", "ts", (F.col("i") + 1).cast("int").alias("line_no"),
+                    F.concat(F.lit("["), F.col("host"), F.lit("] "), F.col("line")).alias("text")))

@@ -37,9 +37,11 @@ FROM probes GROUP BY 1, 2
 """
 
 ALERT_LINES_SQL = """
-WITH e AS (SELECT host, ts, unnest(string_split(error, chr(10))) AS line,
-                  generate_subscripts(string_split(error, chr(10)), 1) AS line_no
+WITH e AS (SELECT host, ts,
+                  list_filter(list_transform(string_split(error, chr(10)),
+                                             lambda l: regexp_replace(l, '\\r$', '')),
+                              lambda l: l <> '') AS lines
            FROM probes WHERE error IS NOT NULL),
-c AS (SELECT host, ts, line_no, regexp_replace(line, '\\r$', '') AS line FROM e)
-SELECT host, ts, CAST(line_no AS INTEGER) AS line_no, '[' || host || '] ' || line AS text FROM c WHERE line <> ''
+c AS (SELECT host, ts, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM e)
+SELECT host, ts, CAST(line_no AS INTEGER) AS line_no, '[' || host || '] ' || line AS text FROM c
 """

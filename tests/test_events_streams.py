@@ -138,7 +138,7 @@ def test_probe_entries_and_alert_lines(spark):
                    ("h2", "ERR", "Network test failed: dial tcp: timeout\r\n\n  \nsecond", True,
                     "2024-01-01T00:00:00Z")]
     lines = rows(H.alert_lines(p).select("line_no", "text"))
-    assert lines == [(1, "[h2] dial tcp: timeout"), (3, "[h2]   "), (4, "[h2] second")]
+    assert lines == [(1, "[h2] dial tcp: timeout"), (2, "[h2]   "), (3, "[h2] second")]
     logged = rows(H.log_entries(p).select("status", "interface"))
     assert logged == [("ERR", None), ("ERR", None), ("OK", "eno1")]
     restarts = rows(H.interface_restarts(p))
