@@ -109,3 +109,16 @@ def ingest_rejects(watch: DataFrame) -> DataFrame:
               .when(uid.isNull() | (uid == ""), F.lit("no_id")))
     return (watch.select("seq", "type", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
+
+
+def event_reasons(watch: DataFrame, namespace: str = "") -> DataFrame:
+    """Current events per namespace, involved kind and reason, with warnings counted.
+
+    Built on the keyed state (each event id at its last arrival), so an
+    event updated many times counts once, as the store holds it.
+    """
+    state = store_rows(watch, namespace)
+    return (state.groupBy("namespace", "kind", "reason")
+            .agg(F.count(F.lit(1)).alias("events"),
+                 F.count_if(F.col("type") == "Warning").alias("warnings"),
+                 F.max("timestamp").alias("last_created")))

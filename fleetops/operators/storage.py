@@ -171,3 +171,16 @@ def copy_plan(objects: DataFrame, bucket: str, prefix: str = "") -> DataFrame:
             .select("bucket", "key", "dest_key",
                     F.when(F.col("_shared"), F.lit("collision")).otherwise(F.lit("copy"))
                     .alias("status")))
+
+
+def storage_class_usage(objects: DataFrame, prefix: str = "") -> DataFrame:
+    """Objects and bytes per bucket and storage class (null class kept as its own row).
+
+    Partial aggregation per task, so a bucket or class holding a third of
+    all objects costs one row per task before the shuffle.
+    """
+    return (objects.where(in_scope(None, prefix))
+            .groupBy("bucket", "storage_class")
+            .agg(F.count(F.lit(1)).alias("objects"),
+                 F.coalesce(F.sum("size"), F.lit(0)).cast("long").alias("bytes"))
+            .withColumn("size_text", readable_size_with_bytes(F.col("bytes"))))

@@ -33,6 +33,11 @@ def event_ingest_rejects(spark: SparkSession, tables: str) -> DataFrame:
     return E.ingest_rejects(read_table(spark, tables, "watch_events"))
 
 
+def event_reasons(spark: SparkSession, tables: str) -> DataFrame:
+    """Current events per namespace, involved kind and reason, all namespaces."""
+    return E.event_reasons(read_table(spark, tables, "watch_events"))
+
+
 def event_store_rebuild(spark: SparkSession, tables: str, root: str | None = None
                         ) -> DataFrame:
     """Rebuild the keyed event store from full watch history.
@@ -87,3 +92,10 @@ SELECT seq, type,
 FROM watch_events
 WHERE {_EV.format('kind')} IS DISTINCT FROM 'Event' OR coalesce({_EV.format('metadata.uid')}, '') = ''
 """
+
+EVENT_REASONS_SQL = f"""
+WITH store AS ({EVENT_STORE_SQL})
+SELECT namespace, kind, reason, count(*) AS events,
+       count(*) FILTER (WHERE type = 'Warning') AS warnings, max(timestamp) AS last_created
+FROM store GROUP BY namespace, kind, reason
+"""

@@ -49,6 +49,11 @@ def object_listing_report(spark: SparkSession, tables: str) -> DataFrame:
     return S.object_listing_report(read_table(spark, tables, "objects"), REPORT_BUCKET)
 
 
+def storage_class_usage(spark: SparkSession, tables: str) -> DataFrame:
+    """Objects and bytes per bucket and storage class."""
+    return S.storage_class_usage(read_table(spark, tables, "objects"))
+
+
 def catalog_scan(spark: SparkSession, tables: str) -> DataFrame:
     """Buckets and failed listings per account."""
     return S.catalog_scan(read_table(spark, tables, "bucket_catalog"))
@@ -159,3 +164,10 @@ SELECT bucket, key, dest_key,
        CASE WHEN count(*) OVER (PARTITION BY dest_key) > 1 THEN 'collision' ELSE 'copy' END AS status
 FROM n
 """
+
+STORAGE_CLASS_USAGE_SQL = f"""
+WITH t AS (SELECT bucket, storage_class, count(*) AS objects,
+                  CAST(coalesce(sum(size), 0) AS BIGINT) AS bytes
+           FROM objects GROUP BY bucket, storage_class)
+SELECT bucket, storage_class, objects, bytes, {readable_size_sql("bytes", True)} AS size_text FROM t
+"""
