@@ -11,7 +11,8 @@ from pyspark.sql import SparkSession
 
 def build_session(master: str = "local[*]", app_name: str = "fleetops",
                   shuffle_partitions: int = 8) -> SparkSession:
-    """A session with the settings every job assumes: UTC, ANSI, AQE on, no UI."""
+    """A session with the settings every job assumes: UTC, ANSI, AQE on, no UI,
+    and Arrow batches to Python bounded in bytes."""
     return (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -23,6 +24,9 @@ def build_session(master: str = "local[*]", app_name: str = "fleetops",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Batches sent to Python helpers close at 64 MiB as well as at the row
+        # limit, so a batch of large photos or documents stays bounded.
+        .config("spark.sql.execution.arrow.maxBytesPerBatch", str(64 << 20))
         .getOrCreate()
     )
 
