@@ -264,3 +264,28 @@ def test_publish_site_writes_pages_and_renamed_assets(spark, tmp_path):
     assert (root / "img" / f"logo.{logo}.png").read_bytes() == b"\x89PNG"
     page = tmp_path / "pages" / "%2Fsrv%2Fh1%2Fsite" / "index.html"
     assert page.read_text() == f"<p>a9993e36 {logo}"
+
+
+name_st = st.sampled_from(["a", "b", "B", ".h", "a.txt", "é", "a b", "z", "..x"])
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.sets(st.lists(name_st, min_size=1, max_size=4).map("/".join), max_size=15),
+       st.booleans())
+def test_tree_listing_matches_brute_force_on_generated_trees(spark, paths, show_all):
+    # Every parent of a listed path is listed too, as in a real inventory.
+    full = set()
+    for p in paths:
+        names = p.split("/")
+        for i in range(1, len(names) + 1):
+            full.add("/".join(names[:i]))
+    dirs = {p.rsplit("/", 1)[0] for p in full if "/" in p}
+    e = inv(spark, [("r", p, None if p in dirs else b"x") for p in sorted(full)])
+    visible = [p for p in full if show_all or not any(n.startswith(".") for n in p.split("/"))]
+    got = sorted((r["pos"], r["depth"], r["line"])
+                 for r in FS.tree_listing(e, show_all=show_all).collect())
+    assert got == draw(visible)
+    counts = [tuple(r) for r in FS.tree_counts(e, show_all=show_all).collect()]
+    want = ([("r", sum(p in dirs for p in visible), sum(p not in dirs for p in visible))]
+            if visible else [])
+    assert counts == want
