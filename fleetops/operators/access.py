@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetops.functions.joins import broadcast_if_small
 from fleetops.functions.signatures import rs256_valid_udf
 from fleetops.functions.times import epoch_seconds
-from fleetops.functions.tokens import decode_tokens
+from fleetops.functions.tokens import decode_tokens, let
 
 
 def client_ip(xff: Column, real_ip: Column, remote: Column) -> Column:
@@ -62,12 +62,13 @@ def token_audit(tokens: DataFrame, keys: DataFrame, as_of) -> DataFrame:
     the issuer and expiry verdict; ``ok`` when every check passes.
     """
     decoded = decode_tokens(tokens.select("token_id", "expected_issuer", "token"))
-    hv = F.try_parse_json(F.col("header"))
+    head = let(F.try_parse_json(F.col("header")), lambda v: F.struct(
+        F.try_variant_get(v, "$.alg", "string").alias("alg"),
+        F.try_variant_get(v, "$.kid", "string").alias("kid")))
     parts = F.split(F.col("token"), r"\.", -1)
-    prepared = decoded.select(
+    prepared = decoded.withColumn("_head", head).select(
         "token_id", "expected_issuer", "error", "iss", "exp",
-        F.variant_get(hv, "$.alg", "string").alias("alg"),
-        F.variant_get(hv, "$.kid", "string").alias("kid"),
+        F.col("_head.alg").alias("alg"), F.col("_head.kid").alias("kid"),
         F.when(F.col("error").isNull(), F.concat_ws(".", parts.getItem(0), parts.getItem(1)))
         .alias("signing_input"),
         F.col("signature"))
