@@ -1,8 +1,11 @@
 """Declared schemas of the operational tables and a reader that never infers.
 
 Each table is one Parquet dataset ``<folder>/<name>.parquet``.  Reading with
-an explicit schema keeps the plan stable, lets Catalyst prune columns and
-push filters into the scan, and fails loudly on drift instead of guessing.
+an explicit schema keeps the plan stable and lets Catalyst prune columns and
+push filters into the scan.  A declared read alone turns a column missing
+from the files into nulls, so :func:`check_schema` compares the declaration
+with the files' own schema and raises on drift; run it when a table's
+producer changes.
 """
 
 from __future__ import annotations
@@ -53,6 +56,34 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+# Type changes a declared read absorbs without changing values.
+SAFE_WIDENINGS = {("tinyint", "smallint"), ("tinyint", "int"), ("tinyint", "bigint"),
+                  ("smallint", "int"), ("smallint", "bigint"), ("int", "bigint"),
+                  ("float", "double")}
+
+
+def check_schema(spark: SparkSession, folder: str, name: str) -> None:
+    """Raise ``ValueError`` when the stored table no longer fits its declaration.
+
+    Every declared column must exist in the files with the same type or a
+    widening in ``SAFE_WIDENINGS``; extra stored columns are allowed.  The
+    stored schema comes from the Parquet footers, not from reading rows.
+    """
+    stored = {f.name: f.dataType.simpleString()
+              for f in spark.read.parquet(table_path(folder, name)).schema.fields}
+    problems = []
+    for f in SCHEMAS[name].fields:
+        want = f.dataType.simpleString()
+        have = stored.get(f.name)
+        if have is None:
+            problems.append(f"{f.name}: missing")
+        elif have != want and (have, want) not in SAFE_WIDENINGS:
+            problems.append(f"{f.name}: stored {have}, declared {want}")
+    if problems:
+        raise ValueError(f"table {name} drifted from its declared schema: "
+                         + "; ".join(problems))
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a directory, asked through Hadoop's file system API."""
     jvm = spark.sparkContext._jvm

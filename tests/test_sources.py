@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetops.sinks.files import write_documents
@@ -67,3 +68,18 @@ def test_store_listing(spark, tmp_path):
     got = sorted((r["bucket"], r["key"], r["size"]) for r in list_store(spark, str(tmp_path)).collect())
     assert got == [("b1", "k/one.sql", 2), ("b1", "two", 0), ("b2", "x y/z", 3)]
     assert list_store(spark, str(tmp_path), ["b2"]).count() == 1
+
+
+def test_schema_check_passes_and_catches_drift(spark, small_tables, tmp_path):
+    from fleetops.sources.tables import SCHEMAS, check_schema
+
+    for name in SCHEMAS:
+        check_schema(spark, small_tables, name)
+    probes = read_table(spark, small_tables, "probes")
+    probes.drop("interface").write.parquet(str(tmp_path / "probes.parquet"))
+    probes.withColumn("status_code", F.col("status_code").cast("string")).write.parquet(
+        str(tmp_path / "x" / "probes.parquet"))
+    with pytest.raises(ValueError, match="interface: missing"):
+        check_schema(spark, str(tmp_path), "probes")
+    with pytest.raises(ValueError, match="status_code: stored string"):
+        check_schema(spark, str(tmp_path / "x"), "probes")
