@@ -16,10 +16,26 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
 
 
+def utc_wall(ts: Column) -> Column:
+    """The instant's UTC wall clock as ``timestamp_ntz``, computed from epoch micros.
+
+    No session time zone is involved, so the hour a local clock repeats when
+    daylight saving ends cannot make it ambiguous.
+    """
+    micros = F.unix_micros(ts)
+    day = F.floor(micros / F.lit(86_400_000_000))
+    midnight = F.date_from_unix_date(day.cast("int")).cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", micros - day * F.lit(86_400_000_000), midnight)
+
+
 def utc_format(ts: Column, pattern: str) -> Column:
     """``date_format`` of the instant's UTC wall clock, whatever the session zone."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
-    return F.date_format(wall, pattern)
+    return F.date_format(utc_wall(ts), pattern)
+
+
+def zone_wall(ts: Column, tz: str) -> Column:
+    """The instant's wall clock in zone ``tz`` as ``timestamp_ntz``."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall(ts))
 
 
 def as_utc_datetime(value) -> dt.datetime:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetops.functions.joins import has_at_most
 from fleetops.functions.ranking import positions
-from fleetops.functions.times import as_utc_datetime
+from fleetops.functions.times import as_utc_datetime, zone_wall
 
 # Connectors of a tree drawing: entry, last entry, ancestor bar, ancestor blank.
 TEE, ELBOW, BAR, BLANK = "├── ", "└── ", "│   ", "    "
@@ -103,8 +103,7 @@ def photo_retime(entries: DataFrame, start, tz: str = "Europe/Prague") -> DataFr
     ranked = positions(photos, ["root", "album"], ["name"], "i").withColumn(
         "i", F.col("i") - 1)
     new_ts = F.timestamp_add("SECOND", F.col("i"), start_ts)
-    wall = F.convert_timezone(F.current_timezone(), F.lit(tz),
-                              new_ts.cast("timestamp_ntz"))
+    wall = zone_wall(new_ts, tz)
     return ranked.select("root", "album", "name", "i", new_ts.alias("new_ts"),
                          F.date_format(wall, "yyyy:MM:dd HH:mm:ss").alias("exif_time"))
 

@@ -117,7 +117,7 @@ def build_tags(builds: DataFrame, path: str, checkpoint: str, once: bool = True
                ) -> StreamingQuery:
     """Tag builds as they arrive; each project's day and counter live in state."""
     prepared = builds.select("project", "seq", "ts",
-                             F.date_format(utc_date(F.col("ts")), "yyyy-MM-dd").alias("day"))
+                             utc_date(F.col("ts")).cast("string").alias("day"))
     tagged = prepared.groupBy("project").applyInPandasWithState(
         _tag_project, TAG_OUTPUT, TAG_STATE, "append", GroupStateTimeout.NoTimeout)
     return _start(tagged, "parquet", path, checkpoint, once)
