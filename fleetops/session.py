@@ -31,6 +31,26 @@ def build_session(master: str = "local[*]", app_name: str = "fleetops",
     )
 
 
+# Runtime settings the jobs rely on; all can be set on a running session.
+RUNTIME_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
+}
+
+
+def configure_session(spark: SparkSession) -> SparkSession:
+    """Apply the runtime settings the jobs rely on to an existing session.
+
+    For sessions made elsewhere (a cluster's own): adaptive execution with
+    skew-join splitting, and Arrow batches to Python bounded in bytes.
+    """
+    for key, value in RUNTIME_SETTINGS.items():
+        spark.conf.set(key, value)
+    return spark
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -29,3 +29,11 @@ def test_wall_clocks_ignore_the_session_zone(spark):
             assert [tuple(r) for r in out.collect()] == want
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_configure_session_sets_runtime_settings(spark):
+    from fleetops.session import RUNTIME_SETTINGS, configure_session
+
+    configure_session(spark)
+    for key, value in RUNTIME_SETTINGS.items():
+        assert spark.conf.get(key) == value
