@@ -11,27 +11,22 @@ from pyspark.sql import SparkSession
 
 def build_session(master: str = "local[*]", app_name: str = "fleetops",
                   shuffle_partitions: int = 8) -> SparkSession:
-    """A session with the settings every job assumes: UTC, ANSI, AQE on, no UI,
-    and Arrow batches to Python bounded in bytes."""
-    return (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        # Batches sent to Python helpers close at 64 MiB as well as at the row
-        # limit, so a batch of large photos or documents stays bounded.
-        .config("spark.sql.execution.arrow.maxBytesPerBatch", str(64 << 20))
-        .getOrCreate()
-    )
+    """A session with the settings the jobs assume: UTC, AQE on, no UI, and
+    Arrow batches to Python bounded in bytes (see ``RUNTIME_SETTINGS``)."""
+    builder = (SparkSession.builder.master(master).appName(app_name)
+               .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
+               .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+               .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
+    for key, value in RUNTIME_SETTINGS.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
 
 
 # Runtime settings the jobs rely on; all can be set on a running session.
+# Arrow batches sent to Python helpers close at 64 MiB as well as at the row
+# limit, so a batch of large photos or documents stays bounded.
 RUNTIME_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
