@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetops.functions.times import utc_date, utc_format
@@ -61,3 +61,24 @@ def alert_lines(probes: DataFrame) -> DataFrame:
             .where(F.col("line").isNotNull())
             .select("host", "ts", (F.col("i") + 1).cast("int").alias("line_no"),
                     F.concat(F.lit("["), F.col("host"), F.lit("] "), F.col("line")).alias("text")))
+
+
+def probe_flapping(probes: DataFrame, min_changes: int = 0) -> DataFrame:
+    """Per host and UTC day: checks, status changes between OK and ERR, and failures.
+
+    Checks are taken in time order (status breaks ties, so repeated rows are
+    adjacent and never count as a change).  The window is per (host, day),
+    so one partition holds at most one day of one host's checks however
+    skewed the hosts are.  Only rows with at least ``min_changes`` changes
+    are kept.
+    """
+    ok = F.coalesce(F.col("status_code") == 200, F.lit(False))
+    rows = probes.select("host", "ts", utc_date(F.col("ts")).alias("day"),
+                         F.when(ok, F.lit("OK")).otherwise(F.lit("ERR")).alias("status"))
+    w = Window.partitionBy("host", "day").orderBy("ts", "status")
+    changed = F.coalesce(F.lag("status").over(w) != F.col("status"), F.lit(False))
+    per_day = (rows.withColumn("changed", changed).groupBy("host", "day")
+               .agg(F.count(F.lit(1)).alias("checks"),
+                    F.count_if(F.col("changed")).alias("changes"),
+                    F.count_if(F.col("status") == "ERR").alias("failures")))
+    return per_day.where(F.col("changes") >= min_changes)

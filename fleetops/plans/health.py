@@ -13,6 +13,11 @@ def interface_restarts(spark: SparkSession, tables: str) -> DataFrame:
     return H.interface_restarts(read_table(spark, tables, "probes"))
 
 
+def probe_flapping(spark: SparkSession, tables: str) -> DataFrame:
+    """Status changes between OK and ERR per host and day, in check order."""
+    return H.probe_flapping(read_table(spark, tables, "probes"))
+
+
 _ENTRY = """
        strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%SZ') AS date, 'network_check' AS event,
        CASE WHEN status_code = 200 THEN 'OK' ELSE 'ERR' END AS status,
@@ -45,3 +50,13 @@ WITH e AS (SELECT host, ts,
 c AS (SELECT host, ts, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM e)
 SELECT host, ts, CAST(line_no AS INTEGER) AS line_no, '[' || host || '] ' || line AS text FROM c
 """
+
+PROBE_FLAPPING_SQL = """
+WITH r AS (SELECT host, ts, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day,
+                  CASE WHEN status_code = 200 THEN 'OK' ELSE 'ERR' END AS status FROM probes),
+c AS (SELECT *, coalesce(lag(status) OVER (PARTITION BY host, day ORDER BY ts, status) <> status,
+                         false) AS changed FROM r)
+SELECT host, day, count(*) AS checks, count(*) FILTER (WHERE changed) AS changes,
+       count(*) FILTER (WHERE status = 'ERR') AS failures
+FROM c GROUP BY host, day
+"""

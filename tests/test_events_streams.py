@@ -188,3 +188,16 @@ def test_upsert_records_rejects_once_per_batch(spark, small_tables):
     run(J.event_upsert(stream_table(spark, folder, "watch_events", 1), root))
     got = spark.read.parquet(f"{root}/rejects/stream").select("seq", "type", "reason")
     assert rows(got) == rows(E.ingest_rejects(watch))
+
+
+def test_probe_flapping_counts_changes_in_order(spark):
+    t = [dt.datetime(2024, 1, 1, h) for h in range(6)]
+    p = spark.createDataFrame(
+        [("h", t[0], 200, None, None), ("h", t[1], 503, None, None), ("h", t[1], 503, None, None),
+         ("h", t[2], None, "x", None), ("h", t[3], 200, None, None), ("h", t[4], 200, None, None),
+         ("g", t[5], 200, None, None), ("h", dt.datetime(2024, 1, 2, 0), 503, None, None)],
+        "host string, ts timestamp, status_code int, error string, interface string")
+    got = rows(H.probe_flapping(p))
+    assert got == [("g", dt.date(2024, 1, 1), 1, 0, 0), ("h", dt.date(2024, 1, 1), 6, 2, 3),
+                   ("h", dt.date(2024, 1, 2), 1, 0, 1)]
+    assert rows(H.probe_flapping(p, min_changes=1).select("host")) == [("h",)]
