@@ -37,3 +37,12 @@ def test_configure_session_sets_runtime_settings(spark):
     configure_session(spark)
     for key, value in RUNTIME_SETTINGS.items():
         assert spark.conf.get(key) == value
+
+
+def test_command_line_runs_a_job(spark, small_tables, tmp_path):
+    from fleetops.__main__ import jobs, main
+
+    assert "retention.backup_retention_plan" in jobs()
+    out = str(tmp_path / "summary")
+    assert main(["retention.retention_summary", small_tables, out]) == 0
+    assert spark.read.parquet(out).columns == ["bucket", "total", "keep", "delete"]
