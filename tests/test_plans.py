@@ -30,7 +30,9 @@ JVM_ONLY = [retention.backup_retention_by_folder, retention.retention_savings,
             storage.bucket_usage_rollup, events.stream_latest, releases.latest_chart_versions,
             releases.daily_tags, resources.cleanup_summary, access.client_request_counts,
             access.token_issuer_expiry, health.interface_restarts, files.tree_listing,
-            files.asset_substitute, files.repo_links, files.photo_reverse]
+            files.asset_substitute, files.repo_links, files.photo_reverse,
+            retention.backup_freshness, storage.storage_class_usage, events.event_reasons,
+            health.probe_flapping, releases.latest_dev_tag]
 
 
 @pytest.mark.parametrize("job", JVM_ONLY, ids=lambda j: j.__name__)
