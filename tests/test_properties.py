@@ -49,12 +49,15 @@ JOBS = {
     "latest_dev_tag": lambda t: RL.latest_dev_tag(t["dev_builds"]),
     "tree_listing": lambda t: FS.tree_listing(t["path_entries"]),
     "photo_retime": lambda t: FS.photo_retime(t["path_entries"], dt.datetime(2024, 5, 1)),
+    "backup_freshness": lambda t: R.backup_freshness(t["objects"], AS_OF),
+    "probe_flapping": lambda t: H.probe_flapping(t["probes"]),
+    "event_reasons": lambda t: E.event_reasons(t["watch_events"]),
 }
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_repartitioning_changes_nothing(spark, tables, name):
-    names = ["objects", "watch_events", "chart_index", "dev_builds", "path_entries"]
+    names = ["objects", "watch_events", "chart_index", "dev_builds", "path_entries", "probes"]
     plain = {n: read_table(spark, tables, n) for n in names}
     shuffled = {n: df.repartition(13, F.rand(seed=5)) for n, df in plain.items()}
     one = {n: df.coalesce(1) for n, df in plain.items()}
