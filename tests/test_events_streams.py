@@ -201,3 +201,16 @@ def test_probe_flapping_counts_changes_in_order(spark):
     assert got == [("g", dt.date(2024, 1, 1), 1, 0, 0), ("h", dt.date(2024, 1, 1), 6, 2, 3),
                    ("h", dt.date(2024, 1, 2), 1, 0, 1)]
     assert rows(H.probe_flapping(p, min_changes=1).select("host")) == [("h",)]
+
+
+def test_keyed_store_never_publishes_a_version_twice(spark):
+    import pytest
+
+    root = tempfile.mkdtemp(prefix="race-")
+    store = J.event_store(spark, root)
+    commit = {"version": 0, "epoch": 0, "dirs": {}, "deltas": []}
+    store._publish(commit)
+    # A second writer that computed the same next version must fail, not overwrite.
+    with pytest.raises(Exception, match="(?i)exist"):
+        store._publish(commit)
+    assert store._latest_commit()["version"] == 0
