@@ -119,3 +119,14 @@ def test_delete_needs_confirmation_and_reruns_cleanly(spark):
     assert os.path.exists(os.path.join(store, "a/keep.sql"))
     rerun = delete_objects(targets, store, confirm=True)
     assert [tuple(r) for r in delete_report(rerun).collect()] == [("a", 2, 0, 2, 0)]
+
+
+def test_storage_class_usage_keeps_null_class_and_counts_null_sizes(spark):
+    df = spark.createDataFrame([("a", "k1", 2048, None, "e", "STANDARD"),
+                                ("a", "k2", None, None, "e", "STANDARD"),
+                                ("a", "k3", 10, None, "e", None), ("b", "k", 1, None, "e", "GLACIER")],
+                               "bucket string, key string, size bigint, last_modified timestamp, "
+                               "etag string, storage_class string")
+    got = sorted((tuple(r) for r in S.storage_class_usage(df).collect()), key=repr)
+    assert got == sorted([("a", "STANDARD", 2, 2048, "2.00 KB (2048 bytes)"),
+                          ("a", None, 1, 10, "10 B"), ("b", "GLACIER", 1, 1, "1 B")], key=repr)
