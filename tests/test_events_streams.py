@@ -214,3 +214,21 @@ def test_keyed_store_never_publishes_a_version_twice(spark):
     with pytest.raises(Exception, match="(?i)exist"):
         store._publish(commit)
     assert store._latest_commit()["version"] == 0
+
+
+def test_event_reasons_count_each_event_at_its_last_arrival(spark):
+    def warn(uid, reason, ns="default"):
+        o = json.loads(ev(uid, ns=ns, reason=reason))
+        o["type"] = "Warning"
+        return json.dumps(o)
+
+    rows = [(1, "ADDED", ev("u1", reason="Pulled"), T0),
+            (2, "MODIFIED", warn("u1", "BackOff"), T0),        # u1 ends as a warning
+            (3, "ADDED", ev("u2", reason="Pulled"), T0),
+            (4, "ADDED", ev("u3", reason="Pulled", ns="kube-system"), T0),
+            (5, "ADDED", json.dumps({"kind": "Pod"}), T0), (6, "ADDED", ev(None), T0)]
+    got = sorted(tuple(r) for r in E.event_reasons(
+        spark.createDataFrame(rows, WATCH)).collect())
+    assert got == [("default", "Pod", "BackOff", 1, 1, 1704164645),
+                   ("default", "Pod", "Pulled", 1, 0, 1704164645),
+                   ("kube-system", "Pod", "Pulled", 1, 0, 1704164645)]
