@@ -95,3 +95,28 @@ def test_photo_reverse_follows_the_rule(spark, names):
     got = {r["old_name"]: r["new_name"]
            for r in FS.photo_reverse(spark.createDataFrame(rows, ENTRIES)).collect()}
     assert got == reverse_model(names)
+
+
+def tags_model(builds):
+    """Per project in seq order: N resets to 0 whenever the date differs from the last build's."""
+    out, last = {}, {}
+    for project, seq, day in sorted(set(builds), key=lambda b: (b[0], b[1])):
+        prev_day, n = last.get(project, (None, -1))
+        n = n + 1 if day == prev_day else 0
+        last[project] = (day, n)
+        out[(project, seq)] = f"{day.isoformat()}.{n}"
+    return out
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["p", "q"]), st.integers(0, 40),
+                          st.sampled_from([dt.date(2024, 1, 1), dt.date(2024, 1, 2),
+                                           dt.date(2023, 12, 31)])),
+                min_size=1, max_size=30, unique_by=lambda b: (b[0], b[1])),
+       st.integers(1, 6))
+def test_daily_tags_follow_the_rule_across_blocks(spark, builds, block_size):
+    rows = [(p, s, dt.datetime.combine(d, dt.time(12))) for p, s, d in builds]
+    df = spark.createDataFrame(rows + rows[:3], "project string, seq bigint, ts timestamp")
+    got = {(r["project"], r["seq"]): r["tag"]
+           for r in RL.daily_tags(df, block_size=block_size).collect()}
+    assert got == tags_model(builds)
