@@ -3,6 +3,9 @@
 import base64
 import ipaddress
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from fleetops.operators import changes as C
 from fleetops.operators import network as N
 
@@ -93,3 +96,16 @@ def test_resolve_reviewers(spark):
            for r in C.resolve_reviewers(reqs, users).collect()}
     assert got == {1: (3, 9, "fix", None), 2: (3, 3, "t", None), 3: (None, None, "m", None),
                    4: (None, None, "t", "unknown assignee: zed; unknown reviewer: Ana")}
+
+
+address = st.integers(0, 1023).map(lambda i: f"10.0.{i // 256}.{i % 256}")
+subnet = st.tuples(address, st.integers(20, 32)).map(lambda t: f"{t[0]}/{t[1]}")
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(subnet, min_size=1, max_size=6), st.lists(address, max_size=25))
+def test_subnet_hosts_match_brute_force_on_generated_input(spark, cidrs, seen):
+    subnets = spark.createDataFrame([(c,) for c in cidrs], "cidr string")
+    observed = spark.createDataFrame([(a,) for a in seen], "address string")
+    got = {tuple(r)[:4] for r in N.subnet_hosts(subnets, observed).collect()}
+    assert got == brute_force(cidrs, seen)
