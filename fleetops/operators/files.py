@@ -284,8 +284,13 @@ def repo_links(entries: DataFrame) -> DataFrame:
     host = F.regexp_extract("url", _URL, 2)
     raw_path = F.regexp_extract("url", _URL, 3)
     decoded = F.try_url_decode(F.replace(raw_path, F.lit("+"), F.lit("%2B")))
+    # Literal characters are whole, so the decoded path is UTF-8 exactly when
+    # every run of %XX escapes is; otherwise the path has no faithful text.
+    runs = F.regexp_extract_all(raw_path, F.lit("(%[0-9A-Fa-f]{2})+"), 0)
+    utf8 = F.forall(runs, lambda r: F.is_valid_utf8(
+        F.unhex(F.replace(r, F.lit("%"), F.lit(""))).cast("string")))
     parsed = links.select("url", "n", scheme.alias("scheme"), host.alias("host"),
-                          F.when(ok_url, decoded).alias("p"))
+                          F.when(ok_url & utf8, decoded).alias("p"))
     cut = F.instr(F.col("p"), "/-/raw/")
     project = F.regexp_replace(F.substring(F.col("p"), F.lit(1), cut - 1), "^/", "")
     rest = F.expr("substring(p, instr(p, '/-/raw/') + 7)")
@@ -303,7 +308,8 @@ def repo_links(entries: DataFrame) -> DataFrame:
     return parsed.select("url", "n", when_ok(project).alias("project"),
                          when_ok(ref).alias("ref"), when_ok(path).alias("path"),
                          when_ok(api).alias("api_url"),
-                         F.when(~ok, F.when(F.col("p").isNull(), F.lit("not a valid URL"))
+                         F.when(~ok, F.when(F.col("p").isNull(),
+                                            F.lit("not a valid URL or escapes are not UTF-8"))
                                 .when(cut == 0, F.lit("no /-/raw/ in path"))
                                 .otherwise(F.lit("no path after ref"))).alias("error"))
 

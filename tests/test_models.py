@@ -120,3 +120,58 @@ def test_daily_tags_follow_the_rule_across_blocks(spark, builds, block_size):
     got = {(r["project"], r["seq"]): r["tag"]
            for r in RL.daily_tags(df, block_size=block_size).collect()}
     assert got == tags_model(builds)
+
+
+def link_model(url):
+    """(project, ref, path, api_url) of a raw-file link, or None when it is not one."""
+    from urllib.parse import quote, quote_plus, unquote_to_bytes
+
+    m = re.match(r"([A-Za-z][A-Za-z0-9+.-]*)://([^/?#]*)([^?#]*)", url)
+    if not m or not m.group(2):
+        return None
+    raw_path = m.group(3)
+    if re.search(r"%(?![0-9A-Fa-f]{2})", raw_path):
+        return None
+    try:
+        path = unquote_to_bytes(raw_path).decode("utf-8")
+    except UnicodeDecodeError:
+        return None
+    cut = path.find("/-/raw/")
+    if cut < 0:
+        return None
+    project, rest = path[:cut].removeprefix("/"), path[cut + 7:]
+    if "/" not in rest:
+        return None
+    ref, file_path = rest.split("/", 1)
+
+    def e(s):
+        return quote(s, safe="-._~$&+:=@")
+
+    api = (f"{m.group(1)}://{m.group(2)}/api/v4/projects/{e(project)}/repository/files/"
+           f"{e(file_path)}/raw?ref={quote_plus(ref, safe='-._~')}")
+    return project, ref, file_path, api
+
+
+segment = st.lists(st.sampled_from(list("ab-_.~ é+%2F0") + ["%20", "%zz", "%C3%A9"]),
+                   min_size=1, max_size=6).map("".join)
+link = st.builds(lambda host, proj, ref, path, q: f"https://{host}/{proj}/-/raw/{ref}/{path}{q}",
+                 st.sampled_from(["git.example.test", "git.example.test:8443"]),
+                 st.lists(segment, min_size=1, max_size=2).map("/".join), segment,
+                 st.lists(segment, min_size=1, max_size=2).map("/".join),
+                 st.sampled_from(["", "?x=1", "#top"]))
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.one_of(link, st.sampled_from(["https://h/p/blob/main/f", "nonsense",
+                                                 "https://h/p/-/raw/main"])),
+                min_size=1, max_size=8))
+def test_repo_links_follow_the_rule(spark, lines):
+    lines = [x for x in lines if "\n" not in x]
+    content = "\n".join(lines).encode()
+    e = spark.createDataFrame([("r", "docs/links.txt", False, len(content), dt.datetime(2024, 1, 1),
+                                content)], ENTRIES)
+    got = {r["url"]: (r["n"], None if r["error"] else (r["project"], r["ref"], r["path"],
+                                                        r["api_url"]))
+           for r in FS.repo_links(e).collect()}
+    want = {u: (lines.count(u), link_model(u)) for u in set(lines) if u}
+    assert got == want
