@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetops.llm import bpe, chat, decontamination, exact_dedup, lm_scoring, secrets, sharding, toxicity
+from fleetops.llm import bpe, chat, decontamination, exact_dedup, lm_scoring, near_dedup, secrets, sharding, toxicity
 
 SHARDS = 8
 TOXIC = 0.3  # documents that score this much are toxic
@@ -112,3 +112,8 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
                          toxicity.toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
+
+
+def near_document_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    return near_dedup.near_duplicates(_table(spark, tables, "documents"))
