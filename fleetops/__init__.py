@@ -7,3 +7,11 @@ work is always a plan table first and a separate, confirmed action second.
 """
 
 __version__ = "0.1.0"
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions sent to executors carry this package's code with them, so only the
+# driver needs it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
