@@ -45,7 +45,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         "id", key(F.col("t")).alias("key"), F.unhex(F.sha2("t", 256)).alias("sha")),
         work_path(spark, "content-keys"))
     groups = rows.groupBy("key").agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    shared = groups.where("group_size > 1")
+    # Stored, so that the joins below can split the key of a very large group.
+    shared = write_table(groups.where("group_size > 1"), work_path(spark, "shared-keys"))
     texts = docs.select(F.col(id_col).alias("id"), text.alias("t")).withColumn("key", key(F.col("t")))
     low_high = (texts.join(shared.select("key"), "key", "left_semi")
                 .withColumn("part", F.pmod(F.xxhash64("id"), F.lit(SPREAD)))
