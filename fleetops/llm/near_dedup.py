@@ -58,14 +58,12 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` that are links, by the shingle sets of their whole texts."""
-    spark = pairs.sparkSession
-    ids = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-    sets = write_table(texts.join(ids, "id", "left_semi").mapInArrow(_sets, "id long, set binary"), work_path(spark, "sets"))
+def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` that are links, by the shingle sets ``(id, set)`` of their whole texts."""
     joined = (pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a")
               .join(sets.select(F.col("id").alias("b"), F.col("set").alias("set_b")), "b"))
-    return write_table(joined.select("a", "b", "set_a", "set_b").mapInArrow(_linked, "a long, b long"), work_path(spark, "links"))
+    return write_table(joined.select("a", "b", "set_a", "set_b").mapInArrow(_linked, "a long, b long"),
+                       work_path(pairs.sparkSession, "links"))
 
 
 def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,22 +93,21 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in found], pa.int64()) for i in (0, 1)], ["a", "b"])
 
 
-def remaining_pairs(members: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
+def remaining_pairs(shared: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
     """Pairs that share a bucket but no component yet, and whose ranks may be those of a link.
 
     Members of such a bucket are spread over blocks, and blocks are compared
     two at a time, so a task holds two blocks whatever the bucket's size.
     """
-    placed = members.join(components.withColumnRenamed("id", "node"), "node", "left") \
-        .withColumn("component", F.coalesce("component", "node"))
-    mixed = (placed.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                               F.count(F.lit(1)).alias("n"))
-             .where("low < high and n > 2").select("band", "key", F.ceil(F.col("n") / BLOCK).alias("blocks")))
+    placed = (shared.where("n > 2").join(components.withColumnRenamed("id", "node"), "node", "left")
+              .withColumn("component", F.coalesce("component", "node")))
+    mixed = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("key"))
     member = F.struct("node", "component", "size", "ranks")
-    blocks = (placed.join(mixed, ["band", "key"]).join(nodes.select("node", "size", "ranks"), "node")
-              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    blocks = (placed.join(mixed, "key").join(nodes.select("node", "size", "ranks"), "node")
+              .withColumn("block", F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / BLOCK)))
               .groupBy("band", "key", "block").agg(F.collect_list(member).alias("members")))
-    blocks = write_table(blocks, work_path(members.sparkSession, "blocks"))
+    blocks = write_table(blocks, work_path(shared.sparkSession, "blocks"))
     other = blocks.select("band", "key", F.col("block").alias("to"), F.col("members").alias("right"))
     pairs = blocks.withColumnRenamed("members", "left").join(other, ["band", "key"]).where("block <= to") \
         .select("band", (F.col("block") == F.col("to")).alias("same"), "left", "right")
@@ -143,15 +140,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nodes = write_table(usable.withColumnRenamed("id", "node").join(equal, ["digest", "node"])
                         .dropDuplicates(["node"]).drop("digest"), work_path(spark, "nodes"))
     members = nodes.select("node", F.posexplode("keys").alias("band", "key"))
-    centres = (members.groupBy("band", "key").agg(F.min_by("node", F.xxhash64("node", "key")).alias("centre"),
-                                                  F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
-    stars = (members.join(centres, ["band", "key"]).where("node <> centre")
+    centres = (members.groupBy("key").agg(F.min_by("node", F.xxhash64("node", "key")).alias("centre"),
+                                          F.count(F.lit(1)).alias("n")).where("n > 1"))
+    shared = write_table(members.join(centres, "key"), work_path(spark, "buckets"))
+    sets = write_table(texts.join(shared.select(F.col("node").alias("id")).distinct(), "id", "left_semi")
+                       .mapInArrow(_sets, "id long, set binary"), work_path(spark, "sets"))
+    stars = (shared.where("node <> centre")
              .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
-    texts = texts.where("id is not null")
-    links = confirmed(write_table(stars, work_path(spark, "stars")), texts)
-    rest = write_table(remaining_pairs(members, nodes, connected(links)), work_path(spark, "rest"))
+    links = confirmed(stars, sets)
+    rest = write_table(remaining_pairs(shared, nodes, connected(links)), work_path(spark, "rest"))
     if not rest.isEmpty():
-        links = links.unionByName(confirmed(rest, texts))
+        links = links.unionByName(confirmed(rest, sets))
     groups = connected(links).withColumnRenamed("id", "node")
     found = (sketches.select("id", "size", F.when(F.col("size") > 0, F.col("digest")).alias("digest"))
              .join(equal, "digest", "left").join(groups, "node", "left")
