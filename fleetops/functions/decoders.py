@@ -9,20 +9,32 @@ Spark.
 from __future__ import annotations
 
 import json
-import sys
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, StringType
 
-# Ship these helpers to the Python workers by value, so executors need no
-# installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # ---------------------------------------------------------------- YAML server lists
 
 
+class Whole(str):
+    """Text of a YAML integer."""
+
+
+def _tagged_loader():
+    """A loader that keeps scalars as written, but tells nulls and integers."""
+    import yaml
+
+    class Loader(yaml.SafeLoader):
+        pass
+
+    for tag in ("bool", "float", "timestamp"):
+        Loader.add_constructor(f"tag:yaml.org,2002:{tag}", lambda _, node: node.value)
+    Loader.add_constructor("tag:yaml.org,2002:int", lambda _, node: Whole(node.value))
+    return Loader
+
+
 def parse_server_list(text: str | None) -> str:
     """JSON of {schema_version, prefix_md, servers: [{name, ssh}], error}.
 
@@ -40,7 +52,7 @@ def parse_server_list(text: str | None) -> str:
     if text is None:
         return bad("file is not UTF-8 text")
     try:
-        doc = yaml.load(text, Loader=yaml.BaseLoader)
+        doc = yaml.load(text, Loader=_tagged_loader())
     except yaml.YAMLError as exc:
         return bad(f"invalid YAML: {str(exc).splitlines()[0]}")
     if doc is None:
@@ -69,8 +81,8 @@ def parse_server_list(text: str | None) -> str:
         sv = meta.get("SchemaVersion")
         if sv is None or sv == "":
             version = 0
-        elif isinstance(sv, str) and sv.strip().lstrip("+-").isdigit():
-            version = int(sv.strip())
+        elif isinstance(sv, Whole) and sv.lstrip("+-").isdigit():
+            version = int(sv)
             if not -2**31 <= version < 2**31:
                 raise ValueError("SchemaVersion out of range")
         else:

@@ -3,8 +3,8 @@
 Verification needs only modular exponentiation and SHA-256: the signature
 is raised to the public exponent modulo n and compared, as a whole encoded
 message, with the encoding of the SHA-256 digest of the signing input.
-It runs as an Arrow-batched pandas UDF on the executors; only tokens that
-have a key and claim RS256 reach it.
+It runs as an Arrow-batched pandas UDF on the executors, for every row it is
+applied to.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ import binascii
 import hashlib
 
 import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BooleanType
 
@@ -35,6 +37,11 @@ def b64url_bytes(text: str) -> bytes | None:
 _B64URL_ALPHABET = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_")
 
 
+def is_b64url_number(text: Column) -> Column:
+    """Whether a text is a non-empty base64url number."""
+    return F.coalesce(text.rlike(r"^[A-Za-z0-9_-]+=*\z"), F.lit(False))
+
+
 def rs256_valid(signing_input: str, signature: str, n_b64: str, e_b64: str) -> bool | None:
     """Whether ``signature`` is a valid RS256 signature of ``signing_input``.
 

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetops.functions.joins import broadcast_if_small
-from fleetops.functions.signatures import rs256_valid_udf
+from fleetops.functions.signatures import is_b64url_number, rs256_valid_udf
 from fleetops.functions.times import epoch_seconds
-from fleetops.functions.tokens import decode_tokens, let
+from fleetops.functions.tokens import claim_string, decode_tokens, let
 
 
 def client_ip(xff: Column, real_ip: Column, remote: Column) -> Column:
@@ -45,56 +44,45 @@ def token_issuer_expiry(tokens: DataFrame, as_of) -> DataFrame:
     return decoded.select("token_id", issuer_expiry_verdict(decoded, as_of).alias("verdict"))
 
 
-KEY_COLUMNS = ["issuer", "kid", "alg", "n", "e"]
+def token_audit(tokens: DataFrame, keys: DataFrame, as_of) -> DataFrame:
+    """Signature and claims verdict of every token, and whether both accept it.
 
+    ``keys`` lists the issuers' public keys: issuer, kid, alg, and the RSA
+    modulus ``n`` and exponent ``e`` in base64url.  A key fits a token of its
+    issuer if the token's header names its ``kid`` or names none.
 
-def token_audit(tokens: DataFrame, keys: DataFrame, as_of) -> DataFrame:
-    """Signature, issuer and expiry verdict of every token against an issuer key table.
-
-    ``keys`` holds one public key per ``(issuer, kid)`` with its ``alg`` and
-    the RSA modulus ``n`` and exponent ``e`` in base64url (JWK form).  A
-    token's key is the one of its expected issuer and its header's ``kid``;
-    the key table is broadcast after a size check.  signature is
-    ``malformed`` (token cannot be decoded), ``no_key``, ``unsupported``
-    (anything but RS256, or a key of another algorithm; never valid),
-    ``valid`` or ``invalid``.  verdict is the first failing check:
-    malformed, then a bad signature (no_key, unsupported, invalid), then
-    the issuer and expiry verdict; ``ok`` when every check passes.
+    ``signature`` is ``malformed`` (the token cannot be decoded),
+    ``unsupported`` (its algorithm is not RS256), ``no_key``, ``valid`` (a
+    fitting key verifies it) or ``invalid``.  ``claims`` is the issuer and
+    expiry verdict.  A token that is presented many times is checked once.
     """
-    decoded = decode_tokens(tokens.select("token_id", "expected_issuer", "token"))
+    rows = tokens.select(*[c for c in tokens.columns if c in ("log", "token_id")], "expected_issuer", "token")
     head = let(F.try_parse_json(F.col("header")), lambda v: F.struct(
-        F.try_variant_get(v, "$.alg", "string").alias("alg"),
-        F.try_variant_get(v, "$.kid", "string").alias("kid")))
-    parts = F.split(F.col("token"), r"\.", -1)
-    prepared = decoded.withColumn("_head", head).select(
-        "token_id", "expected_issuer", "error", "iss", "exp",
-        F.col("_head.alg").alias("alg"), F.col("_head.kid").alias("kid"),
-        F.when(F.col("error").isNull(), F.concat_ws(".", parts.getItem(0), parts.getItem(1)))
-        .alias("signing_input"),
-        F.col("signature"))
-    k = keys.select(F.col("issuer").alias("expected_issuer"), "kid",
-                    F.col("alg").alias("key_alg"), F.col("n").alias("key_n"),
-                    F.col("e").alias("key_e"))
-    joined = prepared.join(broadcast_if_small(k), ["expected_issuer", "kid"], "left")
-    rs256 = (F.col("alg") == "RS256") & (F.col("key_alg") == "RS256")
-    checked = joined.withColumn(
-        "_valid", F.when(F.col("error").isNull() & F.col("key_n").isNotNull() & rs256,
-                         rs256_valid_udf(F.col("signing_input"), F.col("signature"),
-                                         F.col("key_n"), F.col("key_e"))))
-    signature = (F.when(F.col("error").isNotNull(), F.lit("malformed"))
-                 .when(F.col("key_n").isNull(), F.lit("no_key"))
-                 .when(~F.coalesce(rs256, F.lit(False)), F.lit("unsupported"))
-                 .when(F.coalesce(F.col("_valid"), F.lit(False)), F.lit("valid"))
-                 .otherwise(F.lit("invalid")))
-    checked = checked.withColumn("signature_verdict", signature)
-    verdict = (F.when(F.col("error").isNotNull(), F.lit("malformed"))
-               .when(F.col("signature_verdict") != "valid", F.col("signature_verdict"))
-               .otherwise(issuer_expiry_verdict(checked, as_of)))
-    return checked.select("token_id", "alg", "kid", F.col("signature_verdict").alias("signature"),
-                          issuer_expiry_verdict(checked, as_of).alias("issuer_expiry"),
-                          verdict.alias("verdict"))
+        claim_string(v, "alg").alias("alg"), claim_string(v, "kid").alias("kid"),
+        F.variant_get(v, "$.kid", "variant").isNotNull().alias("names_key")))
+    decoded = decode_tokens(rows.select("expected_issuer", "token").distinct()).withColumn("head", head)
+    verdicts = decoded.select(
+        "expected_issuer", "token", "error", "head", issuer_expiry_verdict(decoded, as_of).alias("claims"),
+        F.substring_index("token", ".", 2).alias("signed"), F.substring_index("token", ".", -1).alias("sign"))
+    usable = keys.where((F.col("alg") == "RS256") & is_b64url_number(F.col("n")) & is_b64url_number(F.col("e")))
+    # Only tokens with a fitting key reach the Python function.
+    fitting = (verdicts.where(F.col("error").isNull() & (F.col("head.alg") == "RS256"))
+               .join(usable.select(F.col("issuer").alias("expected_issuer"), "kid", "n", "e"), "expected_issuer")
+               .where(~F.col("head.names_key") | (F.col("head.kid") == F.col("kid"))))
+    checked = (fitting.select("expected_issuer", "token", F.coalesce(rs256_valid_udf(
+        F.col("signed"), F.col("sign"), F.col("n"), F.col("e")), F.lit(False)).alias("ok"))
+        .groupBy("expected_issuer", "token").agg(F.max("ok").alias("ok")))
+    both = ["expected_issuer", "token"]
+    signature = (F.when(F.col("error").isNotNull(), "malformed")
+                 .when(~F.coalesce(F.col("head.alg") == "RS256", F.lit(False)), "unsupported")
+                 .when(F.col("ok").isNull(), "no_key").when(F.col("ok"), "valid").otherwise("invalid"))
+    told = verdicts.join(checked, both, "left").select(*both, signature.alias("signature"), "claims")
+    same = [rows[c].eqNullSafe(told[c]) for c in both]
+    return rows.join(told, same[0] & same[1]).select(
+        *[rows[c] for c in rows.columns if c not in both], "signature", "claims",
+        ((F.col("signature") == "valid") & (F.col("claims") == "ok")).alias("accepted"))
 
 
 def audit_counts(audit: DataFrame) -> DataFrame:
     """Tokens per verdict."""
-    return audit.groupBy("verdict").agg(F.count(F.lit(1)).alias("tokens"))
+    return audit.groupBy("signature", "claims").agg(F.count(F.lit(1)).alias("tokens"))

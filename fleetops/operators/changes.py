@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetops.functions.joins import broadcast_if_small
 
 FILE_KEYS = ["project_id", "branch", "path"]
 
@@ -85,7 +84,7 @@ def resolve_reviewers(requests: DataFrame, users: DataFrame) -> DataFrame:
     first (partial aggregation), so it is one small row per user, joined
     twice; it is broadcast only after a size check.
     """
-    ids = broadcast_if_small(user_ids(users))
+    ids = user_ids(users)
     a = ids.select(F.col("username").alias("assignee"), F.col("user_id").alias("assignee_id"))
     r = ids.select(F.col("username").alias("reviewer"), F.col("user_id").alias("reviewer_id"))
     joined = requests.join(a, "assignee", "left").join(r, "reviewer", "left")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetops.functions.joins import has_at_most
+from fleetops.functions.paths import parent_path
 from fleetops.functions.ranking import positions
 from fleetops.functions.times import as_utc_datetime, zone_wall
 
@@ -26,8 +26,7 @@ def name_of(parts: Column) -> Column:
 
 def parent_of(parts: Column) -> Column:
     """Path without its last name and the '/' before it; '' at the top."""
-    return F.when(F.instr(parts, "/") > 0, F.regexp_extract(parts, r"^(.*)/", 1)).otherwise(
-        F.lit(""))
+    return parent_path(parts)
 
 
 def hidden_filter(entries: DataFrame, show_all: bool = False) -> DataFrame:
@@ -156,15 +155,8 @@ def asset_placeholders(entries: DataFrame) -> DataFrame:
     refs = pages.select("root", "page", F.posexplode_outer(
         F.regexp_extract_all("text", F.lit(_PLACEHOLDER), 1)).alias("k", "path")).where(
         F.col("path").isNotNull())
-    # Hash only referenced files when their paths are few enough to
-    # broadcast: the semi-join then filters files map-side, before any
-    # content is hashed or moved.  Past the bound every file is hashed in
-    # its scan task and only the small fingerprint rows are shuffled.
-    wanted = refs.select("root", F.col("path").alias("parts")).distinct()
-    files = entries
-    if has_at_most(wanted):
-        files = entries.join(F.broadcast(wanted), ["root", "parts"], "left_semi")
-    fps = asset_fingerprints(files).select("root", "path", F.col("hash").alias("_fh"),
+    # Files are hashed in their scan tasks; only fingerprint rows are shuffled.
+    fps = asset_fingerprints(entries).select("root", "path", F.col("hash").alias("_fh"),
                                            "renamed")
     refs = refs.join(fps, ["root", "path"], "left")
     return refs.select("root", "page", "k", "path", "renamed",
@@ -208,7 +200,7 @@ def asset_rename_plan(entries: DataFrame) -> DataFrame:
 
 def host_of(root: Column) -> Column:
     """Second name of a root path: '/srv/h1/x' gives 'h1'."""
-    return F.element_at(F.split(F.regexp_replace(root, "^/", ""), "/"), 2)
+    return F.try_element_at(F.split(F.regexp_replace(root, "^/", ""), "/"), F.lit(2))
 
 
 def _regex_literal(text: Column) -> Column:
@@ -281,7 +273,8 @@ def repo_links(entries: DataFrame) -> DataFrame:
     links = lines.groupBy("url").agg(F.count(F.lit(1)).alias("n"))
     ok_url = F.col("url").rlike(_URL)
     scheme = F.regexp_extract("url", _URL, 1)
-    host = F.regexp_extract("url", _URL, 2)
+    # A user name or password in the link never reaches the result.
+    host = F.substring_index(F.regexp_extract("url", _URL, 2), "@", -1)
     raw_path = F.regexp_extract("url", _URL, 3)
     decoded = F.try_url_decode(F.replace(raw_path, F.lit("+"), F.lit("%2B")))
     # Literal characters are whole, so the decoded path is UTF-8 exactly when

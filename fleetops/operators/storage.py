@@ -111,7 +111,7 @@ def base_name(key: Column) -> Column:
 
 def folder_prefix(key: Column) -> Column:
     """The key up to and including its last '/'; '' when it has none."""
-    return F.regexp_extract(key, r"^(.*/)", 1)
+    return F.substring(key, F.lit(1), F.length(key) - F.length(base_name(key)))
 
 
 def _stable_hash(*cols: Column) -> Column:

@@ -5,25 +5,19 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetops.operators import access as A
 from fleetops.sources.tables import read_table
 
-# Shape of an issuer public key table (RSA modulus and exponent in base64url).
-ISSUER_KEYS_SCHEMA = "issuer string, kid string, alg string, n string, e string"
 # Reference time of the standard token expiry audit.
 TOKENS_AS_OF = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
 
 
-def token_audit(spark: SparkSession, tables: str, keys: DataFrame | None = None) -> DataFrame:
-    """Signature, issuer and expiry verdict of every logged token.
-
-    ``keys`` is the issuers' public key table (issuer, kid, alg, n, e); with
-    none given, every decodable token's signature is ``no_key``.
-    """
-    if keys is None:
-        keys = spark.createDataFrame([], ISSUER_KEYS_SCHEMA)
-    return A.token_audit(read_table(spark, tables, "auth_tokens"), keys, TOKENS_AS_OF)
+def token_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Signature and claims verdict of every token of both gateways' logs."""
+    logs = [read_table(spark, tables, name).withColumn("log", F.lit(name)) for name in ("auth_tokens", "signed_tokens")]
+    return A.token_audit(logs[0].unionByName(logs[1]), read_table(spark, tables, "issuer_keys"), TOKENS_AS_OF)
 
 
 def client_request_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -94,7 +88,6 @@ FROM d
 """
 
 
-def token_verdict_counts(spark: SparkSession, tables: str,
-                         keys: DataFrame | None = None) -> DataFrame:
-    """Tokens per audit verdict."""
-    return A.audit_counts(token_audit(spark, tables, keys))
+def token_verdict_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Tokens per signature and claims verdict."""
+    return A.audit_counts(token_audit(spark, tables))

@@ -40,6 +40,9 @@ SCHEMAS: dict[str, StructType] = {
                       ("interface", S)),
     "auth_tokens": _schema(("token_id", L), ("expected_issuer", S), ("token", S),
                            ("seen_at", T)),
+    "signed_tokens": _schema(("token_id", L), ("expected_issuer", S), ("token", S),
+                             ("seen_at", T)),
+    "issuer_keys": _schema(("issuer", S), ("kid", S), ("alg", S), ("n", S), ("e", S)),
     "path_entries": _schema(("root", S), ("parts", S), ("is_dir", B), ("size", L),
                             ("modified", T), ("content", BIN)),
     "access_log": _schema(("request_id", L), ("ts", T), ("path", S), ("status", I),

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import sys
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,8 +16,6 @@ from fleetops.operators import events as E
 from fleetops.operators import health as H
 from fleetops.streaming.keyed_store import KeyedStore
 
-# The per-project tagging state below runs in Python workers; ship it by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # JSON log timestamps keep microseconds.
 TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -58,21 +54,23 @@ def event_upsert(watch: DataFrame, root: str, checkpoint: str | None = None,
     """Keep the keyed store at ``root`` current from the watch stream.
 
     Each micro-batch's skipped records go to ``root/rejects/<stream>``
-    (one folder per batch id), then the batch is reduced to the last arrival
+    (one folder per store epoch and batch id), then the batch is reduced to the last arrival
     per id (partial aggregation) and merged into the store (a replayed
-    batch is skipped).  The checkpoint defaults to
+    batch changes nothing).  The checkpoint defaults to
     the store's folder for its current epoch, so after a rebuild the stream
     starts afresh.
     """
     spark = watch.sparkSession
     store = event_store(spark, root)
 
+    epoch = store.epoch()
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         # Rejects go to one folder per batch, overwritten on a replay, so a
         # retried batch never records its rejects twice.
         (E.ingest_rejects(batch).write.mode("overwrite")
-         .parquet(f"{root}/rejects/{stream}/batch_id={batch_id}"))
-        store.merge(E.store_rows(batch, namespace), batch_id, stream)
+         .parquet(f"{root}/rejects/{stream}/epoch={epoch}/batch_id={batch_id}"))
+        store.merge(E.store_rows(batch, namespace))
 
     w = (watch.writeStream.foreachBatch(merge)
          .option("checkpointLocation", checkpoint or store.checkpoint_path()))

@@ -5,7 +5,6 @@ Layout below ``root``::
     data/<version>-<token>/b=<bucket>/part-*.parquet   compacted base, by hash bucket
     data/<version>-<token>-delta/part-*.parquet        one batch's changes
     _commits/<version>.json                           base folders and deltas
-    _batches/<stream>/<batch id>                      merged micro-batches
     _checkpoints/<epoch>/                             stream checkpoints
 
 A merge writes only its own rows (one per key, already reduced) as a delta
@@ -106,6 +105,10 @@ class KeyedStore:
             return base
         return self._newest(base.unionByName(self._read(self._delta_paths(commit["deltas"]))))
 
+    def epoch(self) -> int:
+        """How often the store has been replaced."""
+        return self._latest_commit()["epoch"]
+
     def checkpoint_path(self) -> str:
         """Checkpoint folder of the stream feeding this store in its current epoch."""
         return f"{self.root}/_checkpoints/{self._latest_commit()['epoch']}"
@@ -114,9 +117,6 @@ class KeyedStore:
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
 
-    def _batch_marker(self, stream: str, batch_id: int):
-        return self._Path(f"{self.root}/_batches/{stream}/{batch_id:020d}")
-
     def _write_buckets(self, rows: DataFrame, version: int) -> tuple[str, set[int]]:
         folder = f"{version:020d}-{uuid.uuid4().hex[:8]}"
         (rows.withColumn("b", self._bucket()).repartition("b").write.mode("errorifexists")
@@ -138,14 +138,12 @@ class KeyedStore:
             dirs[str(b)] = folder
         return {**commit, "dirs": dirs, "deltas": []}
 
-    def merge(self, updates: DataFrame, batch_id: int, stream: str = "stream") -> bool:
-        """Upsert ``updates`` (highest ``order`` per key wins) for one micro-batch.
+    def merge(self, updates: DataFrame) -> int:
+        """Upsert ``updates`` (highest ``order`` per key wins); returns the new version.
 
-        Returns False when this stream's batch was already merged (a replay).
+        Merging the same rows again leaves the store as it was, so a
+        micro-batch can be replayed.
         """
-        marker = self._batch_marker(stream, batch_id)
-        if self._fs.exists(marker):
-            return False
         latest = self._latest_commit()
         version = latest["version"] + 1
         folder = f"{version:020d}-{uuid.uuid4().hex[:8]}-delta"
@@ -155,8 +153,7 @@ class KeyedStore:
         if len(commit["deltas"]) >= self.compact_every:
             commit = self._compact(commit, version)
         self._publish(commit)
-        self._fs.create(marker, True).close()
-        return True
+        return version
 
     def compact(self) -> int:
         """Fold every delta into the base now; returns the new version."""

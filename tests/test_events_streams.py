@@ -83,7 +83,7 @@ def test_event_store_stream_equals_batch_after_restart_and_replay(spark, small_t
     expected = rows(E.store_rows(watch))
     assert rows(store.current()) == expected
     # Replaying an already committed batch changes nothing.
-    assert store.merge(E.store_rows(watch.limit(5)), 0) is False
+    assert store.merge(E.store_rows(watch.limit(5)))
     assert rows(store.current()) == expected
 
 
@@ -164,6 +164,18 @@ def test_rebuild_replaces_store_and_starts_a_fresh_checkpoint(spark, small_table
     assert rows(store.current()) == expected
 
 
+def test_event_that_arrives_after_a_rebuild_is_stored(spark, small_tables):
+    watch = read_table(spark, small_tables, "watch_events")
+    half = watch.agg(F.expr("median(seq)")).first()[0]
+    root = tempfile.mkdtemp(prefix="later-")
+    folder, _ = split_table(spark, watch.where(F.col("seq") <= half), "watch_events", 1, "seq")
+    run(J.event_upsert(stream_table(spark, folder, "watch_events", 1), root))
+    J.event_store(spark, root).replace(E.store_rows(watch.where(F.col("seq") <= half)))
+    folder, _ = split_table(spark, watch.where(F.col("seq") > half), "watch_events", 1, "seq")
+    run(J.event_upsert(stream_table(spark, folder, "watch_events", 1), root))
+    assert rows(J.event_store(spark, root).current()) == rows(E.store_rows(watch))
+
+
 def test_keyed_store_deltas_and_compaction_agree(spark, small_tables):
     watch = read_table(spark, small_tables, "watch_events")
     rows_all = E.store_rows(watch)
@@ -171,9 +183,9 @@ def test_keyed_store_deltas_and_compaction_agree(spark, small_tables):
     store = J.event_store(spark, root)
     store.compact_every = 3
     pieces = watch.randomSplit([1.0] * 5, seed=3)
-    for i, piece in enumerate(pieces):
-        assert store.merge(E.store_rows(piece), i)
-        assert store.merge(E.store_rows(piece), i) is False
+    for piece in pieces:
+        store.merge(E.store_rows(piece))
+        store.merge(E.store_rows(piece))
     assert store._latest_commit()["deltas"]          # 5 merges: one compaction, two deltas left
     assert rows(store.current()) == rows(rows_all)
     store.compact()
