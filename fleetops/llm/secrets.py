@@ -59,7 +59,8 @@ def trigram_query(pattern: str) -> Clauses:
         """End the literal stretches seen so far; short ones prove nothing."""
         sets = {frozenset(s[i:i + 3] for i in range(len(s) - 2)) for s in strings}
         if frozenset() not in sets:
-            clauses.append(sorted(sets, key=sorted))
+            # A choice that holds all of another one adds nothing.
+            clauses.append(sorted((s for s in sets if not any(o < s for o in sets)), key=sorted))
         return {""}
 
     def literals(items) -> set[str] | None:
