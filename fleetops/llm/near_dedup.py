@@ -16,11 +16,11 @@ from fleetops.session import work_path
 from fleetops.sinks.tables import write_table
 
 PERCENT = 75      # shared shingles of two linked documents, of all their shingles
-COMPONENTS = 251  # ranks in a signature; a prime
+COMPONENTS = 379  # ranks in a signature; a prime
 BANDS, BAND_RANKS = 32, 4
 # A pair at 75 % shares a band with probability 1 - (1 - 0.75^4)^32 = 0.999995.
 BLOCK = 256       # members of one bucket that are compared at a time
-LIKELY = 0.66     # equal ranks; 3.5 standard deviations below 75 %
+LIKELY = 0.677    # equal ranks; over 3 standard deviations below 75 %
 
 _ORDER = np.random.default_rng(1).permutation(COMPONENTS)[:BANDS * BAND_RANKS]
 
@@ -93,7 +93,7 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in found], pa.int64()) for i in (0, 1)], ["a", "b"])
 
 
-def remaining_pairs(shared: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
+def remaining_pairs(shared: DataFrame, sketches: DataFrame, components: DataFrame) -> DataFrame:
     """Pairs that share a bucket but no component yet, and whose ranks may be those of a link.
 
     Members of such a bucket are spread over blocks, and blocks are compared
@@ -104,7 +104,7 @@ def remaining_pairs(shared: DataFrame, nodes: DataFrame, components: DataFrame)
     mixed = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("key"))
     member = F.struct("node", "component", "size", "ranks")
-    blocks = (placed.join(mixed, "key").join(nodes.select("node", "size", "ranks"), "node")
+    blocks = (placed.join(mixed, "key").join(sketches.select(F.col("id").alias("node"), "size", "ranks"), "node")
               .withColumn("block", F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / BLOCK)))
               .groupBy("band", "key", "block").agg(F.collect_list(member).alias("members")))
     blocks = write_table(blocks, work_path(shared.sparkSession, "blocks"))
@@ -137,8 +137,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sketches = write_table(texts.mapInArrow(_sketch, kind), work_path(spark, "sketches"))
     usable = sketches.where("id is not null and size > 0")
     equal = write_table(usable.groupBy("digest").agg(F.min("id").alias("node")), work_path(spark, "equal-sets"))
-    nodes = write_table(usable.withColumnRenamed("id", "node").join(equal, ["digest", "node"])
-                        .dropDuplicates(["node"]).drop("digest"), work_path(spark, "nodes"))
+    firsts = usable.withColumnRenamed("id", "node").join(equal, ["digest", "node"])
+    nodes = write_table(firsts.select("node", "keys").dropDuplicates(["node"]), work_path(spark, "nodes"))
     members = nodes.select("node", F.posexplode("keys").alias("band", "key"))
     centres = (members.groupBy("key").agg(F.min_by("node", F.xxhash64("node", "key")).alias("centre"),
                                           F.count(F.lit(1)).alias("n")).where("n > 1"))
@@ -148,7 +148,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     stars = (shared.where("node <> centre")
              .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
     links = confirmed(stars, sets)
-    rest = write_table(remaining_pairs(shared, nodes, connected(links)), work_path(spark, "rest"))
+    rest = write_table(remaining_pairs(shared, usable, connected(links)), work_path(spark, "rest"))
     if not rest.isEmpty():
         links = links.unionByName(confirmed(rest, sets))
     groups = connected(links).withColumnRenamed("id", "node")
