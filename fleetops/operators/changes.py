@@ -50,22 +50,19 @@ def changed_files(desired: DataFrame, current: DataFrame) -> DataFrame:
 
     ``desired`` has project_id, branch, path, content (text); ``current``
     has project_id, branch, path, content_b64 (standard base64, line breaks
-    allowed).  The join is on the file key, a high-cardinality key, so it
-    is a plain shuffle join (or broadcast when the current side is small,
-    decided by AQE).  error says why: the file is missing, or its current
-    content is not valid base64.
+    allowed).  Both sides are reduced to a digest of their bytes before they
+    are joined on the file, so no contents are shuffled.  error says why: the
+    file is missing, or its current content is not valid base64.
     """
-    cur = current.select(*FILE_KEYS, F.regexp_replace("content_b64", r"[\r\n]", "")
-                         .alias("_b64"), F.lit(True).alias("_present"))
-    raw = F.try_to_binary(F.col("_b64"), F.lit("base64"))
-    joined = desired.join(cur, FILE_KEYS, "left").withColumn("_raw", raw)
-    status = (F.when(F.col("_present").isNull(), F.lit("error"))
-              .when(F.col("_raw").isNull(), F.lit("error"))
-              .when(F.col("_raw") == F.encode(F.col("content"), "UTF-8"), F.lit("unchanged"))
-              .otherwise(F.lit("update")))
+    raw = F.try_to_binary(F.regexp_replace("content_b64", r"[\r\n]", ""), F.lit("base64"))
+    cur = current.select(*FILE_KEYS, F.sha2(raw, 256).alias("_now"), F.lit(True).alias("_present"))
+    want = desired.select(*FILE_KEYS, F.sha2(F.encode("content", "UTF-8"), 256).alias("_want"))
     error = (F.when(F.col("_present").isNull(), F.lit("file does not exist"))
-             .when(F.col("_raw").isNull(), F.lit("current content is not base64")))
-    return joined.select(*FILE_KEYS, status.alias("status"), error.alias("error"))
+             .when(F.col("_now").isNull(), F.lit("current content is not base64")))
+    status = (F.when(error.isNotNull(), F.lit("error"))
+              .when(F.col("_now") == F.col("_want"), F.lit("unchanged"))
+              .otherwise(F.lit("update")))
+    return want.join(cur, FILE_KEYS, "left").select(*FILE_KEYS, status.alias("status"), error.alias("error"))
 
 
 def user_ids(users: DataFrame) -> DataFrame:
