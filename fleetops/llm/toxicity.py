@@ -115,14 +115,20 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * np.array(values, float) + self.shift, -30, 30)))
 
 
-def _machine(data: np.ndarray, target: np.ndarray, cost: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
-    """Linear machine with squared hinge loss, by Newton steps on the rows inside the margin."""
-    data = np.append(data, np.ones((len(data), 1)), axis=1)
+def _machine(data: np.ndarray, positive: np.ndarray, negative: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
+    """Linear machine with squared hinge loss, by Newton steps on what lies inside the margin.
+
+    Every row is an example of both sides, with a weight for each.
+    """
     weights = np.zeros(data.shape[1])
     for _ in range(30):
-        inside = target * (data @ weights) < 1
-        some, scaled = data[inside], data[inside] * cost[inside, None]
-        new = np.linalg.solve(some.T @ scaled + ridge * np.eye(data.shape[1]), scaled.T @ target[inside])
+        value = data @ weights
+        up, down = np.where(value < 1, positive, 0), np.where(value > -1, negative, 0)
+        curve = ridge * np.eye(len(weights))
+        for at in range(0, len(data), 2048):
+            block = data[at:at + 2048]
+            curve += block.T @ (block * (up + down)[at:at + 2048, None])
+        new = np.linalg.solve(curve, data.T @ (up - down))
         if np.allclose(new, weights, atol=1e-6):
             break
         weights = new
@@ -165,8 +171,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most_texts: int = TRAININ
     base = features([words[i] for i in marks]).astype(float)
     values, vectors = np.linalg.eigh(base @ base.T)
     root = vectors / np.sqrt(np.maximum(values, 1e-4))
-    data = np.concatenate([features(words[i:i + 400]) @ base.T @ root for i in range(0, len(words), 400)])
-    weights = _machine(np.concatenate([data, data]), np.repeat([1.0, -1.0], len(words)), np.concatenate([bad, 4 * good]))
+    data = np.ones((len(words), len(marks) + 1))
+    for at in range(0, len(words), 128):
+        data[at:at + 128, :-1] = features(words[at:at + 128]) @ base.T @ root
+    weights = _machine(data, bad, 4 * good)
     model = ToxicityModel(base.T @ (root @ weights[:-1]), float(weights[-1]))
 
     def value(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
