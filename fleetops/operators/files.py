@@ -165,16 +165,17 @@ def asset_placeholders(entries: DataFrame) -> DataFrame:
                        .alias("hash"))
 
 
-def asset_substitute(entries: DataFrame) -> DataFrame:
+def asset_substitute(entries: DataFrame, refs: DataFrame | None = None) -> DataFrame:
     """Pages with every placeholder replaced by its asset's fingerprint.
 
     A page is cut at its placeholders; the pieces are interleaved with the
-    fingerprints, gathered per page in placeholder order.
+    fingerprints, gathered per page in placeholder order.  ``refs`` are the
+    entries' placeholders where they are stored already.
     """
     pages = (entries.where(~F.col("is_dir") & F.col("parts").endswith(".html"))
              .select("root", F.col("parts").alias("path"),
                      F.col("content").cast("string").alias("text")))
-    refs = asset_placeholders(entries)
+    refs = asset_placeholders(entries) if refs is None else refs
     per_page = (refs.groupBy("root", F.col("page").alias("path"))
                 .agg(F.array_sort(F.collect_list(F.struct("k", "hash"))).alias("hs"),
                      F.count_if("missing").cast("int").alias("n_missing")))
@@ -190,10 +191,9 @@ def asset_substitute(entries: DataFrame) -> DataFrame:
                          F.coalesce("n_missing", F.lit(0)).cast("int").alias("n_missing"))
 
 
-def asset_rename_plan(entries: DataFrame) -> DataFrame:
-    """Referenced assets that exist: path, hash, renamed path and referring pages."""
-    refs = asset_placeholders(entries).where(~F.col("missing"))
-    return (refs.groupBy("root", "path")
+def asset_rename_plan(refs: DataFrame) -> DataFrame:
+    """Assets that exist among the placeholders: path, hash, renamed path and referring pages."""
+    return (refs.where(~F.col("missing")).groupBy("root", "path")
             .agg(F.any_value("hash").alias("hash"), F.any_value("renamed").alias("renamed"),
                  F.count_distinct("page").alias("pages")))
 

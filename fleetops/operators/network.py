@@ -96,24 +96,3 @@ def subnet_summary(subnets: DataFrame, answering: DataFrame, cidr: str = "cidr")
                     .alias("network"), "prefix_len", "hosts",
                     F.when(F.col("error").isNull(), F.coalesce("answering", F.lit(0)))
                     .cast("long").alias("answering"), "error"))
-
-
-def enumerate_hosts(subnets: DataFrame, cidr: str = "cidr", block_bits: int = 16) -> DataFrame:
-    """Every host strictly inside every valid subnet, one row each.
-
-    Listing is two-level so a /8 (16 million hosts) is not one task: a subnet
-    first becomes blocks of ``2**block_bits`` addresses, the blocks are
-    spread over partitions, and each block is expanded on its own.
-    """
-    parsed = parse_subnets(subnets.select(cidr).distinct(), cidr).where(F.col("hosts") > 0)
-    block = F.lit(1 << block_bits).cast("long")
-    first_block = F.floor(F.col("first_host") / block)
-    last_block = F.floor(F.col("last_host") / block)
-    blocks = parsed.select(cidr, "network", "prefix_len", "first_host", "last_host",
-                           F.explode(F.sequence(first_block, last_block)).alias("b"))
-    blocks = blocks.repartition(cidr, "b")
-    lo = F.greatest(F.col("first_host"), F.col("b") * block)
-    hi = F.least(F.col("last_host"), F.col("b") * block + block - 1)
-    hosts = blocks.select(cidr, "network", "prefix_len", F.explode(F.sequence(lo, hi)).alias("h"))
-    return hosts.select(cidr, ipv4_text(F.col("network")).alias("network"), "prefix_len",
-                        ipv4_text(F.col("h")).alias("host"), F.col("h").alias("host_number"))

@@ -69,14 +69,15 @@ def asset_substitute(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def publish_site(entries: DataFrame, folder: str) -> DataFrame:
-    """Store the rename plan, then write the pages and the renamed assets.
+    """Store the placeholders and the rename plan, then write the pages and the renamed assets.
 
     Substituted pages go to ``folder/pages/<root>/<path>``; every referenced
     asset that exists is copied with its bytes to
     ``folder/assets/<root>/<renamed path>``.  Returns the stored plan.
     """
-    plan = write_table(FS.asset_rename_plan(entries), f"{folder}/plan")
-    pages = write_table(FS.asset_substitute(entries), f"{folder}/substituted")
+    refs = write_table(FS.asset_placeholders(entries), f"{folder}/placeholders")
+    plan = write_table(FS.asset_rename_plan(refs), f"{folder}/plan")
+    pages = write_table(FS.asset_substitute(entries, refs), f"{folder}/substituted")
     write_documents(pages, ["root", "path"], "text", f"{folder}/pages", suffix="",
                     nest_last=True)
     assets = plan.join(entries.where(~F.col("is_dir")).select(

@@ -110,7 +110,7 @@ def test_fingerprints_and_substitution(spark):
     missing = hashlib.sha1(b"missing.css").hexdigest()[:8]
     assert out["text"] == f"<a a9993e36> {missing} {{hash }} a9993e36 {{hash open"
     assert (out["n_replaced"], out["n_missing"]) == (3, 1)
-    plan = sorted(tuple(r) for r in FS.asset_rename_plan(e).collect())
+    plan = sorted(tuple(r) for r in FS.asset_rename_plan(FS.asset_placeholders(e)).collect())
     assert plan == [("r", "app.min.js", "a9993e36", "app.min.a9993e36.js", 1),
                     ("r", "x\ny", "a9993e36", "x\ny.a9993e36", 1)]
 
