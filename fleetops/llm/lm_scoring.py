@@ -1,117 +1,126 @@
-"""Scoring documents by the difference of two n-gram models' losses."""
+"""Scoring documents by the difference of two word-pair models' losses."""
 
 from __future__ import annotations
 
-import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The shared vocabulary: what a character counts as.  0 stands before a text.
-LETTERS = "abcdefghijklmnopqrstuvwxyz"
-ACCENTED = "àâäáãåçéèêëíìîïñóòôöõúùûüßæøœÿ"
-SYMBOLS = 1 + len(LETTERS) + len(ACCENTED) + 7
-SMOOTHING = 4.0  # weight of the shorter context, in observations
+from fleetops.llm.decontamination import words_of
+from fleetops.session import work_path
+from fleetops.sinks.tables import write_table
 
+SMOOTHING = 8.0          # weight of a word's own share beside the pairs seen, in observations
+CHUNK_CHARS = 1 << 19    # text whose word pairs are looked up together
 
-def _folded() -> np.ndarray:
-    """Symbol of every character up to U+FFFF; one for all beyond it."""
-    table = np.full(0x10000, SYMBOLS - 1, np.uint8)
-    for code in range(0x10000):
-        char = chr(code).lower()
-        at = (LETTERS + ACCENTED).find(char) if len(char) == 1 else -1
-        kind = unicodedata.category(chr(code))[0]
-        table[code] = (at + 1 if at >= 0 else SYMBOLS - 7 if char == "\n" else SYMBOLS - 6 if char.isspace()
-                       else SYMBOLS - 5 if kind == "N" else SYMBOLS - 4 if char in ".,;:!?'\"-" else
-                       SYMBOLS - 3 if kind in "PS" else SYMBOLS - 2 if kind == "L" else SYMBOLS - 1)
-    return table
 
+def word_pairs(text: str | None) -> np.ndarray:
+    """Each word of a text with the one before it: 32 bits of hash each, 0 before the first."""
+    words = np.frombuffer(b"".join(map(xxhash.xxh32_digest, words_of(text))), ">u4").astype(np.int64)
+    return (np.append(0, words)[:-1] << 32) | words
 
-def grams(text: str, table: np.ndarray) -> np.ndarray:
-    """Codes of a text's four-grams; the first ones begin before the text."""
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    symbols = np.concatenate([np.zeros(3, np.int32), table[np.minimum(codes, 0xFFFF)].astype(np.int32)])
-    return ((symbols[:-3] * SYMBOLS + symbols[1:-2]) * SYMBOLS + symbols[2:-1]) * SYMBOLS + symbols[3:]
 
+def _chunk(ids: list, texts: list[str | None], target: list[bool]) -> list:
+    """The distinct pairs of some texts with their counts, and which pair stands at each place."""
+    pairs = [word_pairs(t) for t in texts]
+    lengths = [len(p) for p in pairs]
+    known, places = np.unique(np.concatenate(pairs), return_inverse=True)
+    own = np.repeat(np.array(target, bool), lengths)
+    return [ids, lengths, places.astype(np.int32).tobytes(), known,
+            np.bincount(places[own], minlength=len(known)), np.bincount(places, minlength=len(known))]
 
-def gram_counts(texts: DataFrame) -> DataFrame:
-    """``(gram, target, background)``: four-grams of all texts and of the ``target`` ones.
 
-    Each task adds up its texts in one array of fixed size and passes on what
-    it has seen.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, size = _folded(), SYMBOLS ** 4
-        sums = np.zeros((2, size), np.int32)
+def text_chunks(texts: DataFrame) -> DataFrame:
+    """``(id, text, target)`` rows as chunks of about ``CHUNK_CHARS``, stored."""
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def told() -> pa.RecordBatch:
+            row = _chunk(*held)
+            return pa.RecordBatch.from_arrays([pa.array([x], kind) for x, kind in zip(row, kinds)],
+                                              ["ids", "lengths", "places", "pair", "target", "background"])
+
+        held, size, kinds = ([], [], []), 0, []
         for batch in batches:
-            for text, target in zip(batch.column(0), batch.column(1)):
-                if text.is_valid:
-                    seen, n = np.unique_counts(grams(text.as_py(), table))
-                    sums[1, seen] += n
-                    if target.as_py():
-                        sums[0, seen] += n
-        some = np.flatnonzero(sums[1])
-        for at in range(0, len(some), 1 << 20):
-            part = some[at:at + (1 << 20)]
-            yield pa.RecordBatch.from_arrays([pa.array(part, pa.int64()), *(pa.array(s[part], pa.int64()) for s in sums)],
-                                             ["gram", "target", "background"])
-
-    return (texts.select(F.col("text").cast("string"), "target").mapInArrow(count, "gram long, target long, background long")
-            .groupBy("gram").agg(F.sum("target").alias("target"), F.sum("background").alias("background")))
-
-
-def losses(counts: np.ndarray) -> np.ndarray:
-    """Loss in bits of each symbol after each three, from four-gram counts.
-
-    Every order is smoothed by the next shorter one; the shortest by equal shares.
+            counts = pa.list_(pa.int64())
+            kinds = [pa.list_(batch.schema.field(0).type), counts, pa.binary(), counts, counts, counts]
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                for column, value in zip(held, row):
+                    column.append(value)
+                size += len(row[1] or "")
+                if size >= CHUNK_CHARS:
+                    yield told()
+                    held, size = ([], [], []), 0
+        if held[0]:
+            yield told()
+
+    counts = "array<long>"
+    kind = (f"ids array<{texts.schema['id'].dataType.simpleString()}>, lengths {counts}, places binary, "
+            f"pair {counts}, target {counts}, background {counts}")
+    return write_table(texts.select("id", "text", "target").mapInArrow(chunks, kind)
+                       .withColumn("chunk", F.monotonically_increasing_id()), work_path(texts.sparkSession, "word-pairs"))
+
+
+def pair_gains(chunks: DataFrame) -> DataFrame:
+    """``(pair, gain)``: bits by which the target's model expects a word more than the background's.
+
+    Both models know the words of the whole corpus.  A word's chance after
+    another one is smoothed by its share of all words.
     """
-    counts = counts.reshape([SYMBOLS] * 4)
-    shares = np.full(SYMBOLS, 1 / SYMBOLS, np.float32)
-    for left in (3, 2, 1, 0):
-        seen = counts.sum(axis=tuple(range(left))) if left else counts
-        shares = seen + np.float32(SMOOTHING) * shares
-        shares /= seen.sum(axis=-1, keepdims=True) + np.float32(SMOOTHING)
-    return -np.log2(shares, out=shares).reshape(-1)
+    models = ("target", "background")
+    sums = [F.sum(m).alias(m) for m in models]
+    pairs = write_table(chunks.select(F.inline(F.arrays_zip("pair", *models))).groupBy("pair").agg(*sums)
+                        .withColumns({"word": F.col("pair").bitwiseAND(0xFFFFFFFF), "before": F.shiftright("pair", 32)}),
+                        work_path(chunks.sparkSession, "pair-counts"))
+
+    def totals(of: str) -> DataFrame:
+        return pairs.groupBy(of).agg(*[F.sum(m).alias(f"{of}_{m}") for m in models])
+
+    words = totals("word")
+    size = words.agg(F.count(F.lit(1)).alias("words"), *[F.sum(f"word_{m}").alias(m) for m in models]).first()
+
+    def chance(model: str) -> Column:
+        share = (F.col(f"word_{model}") + 1) / F.lit(float((size[model] or 0) + size["words"]))
+        return (F.col(model) + SMOOTHING * share) / (F.col(f"before_{model}") + SMOOTHING)
+
+    return (pairs.join(words, "word").join(totals("before"), "before")
+            .select("pair", F.log2(chance("target") / chance("background")).cast("float").alias("gain")))
+
+
+def _scores(key: tuple, chunk: pa.Table, gains: pa.Table) -> pa.Table:
+    """Mean gain over the words of each text of a chunk."""
+    gain = np.zeros(gains.num_rows)
+    gain[gains["at"].to_numpy()] = gains["gain"].to_numpy()
+    ids, lengths = (chunk[c].chunk(0).values for c in ("ids", "lengths"))
+    lengths = lengths.to_numpy()
+    sums = np.append(0, np.cumsum(gain[np.frombuffer(chunk["places"][0].as_py(), np.int32)]))
+    ends = np.cumsum(lengths)
+    means = (sums[ends] - sums[ends - lengths]) / np.maximum(lengths, 1)
+    return pa.table({"id": ids, "n_words": lengths, "loss_difference": means})
 
 
 def score_documents(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``loss_difference``: how much better the target's model fits a text, in bits per character.
+    """``loss_difference``: how much better the target's model fits a text, in bits per word.
 
     The target model learns the documents whose id is in ``target_ids``, the
-    background model all documents.  Both are four-gram models over the same
-    character classes, so their size is fixed and nothing is left out.  The
-    score is the mean over the text's characters of background loss minus
-    target loss: higher means more like the target.  ``n_symbols`` counts them.
-
-    Null and empty texts score 0.  Without target documents the target model
-    gives all symbols equal shares.  Repeated rows count and are scored each.
+    background model all documents.  Both count every pair of neighbouring
+    words, so they grow with the corpus; they stay in tables.  Texts are read
+    once, in chunks: each chunk asks for its distinct pairs, and adds up what
+    comes back by place.  The score is the mean over the text's words of
+    background loss minus target loss: higher means more like the target.
+    ``n_words`` counts the words.  Words are told apart by 32 bits of hash.
+
+    Texts that are null or have no words score 0.  Without target documents
+    the target model expects all words alike.  Repeated rows count and are
+    scored each.  Other columns are ignored.
     """
     ids = target_ids.select(F.col(id_col).alias("id")).where("id is not null").distinct().withColumn("target", F.lit(True))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    # Ids are joined as they are; texts of a third of all rows may share a source, never an id.
-    counts = gram_counts(rows.join(ids, "id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target")))
-    found = counts.toArrow()
-
-    def loss(model: str) -> np.ndarray:
-        sums = np.zeros(SYMBOLS ** 4, np.float32)
-        sums[found["gram"].to_numpy()] = found[model].to_numpy()
-        return losses(sums)
-
-    gain = loss("background")
-    gain -= loss("target")
-    shared = docs.sparkSession.sparkContext.broadcast(gain.astype(np.float16))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, gain = _folded(), shared.value
-        for batch in batches:
-            gains = [gain[grams(t.as_py(), table)] if t.is_valid and t.as_py() else np.zeros(0) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(g) for g in gains], pa.int64()),
-                 pa.array([float(g.mean(dtype=np.float64)) if len(g) else 0.0 for g in gains], pa.float64())],
-                ["id", "n_symbols", "loss_difference"])
-
-    kind = f"id {docs.schema[id_col].dataType.simpleString()}, n_symbols long, loss_difference double"
-    return rows.mapInArrow(score, kind).withColumnRenamed("id", id_col)
+    chunks = text_chunks(rows.join(ids, "id", "left").withColumn("target", F.coalesce("target", F.lit(False))))
+    asked = chunks.select(F.col("chunk").alias("by"), F.posexplode("pair").alias("at", "pair"))
+    gains = asked.join(pair_gains(chunks), "pair").select("by", "at", "gain")
+    kind = f"id {docs.schema[id_col].dataType.simpleString()}, n_words long, loss_difference double"
+    return (chunks.select("chunk", "ids", "lengths", "places").groupBy("chunk").cogroup(gains.groupBy("by"))
+            .applyInArrow(_scores, kind).withColumnRenamed("id", id_col))
