@@ -91,8 +91,8 @@ def score_documents(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_i
     """
     ids = target_ids.select(F.col(id_col).alias("id")).where("id is not null").distinct().withColumn("target", F.lit(True))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    # Ids are joined as they are; texts of a third of all rows may share a source, never an id.
-    counts = gram_counts(rows.join(ids, "id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target")))
+    # The targets grow with the corpus, so they are merged by id and never broadcast.
+    counts = gram_counts(rows.join(ids.hint("merge"), "id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target")))
     found = counts.toArrow()
 
     def loss(model: str) -> np.ndarray:
