@@ -178,13 +178,12 @@ def token_pieces(definition: str) -> list[bytes]:
 
 
 def decode_ids(ids: Column, definition: str) -> Column:
-    """The text of an array of token ids; special tokens are written out."""
-    pieces = token_pieces(definition)
+    """The text of an array of token ids; special tokens are written out.
 
-    @F.arrow_udf("string")
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array([b"".join(map(pieces.__getitem__, x.values.to_numpy().tolist())).decode("utf-8", "replace")
-                            for x in batch], pa.string())
-
-    return decoded(ids)
+    Pieces can end inside a character, so they are looked up and joined as
+    bytes, written as the characters U+0000 to U+00FF until all are in place.
+    """
+    between = "\u0100"
+    pieces = F.split(F.lit(between.join(p.decode("latin-1") for p in token_pieces(definition))), between, -1)
+    whole = F.array_join(F.transform(ids, lambda i: F.get(pieces, i)), "")
+    return F.make_valid_utf8(F.encode(whole, "ISO-8859-1").cast("string"))
