@@ -7,6 +7,7 @@ import re
 from array import array
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from fleetops.sinks.tables import write_table
 TABLE_WORDS = 300_000  # words in the table; bounds what every task holds
 LONGEST_WORD = 40      # longer ones are hardly ever repeated
 _HELD_COUNTS = 400_000
+_HELD_WORDS = 400_000   # words beside the table that a task remembers
 
 _SPACE_RUN = re.compile(r" (?!\S)")
 _WORD_START = re.compile(r" (?=\S)")
@@ -131,8 +133,8 @@ def encode_documents(docs: DataFrame, definition: str, id_col: str = "doc_id", t
 
     Texts are split into words; frequent words take their ids from the table,
     put together by position.  Words below the table's cut are encoded where
-    they stand, once per batch: shipping their places through a shuffle costs
-    more than encoding them.  Special tokens in a text are recognised; none
+    they stand, and remembered for a while: shipping their places through a
+    shuffle costs more than encoding them.  Special tokens in a text are recognised; none
     are added.  Null and empty texts have no ids.  Repeated rows are encoded
     separately; other columns are ignored.
     """
@@ -142,18 +144,19 @@ def encode_documents(docs: DataFrame, definition: str, id_col: str = "doc_id", t
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, table = open_tokenizer(definition), shared.value
         special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+        known = dict(table)
         for large in batches:
             for at in range(0, large.num_rows, 1024):
                 batch = large.slice(at, 1024)
                 texts = [split_words(t or "", special) for t in batch.column(1).to_pylist()]
-                cut = {w: word_parts(w) for words in texts for w in words[1:] if w not in table}
-                rare = list({p for parts in cut.values() for p in parts if p not in table})
-                rare = dict(zip(rare, _encoded(tokenizer, rare)))
-                whole_words = {w: b"".join([table[p] if p in table else rare[p] for p in parts])
-                               for w, parts in cut.items()}
-                first = _packed(tokenizer, [words[0] for words in texts])
-                packed = [b"".join([head, *[table[w] if w in table else whole_words[w] for w in words[1:]]])
-                          for head, words in zip(first, texts)]
+                first = _packed(tokenizer, [words.pop(0) for words in texts])
+                if len(known) > len(table) + _HELD_WORDS:
+                    known = dict(table)
+                cut = {w: word_parts(w) for w in set(chain.from_iterable(texts)).difference(known)}
+                rare = list(set(chain.from_iterable(cut.values())).difference(known))
+                known.update(zip(rare, _encoded(tokenizer, rare)))
+                known.update({w: b"".join([known[p] for p in parts]) for w, parts in cut.items()})
+                packed = [b"".join([head, *map(known.__getitem__, words)]) for head, words in zip(first, texts)]
                 ends = np.cumsum([0, *[len(p) // 4 for p in packed]], dtype=np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
                 yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["id", "ids"])
