@@ -62,7 +62,11 @@ def decode_tokens(df: DataFrame, token: str = "token") -> DataFrame:
     bound once with :func:`let`, and the result is one struct, so a filter
     on ``error`` pushed down by the optimizer repeats the decoding at most
     once instead of inlining it many times over.
+
+    A JSON object may repeat a name; its last value counts.  Spark has only a
+    session setting for that, which this function turns on.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     t = F.col(token)
 
     def decoded(parts: Column) -> Column:

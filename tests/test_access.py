@@ -7,6 +7,7 @@ import json
 import random
 
 from fleetops.functions.signatures import SHA256_DIGEST_INFO, rs256_valid
+from fleetops.functions.tokens import decode_tokens
 from fleetops.operators import access as A
 
 TOKENS = "token_id bigint, expected_issuer string, token string, seen_at timestamp"
@@ -123,3 +124,10 @@ def test_token_audit_checks_rs256_signatures(spark):
     assert [r["token_id"] for r in audit.where("accepted").collect()] == [1]
     assert sum(r["tokens"] for r in A.audit_counts(audit).collect()) == 7
     assert rs256_valid("m", "!!", n_b64, e_b64) is None
+
+
+def test_claims_may_repeat_a_name(spark):
+    """A made-up token that names its issuer twice: the last one counts."""
+    text = ".".join([b64(b'{"alg":"none"}'), b64(b'{"iss":"x","iss":"y"}'), "s"])
+    row = decode_tokens(spark.createDataFrame([(text,)], "token string")).first()
+    assert (row.iss, row.error) == ("y", None)
