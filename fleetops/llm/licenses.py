@@ -2,28 +2,52 @@
 
 from __future__ import annotations
 
+import json
 import math
 import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetops.functions.tokens import let
 from fleetops.session import work_path
 from fleetops.sinks.tables import write_table
 
-# Customary notices, by licence identifier.  A licence may have several.
+_GNU = "under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, " \
+       "or (at your option) any later version"
+
+# Customary notices, file headers and titles of licence texts, by licence identifier.
 NOTICES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("GPL-1.0", _GNU.format("General Public License", "1")),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", _GNU.format("General Public License", "2")),
+    ("GPL-2.0", "under the terms of the GNU General Public License version 2 as published by the Free Software Foundation"),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("GPL-3.0", _GNU.format("General Public License", "3")),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("LGPL-2.0", _GNU.format("Library General Public License", "2")),
+    ("LGPL-2.1", _GNU.format("Lesser General Public License", "2.1")),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0", _GNU.format("Lesser General Public License", "3")),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("AGPL-3.0", _GNU.format("Affero General Public License", "3")),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International Public License"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International Public License"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International Public License"),
 )
 LEAST_COSINE = 0.7
 LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice)(\.[^/]*)?$"
@@ -38,60 +62,90 @@ def _terms(text: str) -> list[str]:
     return re.findall(r"[a-z]+|[0-9]+(?:\.[0-9]+)*", text.lower())
 
 
-def term_weights(files: DataFrame, text_col: str, notices: tuple[tuple[str, str], ...]) -> tuple[dict[str, float], float]:
-    """Inverse document frequency of the notices' terms over all texts, and that of any other term."""
-    terms = sorted({t for _, text in notices for t in _terms(text)})
-    listed = F.array(*map(F.lit, terms))
-    seen = (files.select(F.array_intersect(listed, terms_of(F.col(text_col))).alias("t"))
-            .select(F.explode("t").alias("t")).groupBy("t").count().collect())
-    total = files.count()
-    counts = {r.t: r["count"] for r in seen}
-    return {t: 1 + math.log((1 + total) / (1 + counts.get(t, 0))) for t in terms}, 1 + math.log(1 + total)
+def _weight(count: Column, total: int) -> Column:
+    """Inverse document frequency of a term that ``count`` of ``total`` texts hold."""
+    return 1 + F.log((1 + total) / (1 + count))
 
 
-def telling_terms(weights: dict[str, float], notices: tuple[tuple[str, str], ...], least: float) -> list[str]:
-    """Terms of which a line must hold one to reach the cosine ``least`` with any notice.
+def notice_vectors(counts: DataFrame, total: int, notices: tuple[tuple[str, str], ...], least: float) -> list[dict]:
+    """Each notice's number of words, share of every term in its length, and telling terms.
 
-    A line that holds only the lightest terms of a notice cannot pass their
-    share of the notice's length.
+    A stretch of text must hold one of the telling terms to reach the cosine
+    ``least``: the other terms together are too small a part of the notice.
     """
-    needed: set[str] = set()
-    for _, text in notices:
-        parts = sorted(((_terms(text).count(t) * weights[t]) ** 2, t) for t in set(_terms(text)))
-        length, passed = sum(w for w, _ in parts), 0.0
+    terms = sorted({t for _, text in notices for t in _terms(text)})
+    weights = dict.fromkeys(terms, 1 + math.log(1 + total))
+    weights |= {r.term: r.weight for r in
+                counts.where(F.col("term").isin(terms)).select("term", _weight(F.col("n"), total).alias("weight")).collect()}
+    vectors = []
+    for i, (_, text) in enumerate(notices):
+        words = _terms(text)
+        parts = sorted((words.count(t) * weights[t], t) for t in set(words))
+        length, passed, telling = math.sqrt(sum(w * w for w, _ in parts)), 0.0, []
         for w, t in parts:
-            passed += w
-            if passed >= least ** 2 * length:
-                needed.add(t)
-    return sorted(needed)
+            passed += (w / length) ** 2
+            if passed >= least ** 2 - 1e-9:
+                telling.append(t)
+        vectors.append({"notice": i, "words": len(words), "telling": telling,
+                        "parts": [{"term": t, "share": w / length} for w, t in parts]})
+    return vectors
 
 
 def notice_matches(files: DataFrame, path_col: str, text_col: str, notices: tuple[tuple[str, str], ...],
                    least: float) -> DataFrame:
-    """``(path, licence, score)``: the notice that a line of each file is closest to."""
-    weights, other = term_weights(files, text_col, notices)
-    needed = telling_terms(weights, notices, least)
-    telling = r"(?i)(?<![a-z0-9])(?:" + "|".join(map(re.escape, needed)) + r")(?![a-z0-9])"
-    lines = F.filter(F.split(F.col(text_col), "\n"), lambda x: x.rlike(telling))
-    terms = (files.select(F.col(path_col).alias("path"), F.posexplode(lines).alias("line", "text"))
-             .select("path", "line", F.explode(terms_of(F.col("text"))).alias("term"))
-             .groupBy("path", "line", "term").agg(F.count(F.lit(1)).alias("n")))
-    vectors = []
-    for i, (name, text) in enumerate(notices):
-        parts = {t: _terms(text).count(t) * weights[t] for t in _terms(text)}
-        length = math.sqrt(sum(w * w for w in parts.values()))
-        vectors += [(i, name, t, w / length) for t, w in parts.items()]
+    """``(path, licence, score)``: the notice that a stretch of each file is closest to.
+
+    A notice is compared with every stretch of as many words as it has, so line
+    breaks, comment marks and the words around it make no difference.
+    """
     spark = files.sparkSession
-    idf = spark.createDataFrame(sorted(weights.items()), "term string, idf double")
-    notice = spark.createDataFrame(vectors, "notice int, licence string, term string, share double")
+    texts = files.select(F.col(path_col).alias("path"), terms_of(F.col(text_col)).alias("terms"))
+    counts = write_table(texts.select(F.explode_outer(F.array_distinct("terms")).alias("term")).where("term is not null")
+                         .groupBy("term").agg(F.count(F.lit(1)).alias("n")), work_path(spark, "term-counts"))
+    total = files.count()
+    vectors = notice_vectors(counts, total, notices, least)
+    told = F.from_json(F.lit(json.dumps(vectors)), "array<struct<notice:int,words:int,telling:array<string>,"
+                                                   "parts:array<struct<term:string,share:double>>>>")
+    vocabulary = F.array(*map(F.lit, sorted({p["term"] for v in vectors for p in v["parts"]})))
+
+    def possible(terms: Column) -> Column:
+        """Notices of which a text holds enough terms, wherever they stand."""
+        def held(found: Column) -> Column:
+            return F.filter(told, lambda v: F.aggregate(
+                v["parts"], F.lit(0.0), lambda s, p: s + F.when(F.array_contains(found, p["term"]), p["share"] * p["share"])
+                .otherwise(0.0)) >= least ** 2 - 1e-9)
+        return F.transform(let(F.array_intersect(vocabulary, terms), held), lambda v: v["notice"])
+
+    pairs = let(F.col("terms"), lambda t: F.filter(F.array(F.struct(t.alias("terms"), possible(t).alias("notices"))),
+                                                   lambda x: F.size(x["notices"]) > 0))
+    near = write_table(texts.select("path", F.explode_outer(pairs).alias("x")).where("x is not null")
+                       .select(F.monotonically_increasing_id().alias("row"), "path", "x.*"), work_path(spark, "licence-texts"))
+    words = (near.select("row", F.posexplode("terms").alias("at", "term")).join(counts, "term")
+             .select("row", F.struct("at", "term", _weight(F.col("n"), total).alias("weight")).alias("word"))
+             .groupBy("row").agg(F.sort_array(F.collect_list("word")).alias("words")))
+
+    def stretches(text: Column, vector: Column) -> Column:
+        """Every stretch of the notice's length that holds one of its telling terms."""
+        marks = F.filter(text, lambda w: F.array_contains(vector["telling"], w["term"]))
+        starts = F.array_distinct(F.flatten(F.transform(
+            marks, lambda w: F.sequence(F.greatest(F.lit(0), w["at"] - vector["words"] + 1), w["at"]))))
+        return F.transform(starts, lambda s: F.struct(s.alias("start"), F.slice(text, s + 1, vector["words"]).alias("words")))
+
+    found = let(F.element_at(told, F.col("notice") + 1), lambda v: stretches(F.col("words"), v))
+    terms = (words.join(near.select("row", F.explode("notices").alias("notice")), "row")
+             .select("row", "notice", F.explode_outer(found).alias("x")).where("x is not null")
+             .select("row", "notice", "x.start", F.explode("x.words").alias("word"))
+             .groupBy("row", "notice", "start", "word.term").agg((F.count(F.lit(1)) * F.first("word.weight")).alias("weight")))
     # The notices' vectors are a few hundred rows.
-    weighed = terms.join(F.broadcast(idf), "term", "left").withColumn("weight", F.col("n") * F.coalesce("idf", F.lit(other)))
-    lengths = weighed.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"))
-    dots = (weighed.join(F.broadcast(notice), "term").groupBy("path", "line", "notice", "licence")
-            .agg(F.sum(F.col("weight") * F.col("share")).alias("dot")))
-    scored = dots.join(lengths, ["path", "line"]).withColumn("score", F.round(F.col("dot") / F.col("length"), 6)) \
-        .where(F.col("score") >= least)
-    return (scored.groupBy("path").agg(F.max(F.struct("score", (-F.col("notice")).alias("rank"), "licence")).alias("best"))
+    shares = spark.createDataFrame([(v["notice"], notices[v["notice"]][0], p["term"], p["share"]) for v in vectors
+                                    for p in v["parts"]], "notice int, licence string, term string, share double")
+    scored = (terms.join(F.broadcast(shares), ["notice", "term"], "left").groupBy("row", "notice", "start")
+              .agg(F.max("licence").alias("licence"),
+                   F.round(F.sum(F.col("weight") * F.coalesce("share", F.lit(0.0)))
+                           / F.sqrt(F.sum(F.col("weight") * F.col("weight"))), 6).alias("score"))
+              .where(F.col("score") >= least))
+    return (scored.join(near.select("row", "path"), "row").groupBy("path")
+            .agg(F.max(F.struct("score", (-F.col("notice")).alias("rank"), "licence")).alias("best"))
             .select("path", "best.licence", "best.score"))
 
 
@@ -105,13 +159,13 @@ def file_licences(files: DataFrame, path_col: str = "path", text_col: str = "tex
                   notices: tuple[tuple[str, str], ...] = NOTICES, least: float = LEAST_COSINE) -> DataFrame:
     """``licence``, ``score`` and ``licensed_by`` of every file.
 
-    A file whose own text has a line close enough to a notice has that
+    A file whose own text has a stretch close enough to a notice has that
     licence, and ``licensed_by`` is its own path.  Other files take the
     licence of the nearest directory above them that holds a licence file.
     ``licensed_by`` then names that file; of several, the closest match counts.
     Files with neither have nulls.
 
-    Every line of every text is looked at.  Null and empty texts match
+    Every word of every text is looked at.  Null and empty texts match
     nothing but inherit; a null path has no directory and inherits nothing.
     Paths should be unique: rows that repeat one share the best match of their
     texts.  Other columns are ignored.
