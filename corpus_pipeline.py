@@ -3,7 +3,8 @@
 ``run(spark, tables)`` reads ``documents`` in a folder of tables and applies
 ``STAGES`` in order.  Each stage takes all rows that the one before it kept and
 is written as Parquet below ``spark.checkpoint.dir`` before the next one reads it.
-All stages but the last return the columns of ``documents``.
+All stages but the last return the columns of ``documents``.  Stages decide on
+rows, not on ids, which may be missing or repeated.
 """
 
 from __future__ import annotations
@@ -18,10 +19,21 @@ from fleetops.session import work_path
 from fleetops.sinks.tables import write_table
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``kept``; rows without an id stay."""
-    return docs.join(kept.where("doc_id is not null").select("doc_id").distinct(), "doc_id", "left_semi") \
-        .unionByName(docs.where("doc_id is null"))
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The rows with a ``row`` number of their own, stored so that it stays the same."""
+    return write_table(docs.withColumn("row", F.monotonically_increasing_id()), work_path(spark, "numbered"))
+
+
+def _only(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The numbered rows whose number is in ``kept``, without it."""
+    return rows.join(kept.select("row"), "row", "left_semi").select([c for c in rows.columns if c != "row"])
+
+
+def _one_each(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Of each group (``row, group``) the row with the smallest id; one without an id only if none has one."""
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
+    first = rows.select("row", "doc_id").join(groups, "row").groupBy("group").agg(F.min(order).alias("first"))
+    return _only(rows, first.select("first.row"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -32,18 +44,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return _only(docs, exact_dedup.exact_duplicates(docs).where("kept"))
+    rows = _numbered(spark, docs)
+    return _one_each(rows, exact_dedup.exact_duplicates(rows, "row").select("row", F.col("keep_id").alias("group")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return _only(docs, near_dedup.near_duplicates(docs).where("kept"))
+    rows = _numbered(spark, docs)
+    return _one_each(rows, near_dedup.near_duplicates(rows, "row").select("row", F.col("component_id").alias("group")))
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that repeat no passage of a benchmark item."""
-    found = decontamination.find_passages(docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
-    return _only(docs, found.where(F.size("passages") == 0))
+    rows = _numbered(spark, docs)
+    found = decontamination.find_passages(rows, spark.read.parquet(f"{tables}/benchmark.parquet"), id_col="row")
+    return _only(rows, found.where(F.size("passages") == 0))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
