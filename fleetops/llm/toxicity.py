@@ -13,12 +13,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetops.session import work_path
+from fleetops.sinks.tables import write_table
+
 DECAY = 0.5             # weight of one more character between the first and the last of a subsequence
 ORDER = 3               # characters of a subsequence
 WINDOW = 14             # longer words are scored by overlapping stretches of this length
 LANDMARKS = 160         # words that span the kernel's approximation
 TRAINING_TEXTS = 24_000  # labelled texts that are read at most
-TRAINING_WORDS = 30_000
 LETTERS = 27            # a-z and, as 0, what only fills a gap
 
 _SPACED = re.compile(r"(?<!\S)(?:\S ){3,}\S(?!\S)")
@@ -61,6 +63,39 @@ def subsequences(letters: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
         yield np.where((a > 0) & (b > 0) & (c > 0), (a * LETTERS + b) * LETTERS + c, 0), DECAY ** (k - i + 1)
 
 
+def spelling(word: str, table: np.ndarray) -> str:
+    """The word as its subsequences see it: a-z, dots for gap fillers, none of them at the ends."""
+    return "".join([chr(96 + table[c]) if c < len(table) and table[c] else "." for c in map(ord, word)]).strip(".")
+
+
+def coded(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Codes and weights of all subsequences, and the length of each word's feature vector."""
+    codes, weights = zip(*subsequences(letters))
+    codes, weights = np.stack(codes, axis=1), np.array(weights)
+    # The length adds up each subsequence's weights over all its places first.
+    order = np.argsort(codes, axis=1)
+    ordered = np.take_along_axis(codes, order, axis=1)
+    sums = np.cumsum(weights[order], axis=1)
+    last = np.append(ordered[:, 1:] != ordered[:, :-1], np.ones((len(codes), 1), bool), axis=1)
+    upto = np.maximum.accumulate(np.where(last, sums, 0), axis=1)
+    before = np.append(np.zeros((len(codes), 1)), upto[:, :-1], axis=1)
+    norm = np.sqrt((np.where(last & (ordered > 0), sums - before, 0) ** 2).sum(axis=1))
+    return codes, weights, np.maximum(norm, 1e-6)
+
+
+def projected(words: list[str], axes: np.ndarray) -> np.ndarray:
+    """``features(words) @ axes`` without the features, which are mostly zeros."""
+    out = np.zeros((len(words), axes.shape[1]), np.float32)
+    for at, letters in by_length(words):
+        for i in range(0, len(at), 1024):
+            codes, weights, norm = coded(letters[i:i + 1024])
+            total = np.zeros((len(codes), axes.shape[1]), np.float32)
+            for code, weight in zip(codes.T, weights.astype(np.float32)):
+                total += axes[code] * weight
+            out[at[i:i + 1024]] = total / norm[:, None]
+    return out
+
+
 def features(words: list[str]) -> np.ndarray:
     """Normalised weights of all letter subsequences; dot products are kernel values."""
     out = np.zeros((len(words), LETTERS ** ORDER), np.float32)
@@ -84,19 +119,8 @@ class ToxicityModel:
         """Decision values; words too short for a subsequence get the offset."""
         out = np.full(len(words), self.offset)
         for at, letters in by_length(words):
-            codes, weights = zip(*subsequences(letters))
-            codes = np.stack(codes, axis=1)
-            weights = np.array(weights)
-            value = self.weights[codes] @ weights
-            # The norm adds up each subsequence's weights over all its places first.
-            order = np.argsort(codes, axis=1)
-            codes = np.take_along_axis(codes, order, axis=1)
-            sums = np.cumsum(weights[order], axis=1)
-            last = np.append(codes[:, 1:] != codes[:, :-1], np.ones((len(codes), 1), bool), axis=1)
-            upto = np.maximum.accumulate(np.where(last, sums, 0), axis=1)
-            before = np.append(np.zeros((len(codes), 1)), upto[:, :-1], axis=1)
-            norm = np.sqrt((np.where(last & (codes > 0), sums - before, 0) ** 2).sum(axis=1))
-            out[at] += value / np.maximum(norm, 1e-6)
+            codes, weights, norm = coded(letters)
+            out[at] += self.weights[codes] @ weights / norm
         return out
 
     def text_values(self, texts: list[str | None], known: dict[str, float]) -> list[float]:
@@ -115,20 +139,27 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * np.array(values, float) + self.shift, -30, 30)))
 
 
-def _machine(data: np.ndarray, positive: np.ndarray, negative: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
+def _machine(examples: DataFrame, size: int, ridge: float = 1e-3) -> np.ndarray:
     """Linear machine with squared hinge loss, by Newton steps on what lies inside the margin.
 
-    Every row is an example of both sides, with a weight for each.
+    Every row (``vector, positive, negative``) is an example of both sides, with
+    a weight for each.  Tasks add up their rows' matrices; only the sums are gathered.
     """
-    weights = np.zeros(data.shape[1])
+    weights = np.zeros(size + 1)
     for _ in range(30):
-        value = data @ weights
-        up, down = np.where(value < 1, positive, 0), np.where(value > -1, negative, 0)
-        curve = ridge * np.eye(len(weights))
-        for at in range(0, len(data), 2048):
-            block = data[at:at + 2048]
-            curve += block.T @ (block * (up + down)[at:at + 2048, None])
-        new = np.linalg.solve(curve, data.T @ (up - down))
+        def sums(batches: Iterator[pa.RecordBatch], weights: np.ndarray = weights) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((size + 2, size + 1))
+            for batch in batches:
+                data = np.ones((len(batch), size + 1))
+                data[:, :-1] = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.float16).reshape(-1, size)
+                value = data @ weights
+                up, down = np.where(value < 1, batch.column(1), 0), np.where(value > -1, batch.column(2), 0)
+                total[:-1] += data.T @ (data * (up + down)[:, None])
+                total[-1] += data.T @ (up - down)
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
+
+        total = sum(np.frombuffer(r.total).reshape(size + 2, size + 1) for r in examples.mapInArrow(sums, "total binary").collect())
+        new = np.linalg.solve(total[:-1] + ridge * np.eye(size + 1), total[-1])
         if np.allclose(new, weights, atol=1e-6):
             break
         weights = new
@@ -138,8 +169,8 @@ def _machine(data: np.ndarray, positive: np.ndarray, negative: np.ndarray, ridge
 def train_toxicity(docs: DataFrame, labels: DataFrame, most_texts: int = TRAINING_TEXTS) -> ToxicityModel:
     """Learn insults from texts labelled as toxic or not (``doc_id, toxic``).
 
-    A text's label holds for its words; words that only toxic texts use get a
-    positive side.  At most ``most_texts`` labelled texts are read, drawn by a
+    A text's label holds for its words, all of which are learned from; words
+    that only toxic texts use get a positive side.  At most ``most_texts`` labelled texts are read, drawn by a
     hash of their id; a fifth of them sets the probabilities.  Labels of null
     and texts without a label are ignored.  Without toxic texts every text
     scores near 0.
@@ -150,32 +181,43 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most_texts: int = TRAININ
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(known, "doc_id")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = _letters()
         for batch in batches:
-            rows = [(p, toxic) for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+            rows = [(spelling(p, table), toxic) for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
                     for w in set(words_of(text or "")) for p in stretches(w) if len(p) >= ORDER]
             yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in rows], pa.string()),
                                               pa.array([t for _, t in rows], pa.int32())], ["word", "toxic"])
 
-    counted = (texts.where("not tuning").select("text", "toxic").mapInArrow(count, "word string, toxic int")
-               .groupBy("word").agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("n")))
-    rows = counted.orderBy(F.desc("n"), "word").limit(TRAINING_WORDS).collect()
+    spark = docs.sparkSession
+    counted = write_table(texts.where("not tuning").select("text", "toxic").mapInArrow(count, "word string, toxic int")
+                          .groupBy("word").agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("n")),
+                          work_path(spark, "training-words"))
     sizes = {r.toxic: r["count"] for r in texts.where("not tuning").groupBy("toxic").count().collect()}
-    if not sizes.get(1) or not sizes.get(0) or not rows:
+    spelled = counted.where(F.length("word") >= ORDER)
+    if not sizes.get(1) or not sizes.get(0) or spelled.isEmpty():
         return ToxicityModel(np.zeros(LETTERS ** ORDER), -1.0, 1.0, -4.0)
-    words = [r.word for r in rows]
-    bad = np.array([r.bad for r in rows], float) / sizes[1]
-    good = np.array([r.n - r.bad for r in rows], float) / sizes[0]
+    bad, good = F.col("bad") / sizes[1], (F.col("n") - F.col("bad")) / sizes[0]
     # Landmarks: the words that tell most about the label, then the most frequent ones.
-    telling = np.argsort(-(bad - good) / np.sqrt(bad + good + 1e-3), kind="stable")[:LANDMARKS // 2]
-    marks = list(dict.fromkeys([*telling, *range(len(words))]))[:LANDMARKS]
-    base = features([words[i] for i in marks]).astype(float)
+    telling = spelled.orderBy(F.desc((bad - good) / F.sqrt(bad + good + 1e-3)), F.desc("n"), "word").limit(LANDMARKS // 2)
+    frequent = spelled.orderBy(F.desc("n"), "word").limit(LANDMARKS)
+    marks = list(dict.fromkeys([r.word for part in (telling, frequent) for r in part.collect()]))[:LANDMARKS]
+    base = features(marks).astype(float)
     values, vectors = np.linalg.eigh(base @ base.T)
-    root = vectors / np.sqrt(np.maximum(values, 1e-4))
-    data = np.ones((len(words), len(marks) + 1))
-    for at in range(0, len(words), 128):
-        data[at:at + 128, :-1] = features(words[at:at + 128]) @ base.T @ root
-    weights = _machine(data, bad, 4 * good)
-    model = ToxicityModel(base.T @ (root @ weights[:-1]), float(weights[-1]))
+    axes = base.T @ (vectors / np.sqrt(np.maximum(values, 1e-4)))
+    shared = spark.sparkContext.broadcast(axes.astype(np.float32))
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = projected(batch.column(0).to_pylist(), shared.value).astype(np.float16)
+            yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in rows], pa.binary()), *batch.columns[1:]],
+                                             ["vector", "positive", "negative"])
+
+    examples = write_table(counted.select("word", bad.alias("positive"), (4 * good).alias("negative"))
+                           .repartition(2 * spark.sparkContext.defaultParallelism)
+                           .mapInArrow(project, "vector binary, positive double, negative double"),
+                           work_path(spark, "training-vectors"))
+    weights = _machine(examples, len(marks))
+    model = ToxicityModel(axes @ weights[:-1], float(weights[-1]))
 
     def value(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
