@@ -20,7 +20,7 @@ COMPONENTS = 379  # ranks in a signature; a prime
 BANDS, BAND_RANKS = 32, 4
 # A pair at 75 % shares a band with probability 1 - (1 - 0.75^4)^32 = 0.999995.
 BLOCK = 256       # members of one bucket that are compared at a time
-LIKELY = 0.677    # equal ranks; over 3 standard deviations below 75 %
+LIKELY = 0.64     # equal ranks; a pair at 75 % has fewer with a probability below that of sharing no band
 
 _ORDER = np.random.default_rng(1).permutation(COMPONENTS)[:BANDS * BAND_RANKS]
 
@@ -125,7 +125,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     a band, every member is first compared with one member drawn at random;
     that joins nearly all of a large group without listing its pairs.  Pairs
     that are then still in different components are compared by their ranks
-    in blocks, and likely ones on their sets, so no link is passed over.
+    in blocks, and likely ones on their sets.  Either step passes over a link with
+    a probability of a few in a million at most.
 
     Ids must be whole numbers.  Null texts and texts without words have no
     shingles and no links; a row without an id has none either and is kept.
