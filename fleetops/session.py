@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -73,8 +76,32 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_path(spark: SparkSession, name: str) -> str:
-    """A new, unique folder below the checkpoint root for one run of a job."""
-    return f"{checkpoint_root(spark)}/fleetops/{name}-{uuid.uuid4().hex[:12]}"
+    """A new, unique folder for one run of a job, below the checkpoint root or the open ``scratch`` folder."""
+    return f"{_SCRATCH.get() or f'{checkpoint_root(spark)}/fleetops'}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SCRATCH: ContextVar[str | None] = ContextVar("scratch", default=None)
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Jobs run inside this block keep no intermediate files.
+
+    Tables below ``work_path`` go to a folder of the block's own, which is
+    deleted at its end, and shuffle files go as soon as their query ends.
+    A result that outlives the block must be stored at a path made before it.
+    """
+    folder = work_path(spark, "scratch")
+    outer, before = _SCRATCH.set(folder), spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        _SCRATCH.reset(outer)
+        spark.conf.set(_FREE_SHUFFLES, before)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def local_path(path: str) -> str:
