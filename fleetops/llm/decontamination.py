@@ -10,6 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetops.session import work_path
+from fleetops.sinks.tables import write_table
+
 WINDOW_WORDS = 10
 BLOCK_WORDS = 4_000_000  # words of test items in one automaton
 
@@ -17,7 +20,7 @@ BLOCK_WORDS = 4_000_000  # words of test items in one automaton
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _BLANKED = bytes(ord(chr(c).lower()) if chr(c).isalnum() or c > 127 else 32 for c in range(128)) + bytes(range(128, 256))
 
-SCHEMA = "n_words long, passages array<struct<item_id:long, first:int, last:int, start:int, end:int>>"
+_PASSAGE_TYPE = "array<struct<item_id:bigint,first:int,last:int,start:int,end:int>>"
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -69,30 +72,28 @@ class PassageFinder:
         return len(words), found
 
 
-def _scan(block: list[tuple[int, str]], window: int):
+_PASSAGES = pa.list_(pa.struct([("item_id", pa.int64()), *((c, pa.int32()) for c in ("first", "last", "start", "end"))]))
+
+
+def _scan(block: list[tuple[int, str]], window: int, keep_text: bool):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = PassageFinder(block, window)
-        kind = pa.list_(pa.struct([("item_id", pa.int64()), *((c, pa.int32()) for c in ("first", "last", "start", "end"))]))
         for batch in batches:
-            found = [finder.find(t.as_py()) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([n for n, _ in found], pa.int64()), pa.array([p for _, p in found], kind)],
-                ["id", "n_words", "passages"])
+            found = [finder.find(t.as_py()) for t in batch.column("text")]
+            passages = [old + new for old, (_, new) in zip(batch.column("passages").to_pylist(), found)]
+            own = {"id": batch.column("id"), "n_words": pa.array([n for n, _ in found], pa.int64()),
+                   "passages": pa.array(passages, _PASSAGES)}
+            yield pa.RecordBatch.from_pydict(own | ({"text": batch.column("text")} if keep_text else {}))
     return scan
 
 
 def item_blocks(items: DataFrame, most_words: int = BLOCK_WORDS) -> Iterator[list[tuple[int, str]]]:
-    """The items in blocks whose automata have a bounded size."""
-    block: list[tuple[int, str]] = []
-    size = 0
-    for item, text in items.toLocalIterator():
-        n = len(words_of(text))
-        if block and size + n > most_words:
-            yield block
-            block, size = [], 0
-        block.append((item, text))
-        size += n
-    yield block
+    """The items in blocks whose automata have about a bounded size, read one at a time."""
+    rows = items.select("item_id", F.col("text").cast("string").alias("text"))
+    words = rows.agg(F.sum(F.regexp_count("text", F.lit(_WORD.pattern)))).first()[0] or 0
+    blocks = 1 + words // most_words
+    for i in range(blocks):
+        yield [tuple(r) for r in rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == i).collect()]
 
 
 def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, id_col: str = "doc_id",
@@ -105,18 +106,39 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
     document and the place in the original text (code points, end exclusive);
     ``n_words`` counts the document's words.
 
-    Null texts have no words.  Rows that repeat an id give a row each as long
-    as the items fit one block of ``block_words``; beyond that, further blocks
-    are scanned separately and joined by id, and repeated ids share one row.
+    Items of more than about ``block_words`` words are searched in blocks, one
+    pass over the documents for each, and only one block is in memory.  Every
+    row has a result of its own, also if its id is missing or repeated.  Null
+    texts have no words.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    kind = f"id {docs.schema[id_col].dataType.simpleString()}, {SCHEMA}"
-    scans = [rows.mapInArrow(_scan(block, window), kind)
-             for block in item_blocks(items.select("item_id", "text"), block_words)]
-    found = scans[0]
-    if len(scans) > 1:
-        for other in scans[1:]:
-            found = found.unionByName(other)
-        found = found.groupBy("id").agg(F.max("n_words").alias("n_words"),
-                                        F.flatten(F.collect_list("passages")).alias("passages"))
-    return found.withColumnRenamed("id", id_col)
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
+                       F.array().cast(_PASSAGE_TYPE).alias("passages"))
+    kind = f"id {docs.schema[id_col].dataType.simpleString()}, n_words long, passages {_PASSAGE_TYPE}"
+    last = None
+    for block in item_blocks(items, block_words):
+        if last:
+            rows = write_table(rows.mapInArrow(_scan(last, window, True), f"{kind}, text string"),
+                               work_path(docs.sparkSession, "passages"))
+        last = block
+    return rows.mapInArrow(_scan(last, window, False), kind).withColumnRenamed("id", id_col)
+
+
+def without_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, text_col: str = "text",
+                     block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The rows of ``docs`` in whose texts ``find_passages`` would find nothing, filtered as they are scanned."""
+    last = None
+    for block in item_blocks(items, block_words):
+        if last:
+            docs = write_table(docs.where(~_repeats(last, window)(F.col(text_col).cast("string"))),
+                               work_path(docs.sparkSession, "clean"))
+        last = block
+    return docs.where(~_repeats(last, window)(F.col(text_col).cast("string")))
+
+
+def _repeats(block: list[tuple[int, str]], window: int):
+    @F.arrow_udf("boolean")
+    def repeats(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        finder = PassageFinder(block, window)
+        for texts in batches:
+            yield pa.array([bool(finder.find(t.as_py())[1]) for t in texts], pa.bool_())
+    return repeats

@@ -7,10 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetops.llm import bpe, chat, decontamination, exact_dedup, lm_scoring, near_dedup, secrets, sharding, toxicity
+from fleetops.llm import (bpe, chat, collocations, decontamination, exact_dedup, lm_scoring, near_dedup, quality, search,
+                          secrets, sharding, toxicity)
 
 SHARDS = 8
 TOXIC = 0.3  # documents that score this much are toxic
+POOR = 0.3   # documents that score less are of poor quality
 TOKENIZER = "byte_bpe_50k.json"  # in the folder that TOKENIZER_DIR names
 
 
@@ -117,3 +119,22 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
 def near_document_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
     return near_dedup.near_duplicates(_table(spark, tables, "documents"))
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality of every document, from 0 to 1, learned from the labels outside the held-out fifth."""
+    docs = _table(spark, tables, "documents")
+    kept_back = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = quality.train_quality(docs, _table(spark, tables, "labels").where(~kept_back))
+    scored = docs.select("doc_id", kept_back.alias("held_out"), quality.quality(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= POOR).cast("int"))
+
+
+def benchmark_search(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that each benchmark item finds."""
+    return search.rank_documents(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+
+
+def language_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep company most."""
+    return collocations.mine_phrases(_table(spark, tables, "documents"))
