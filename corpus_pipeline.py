@@ -10,60 +10,78 @@ rows, not on ids, which may be missing or repeated.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetops.llm import bpe, decontamination, exact_dedup, jobs, near_dedup, toxicity
-from fleetops.session import work_path
+from fleetops.session import scratch, work_path
 from fleetops.sinks.tables import write_table
 
 
-def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The rows with a ``row`` number of their own, stored so that it stays the same."""
-    return write_table(docs.withColumn("row", F.monotonically_increasing_id()), work_path(spark, "numbered"))
-
-
-def _only(rows: DataFrame, kept: DataFrame) -> DataFrame:
-    """The numbered rows whose number is in ``kept``, without it."""
-    return rows.join(kept.select("row"), "row", "left_semi").select([c for c in rows.columns if c != "row"])
-
-
-def _one_each(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """Of each group (``row, group``) the row with the smallest id; one without an id only if none has one."""
-    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
-    first = rows.select("row", "doc_id").join(groups, "row").groupBy("group").agg(F.min(order).alias("first"))
-    return _only(rows, first.select("first.row"))
+def _numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """The rows with a number of their own, and the name of its column.
+
+    That is ``doc_id`` where all rows have one and none repeats.  Otherwise
+    the rows are numbered and stored, so that their numbers stay the same.
+    """
+    key = "row"
+    while key.lower() in map(str.lower, docs.columns):
+        key += "_"
+    unfit = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("doc_id is null or n > 1")
+    if docs.schema["doc_id"].dataType.typeName() in ("long", "integer") and unfit.isEmpty():
+        return docs.withColumn(key, F.col("doc_id").cast("long")), key
+    return write_table(docs.withColumn(key, F.monotonically_increasing_id()), work_path(spark, "numbered")), key
+
+
+def _one_each(spark: SparkSession, docs: DataFrame, find_groups: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Of each group the row with the smallest id; one without an id only if none has one.
+
+    ``find_groups`` gives the ``group`` of every row number.  Only the numbers
+    of rows that go are stored, and what finding them took is deleted.
+    """
+    rows, key = _numbered(spark, docs)
+    path = work_path(spark, "dropped")
+    with scratch(spark):
+        groups = write_table(find_groups(rows, key).select(F.col(key).alias("n"), "group"), work_path(spark, "groups"))
+        order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "n")
+        shared = groups.groupBy("group").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("group")
+        members = write_table(groups.join(shared, "group"), work_path(spark, "members"))
+        ids = rows.select(F.col(key).alias("n"), "doc_id").join(members, "n")
+        first = ids.groupBy("group").agg(F.min(order).alias("first")).select("first.n")
+        dropped = write_table(members.select("n").join(first, "n", "left_anti").toDF(key), path)
+    return rows.join(dropped, key, "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that are not toxic."""
-    model = jobs.toxicity_model(docs, spark.read.parquet(f"{tables}/labels.parquet"))
+    with scratch(spark):
+        model = jobs.toxicity_model(docs, spark.read.parquet(f"{tables}/labels.parquet"))
     return docs.where(toxicity.toxicity(F.col("text"), model) < jobs.TOXIC)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each group of equal texts."""
-    rows = _numbered(spark, docs)
-    return _one_each(rows, exact_dedup.exact_duplicates(rows, "row").select("row", F.col("keep_id").alias("group")))
+    return _one_each(spark, docs, lambda rows, key: exact_dedup.exact_duplicates(rows, key).withColumnRenamed("keep_id", "group"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    rows = _numbered(spark, docs)
-    return _one_each(rows, near_dedup.near_duplicates(rows, "row").select("row", F.col("component_id").alias("group")))
+    return _one_each(spark, docs, lambda rows, key: near_dedup.near_duplicates(rows, key).withColumnRenamed("component_id", "group"))
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that repeat no passage of a benchmark item."""
-    rows = _numbered(spark, docs)
-    found = decontamination.find_passages(rows, spark.read.parquet(f"{tables}/benchmark.parquet"), id_col="row")
-    return _only(rows, found.where(F.size("passages") == 0))
+    return decontamination.without_passages(docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Token ids of the documents that are left."""
-    return bpe.encode_documents(docs, bpe.read_tokenizer(spark, f"{os.environ['TOKENIZER_DIR']}/{jobs.TOKENIZER}"))
+    """Token ids of the documents that are left, and the digest of the text that they decode to."""
+    definition = bpe.read_tokenizer(spark, f"{os.environ['TOKENIZER_DIR']}/{jobs.TOKENIZER}")
+    with scratch(spark):  # the table of frequent words is shared with the tasks by then
+        tokens = bpe.encode_documents(docs, definition)
+    return tokens.withColumn("decoded_sha256", F.sha2(bpe.decode_ids(F.col("ids"), definition), 256))
 
 
 STAGES = [
