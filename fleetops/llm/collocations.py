@@ -119,7 +119,8 @@ def _ranked(windows: DataFrame, least: int, longest: int, best: int) -> DataFram
     known = write_table(sized.where((last != "") & ((F.col("f") >= least) | (F.col("words") == 0)))
                         .select("lang", F.slice(F.array(*names), 1, F.col("words")).alias("words"), "f")
                         .withColumn("phrase", _joined(F.col("words"))), work_path(spark, "counts"))
-    totals = known.where(F.size("words") == 0).select("lang", F.col("f").alias("n"))
+    # Stored, so that joining them needs no task with all phrases of a language.
+    totals = write_table(known.where(F.size("words") == 0).select("lang", F.col("f").alias("n")), work_path(spark, "totals"))
     phrases = known.where(F.size("words") > 0).select("lang", "phrase", "f")
     candidates = known.where(F.size("words") > 1).withColumnRenamed("f", "a")
 
