@@ -247,7 +247,7 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
             values = []
             for at in range(0, len(batch), 512):
                 values += model.text_values(batch[at:at + 512].to_pylist(), known)
-                if len(known) > 1_000_000:
+                if len(known) > 250_000:
                     known.clear()
             yield pa.array(model.probability(values), pa.float64())
 
