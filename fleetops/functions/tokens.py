@@ -33,8 +33,10 @@ def b64url_text(part: Column) -> Column:
 
 def json_object(text: Column) -> Column:
     """The text parsed as a variant when it is one JSON object, else null."""
-    # As the only element of an array, the text is one value with nothing behind it.
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    # The text is one value with nothing behind it if an array holds just that, and one more value put after it.
+    # A bracket in the text that ends the array would hide the second one.
+    alone = ((F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+             & (F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2))
     return let(F.try_parse_json(text),
                lambda v: F.when(alone & F.schema_of_variant(v).startswith("OBJECT"), v))
 

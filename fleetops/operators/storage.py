@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetops.functions.sizes import readable_size, readable_size_with_bytes
-from fleetops.functions.times import as_utc_datetime, utc_format
+from fleetops.functions.times import as_utc_datetime, utc_date, utc_format
 
 
 def in_scope(bucket: str | None = None, prefix: str = "", buckets: Iterable[str] | None = None):
@@ -184,3 +184,20 @@ def storage_class_usage(objects: DataFrame, prefix: str = "") -> DataFrame:
             .agg(F.count(F.lit(1)).alias("objects"),
                  F.coalesce(F.sum("size"), F.lit(0)).cast("long").alias("bytes"))
             .withColumn("size_text", readable_size_with_bytes(F.col("bytes"))))
+
+
+def storage_growth(objects: DataFrame, prefix: str = "") -> DataFrame:
+    """Objects and bytes added per bucket and month, with running totals.
+
+    A key that is listed several times counts once, as it was modified last
+    (the larger size breaks ties).  Months are UTC calendar months; objects
+    without a time count as older than all others.  The running totals are
+    taken over one row per bucket and month, not over objects.
+    """
+    last = (objects.where(in_scope(None, prefix)).groupBy("bucket", "key")
+            .agg(F.max(F.struct("last_modified", "size")).alias("o")))
+    added = (last.groupBy("bucket", F.trunc(utc_date(F.col("o.last_modified")), "month").alias("month"))
+             .agg(F.count(F.lit(1)).alias("added_objects"), F.sum(F.coalesce("o.size", F.lit(0))).alias("added_bytes")))
+    so_far = Window.partitionBy("bucket").orderBy(F.asc_nulls_first("month")).rowsBetween(Window.unboundedPreceding, 0)
+    return added.select("*", F.sum("added_objects").over(so_far).alias("total_objects"),
+                        F.sum("added_bytes").over(so_far).alias("total_bytes"))

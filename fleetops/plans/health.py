@@ -18,6 +18,16 @@ def probe_flapping(spark: SparkSession, tables: str) -> DataFrame:
     return H.probe_flapping(read_table(spark, tables, "probes"))
 
 
+def probe_outages(spark: SparkSession, tables: str) -> DataFrame:
+    """When each host was unreachable."""
+    return H.probe_outages(read_table(spark, tables, "probes"))
+
+
+def availability_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of each month that each host was reachable."""
+    return H.availability(read_table(spark, tables, "probes"))
+
+
 _ENTRY = """
        strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%SZ') AS date, 'network_check' AS event,
        CASE WHEN status_code = 200 THEN 'OK' ELSE 'ERR' END AS status,
@@ -60,3 +70,29 @@ SELECT host, day, count(*) AS checks, count(*) FILTER (WHERE changed) AS changes
        count(*) FILTER (WHERE status = 'ERR') AS failures
 FROM c GROUP BY host, day
 """
+
+_OUTAGES = """
+m AS (SELECT host, ts, bool_or(status_code IS DISTINCT FROM 200) AS failed FROM probes GROUP BY host, ts),
+n AS (SELECT *, lead(ts) OVER w AS after, failed AND NOT coalesce(lag(failed) OVER w, false) AS starts FROM m WINDOW w AS (PARTITION BY host ORDER BY ts)),
+r AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY host ORDER BY ts) AS run FROM n),
+o AS (SELECT host, min(ts) AS started, max(ts) AS last_failed, arg_max(coalesce(after, 'infinity'), ts) AS ended, count(*) AS failures
+      FROM r WHERE failed GROUP BY host, run)"""
+
+PROBE_OUTAGES_SQL = f"""
+WITH {_OUTAGES}
+SELECT host, started, last_failed, nullif(ended, 'infinity') AS ended, failures,
+       (epoch_us(nullif(ended, 'infinity')) - epoch_us(started)) // 1000000 AS seconds FROM o
+"""
+
+AVAILABILITY_SQL = f"""
+WITH {_OUTAGES},
+c AS (SELECT host, failed, ts AT TIME ZONE 'UTC' AS a, after AT TIME ZONE 'UTC' AS b,
+             unnest(generate_series(date_trunc('month', ts AT TIME ZONE 'UTC'), after AT TIME ZONE 'UTC', INTERVAL 1 MONTH)) AS month
+      FROM n WHERE after IS NOT NULL),
+l AS (SELECT host, failed, month, epoch_us(least(b, month + INTERVAL 1 MONTH)) - epoch_us(greatest(a, month)) AS us FROM c),
+s AS (SELECT host, month, sum(us) AS seen, coalesce(sum(us) FILTER (WHERE failed), 0) AS down FROM l WHERE us > 0 GROUP BY 1, 2),
+b AS (SELECT host, date_trunc('month', started AT TIME ZONE 'UTC') AS month, count(*) AS outages FROM o GROUP BY 1, 2)
+SELECT host, CAST(month AS DATE) AS month, CAST(seen // 1000000 AS BIGINT) AS observed_seconds, CAST(down // 1000000 AS BIGINT) AS down_seconds,
+       CAST(seen - down AS DOUBLE) / CAST(seen AS DOUBLE) AS availability, coalesce(outages, 0) AS outages
+FROM s LEFT JOIN b USING (host, month)
+"""

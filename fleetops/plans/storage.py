@@ -54,6 +54,11 @@ def storage_class_usage(spark: SparkSession, tables: str) -> DataFrame:
     return S.storage_class_usage(read_table(spark, tables, "objects"))
 
 
+def storage_growth(spark: SparkSession, tables: str) -> DataFrame:
+    """Objects and bytes that each bucket gained per month."""
+    return S.storage_growth(read_table(spark, tables, "objects"))
+
+
 def catalog_scan(spark: SparkSession, tables: str) -> DataFrame:
     """Buckets and failed listings per account."""
     return S.catalog_scan(read_table(spark, tables, "bucket_catalog"))
@@ -171,3 +176,13 @@ WITH t AS (SELECT bucket, storage_class, count(*) AS objects,
            FROM objects GROUP BY bucket, storage_class)
 SELECT bucket, storage_class, objects, bytes, {readable_size_sql("bytes", True)} AS size_text FROM t
 """
+
+STORAGE_GROWTH_SQL = """
+WITH o AS (SELECT bucket, key, last_modified, size,
+                  row_number() OVER (PARTITION BY bucket, key ORDER BY last_modified DESC NULLS LAST, size DESC NULLS LAST) AS n
+           FROM objects),
+m AS (SELECT bucket, CAST(date_trunc('month', last_modified AT TIME ZONE 'UTC') AS DATE) AS month, count(*) AS added_objects,
+             CAST(sum(coalesce(size, 0)) AS BIGINT) AS added_bytes FROM o WHERE n = 1 GROUP BY 1, 2)
+SELECT *, CAST(sum(added_objects) OVER w AS BIGINT) AS total_objects, CAST(sum(added_bytes) OVER w AS BIGINT) AS total_bytes
+FROM m WINDOW w AS (PARTITION BY bucket ORDER BY month NULLS FIRST)
+"""
