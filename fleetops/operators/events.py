@@ -101,6 +101,13 @@ def store_rows(watch: DataFrame, namespace: str = "") -> DataFrame:
     return latest.select(*FLAT_FIELDS, F.col("seq").alias("last_seq"))
 
 
+def newest_rows(rows: DataFrame) -> DataFrame:
+    """Of store rows that repeat an id, the one with the highest ``last_seq``."""
+    fields = [c for c in FLAT_FIELDS if c != "id"]
+    return (rows.groupBy("id").agg(F.max(F.struct("last_seq", *fields)).alias("best"))
+            .select("id", *[F.col(f"best.{c}") for c in fields], "best.last_seq"))
+
+
 def ingest_rejects(watch: DataFrame) -> DataFrame:
     """Records the store skips: ``not_event`` or ``no_id``, with seq and type."""
     ev = parse_event(F.col("object"))

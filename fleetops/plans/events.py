@@ -42,12 +42,11 @@ def event_store_rebuild(spark: SparkSession, tables: str, root: str | None = Non
                         ) -> DataFrame:
     """Rebuild the keyed event store from full watch history.
 
-    The rebuilt rows replace the store at ``root`` (a new one by default) in
-    one commit, so readers see the old or the new store, never a mix, and a
-    second run gives the same rows.  The rebuild starts a new epoch, so the
-    upsert stream resumes from a fresh checkpoint.
+    The rebuilt rows replace the store at ``root`` (a new one by default).
+    Readers see them once all are written, and a second run gives the same
+    rows.  The upsert stream then starts from a fresh checkpoint.
     """
-    store = J.event_store(spark, root or work_path(spark, "event-store"))
+    store = J.event_table(spark, root or work_path(spark, "event-store"))
     store.replace(E.store_rows(read_table(spark, tables, "watch_events")))
     return store.current()
 

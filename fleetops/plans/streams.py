@@ -35,7 +35,14 @@ def event_store_upsert(spark: SparkSession, tables: str) -> DataFrame:
     run = work_path(spark, "event-store")
     watch = stream_table(spark, tables, "watch_events")
     _run(J.event_upsert(watch, run))
-    return J.event_store(spark, run).current()
+    return J.event_table(spark, run).current()
+
+
+def event_latest_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Last arrival of each event, followed by a stream that keeps it as state."""
+    run = work_path(spark, "event-latest")
+    _run(J.latest_events(stream_table(spark, tables, "watch_events"), f"{run}/changed", f"{run}/checkpoint"))
+    return J.read_latest(spark, f"{run}/changed")
 
 
 def build_tag_stream(spark: SparkSession, tables: str) -> DataFrame:
@@ -43,7 +50,7 @@ def build_tag_stream(spark: SparkSession, tables: str) -> DataFrame:
     run = work_path(spark, "build-tags")
     builds = stream_table(spark, tables, "dev_builds")
     _run(J.build_tags(builds, f"{run}/tags", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/tags")
+    return spark.read.parquet(f"{run}/tags").select("project", "seq", "ts", "tag")
 
 
 def probe_health_stream(spark: SparkSession, tables: str) -> DataFrame:

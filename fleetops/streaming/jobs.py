@@ -2,19 +2,13 @@
 
 from __future__ import annotations
 
-
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (LongType, StringType, StructField, StructType,
-                               TimestampType)
 
-from fleetops.functions.times import utc_date
 from fleetops.operators import events as E
 from fleetops.operators import health as H
-from fleetops.streaming.keyed_store import KeyedStore
+from fleetops.streaming.event_table import EventTable
+from fleetops.streaming.project_tags import ProjectTags
 
 
 # JSON log timestamps keep microseconds.
@@ -35,17 +29,12 @@ def event_ingest(watch: DataFrame, path: str, checkpoint: str, namespace: str =
     return _start(E.event_flatten(watch, namespace), "parquet", path, checkpoint, once)
 
 
-STORE_SCHEMA = StructType([
-    StructField("id", StringType()), StructField("timestamp", LongType()),
-    StructField("namespace", StringType()), StructField("kind", StringType()),
-    StructField("name", StringType()), StructField("reason", StringType()),
-    StructField("type", StringType()), StructField("message", StringType()),
-    StructField("last_seq", LongType())])
+REWRITE_EVERY = 50  # batches
 
 
-def event_store(spark, root: str) -> KeyedStore:
+def event_table(spark: SparkSession, root: str) -> EventTable:
     """The keyed event store at ``root``: one row per event id, newest seq wins."""
-    return KeyedStore(spark, f"{root}/store", STORE_SCHEMA, "id", "last_seq")
+    return EventTable(spark, f"{root}/store")
 
 
 def event_upsert(watch: DataFrame, root: str, checkpoint: str | None = None,
@@ -54,71 +43,59 @@ def event_upsert(watch: DataFrame, root: str, checkpoint: str | None = None,
     """Keep the keyed store at ``root`` current from the watch stream.
 
     Each micro-batch's skipped records go to ``root/rejects/<stream>``
-    (one folder per store epoch and batch id), then the batch is reduced to the last arrival
-    per id (partial aggregation) and merged into the store (a replayed
-    batch changes nothing).  The checkpoint defaults to
-    the store's folder for its current epoch, so after a rebuild the stream
-    starts afresh.
+    (one folder per run and batch id), then the batch is reduced to the last arrival
+    per id (partial aggregation) and appended to the store (a replayed
+    batch changes nothing), which is rewritten every ``REWRITE_EVERY`` batches.
+    The checkpoint defaults to a folder of the store's that changes when it is
+    rebuilt, so the stream then starts afresh.
     """
     spark = watch.sparkSession
-    store = event_store(spark, root)
-
-    epoch = store.epoch()
+    store = event_table(spark, root)
+    folder = checkpoint or store.checkpoint_path()
+    run = folder.rstrip("/").rsplit("/", 1)[-1]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         # Rejects go to one folder per batch, overwritten on a replay, so a
         # retried batch never records its rejects twice.
         (E.ingest_rejects(batch).write.mode("overwrite")
-         .parquet(f"{root}/rejects/{stream}/epoch={epoch}/batch_id={batch_id}"))
-        store.merge(E.store_rows(batch, namespace))
+         .parquet(f"{root}/rejects/{stream}/run={run}/batch_id={batch_id}"))
+        store.append(E.store_rows(batch, namespace))
+        if batch_id % REWRITE_EVERY == REWRITE_EVERY - 1:
+            store.rewrite()
 
     w = (watch.writeStream.foreachBatch(merge)
-         .option("checkpointLocation", checkpoint or store.checkpoint_path()))
+         .option("checkpointLocation", folder))
     w = w.trigger(availableNow=True) if once else w.trigger(processingTime="10 seconds")
     return w.start()
 
 
-TAG_OUTPUT = StructType([StructField("project", StringType()), StructField("seq", LongType()),
-                         StructField("ts", TimestampType()), StructField("tag", StringType())])
-TAG_STATE = StructType([StructField("day", StringType()), StructField("n", LongType()),
-                        StructField("last_seq", LongType())])
+def build_tags(builds: DataFrame, path: str, checkpoint: str, once: bool = True
+               ) -> StreamingQuery:
+    """Tag builds as they arrive; each project's day and counter are kept from batch to batch."""
+    w = (builds.writeStream.foreachBatch(ProjectTags(path, f"{checkpoint}-projects"))
+         .option("checkpointLocation", checkpoint))
+    w = w.trigger(availableNow=True) if once else w.trigger(processingTime="10 seconds")
+    return w.start()
 
 
-def _tag_project(key, batches, state):
-    """Tag one project's new builds in seq order, carrying (day, n, last_seq).
+def latest_events(watch: DataFrame, path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Follow each event's last arrival; after every batch the events that changed go to ``path``.
 
-    Vectorised over the batch: a build starts a new run when its day differs
-    from the previous build's (the first compares with the stored day); N is
-    its position in the run, plus the stored count when the first run
-    continues the stored day.
+    The last arrivals are the query's state.  A batch has a folder of its own,
+    so repeating it writes the same again; ``read_latest`` gives the result so far.
     """
-    day, n, last_seq = state.get if state.exists else (None, -1, -(2 ** 63))
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = (rows[rows["seq"] > last_seq].drop_duplicates("seq").sort_values("seq")
-            .reset_index(drop=True))
-    if len(rows):
-        days = rows["day"]
-        starts = days.ne(days.shift(1))
-        starts.iloc[0] = days.iloc[0] != day
-        run = starts.cumsum()
-        pos = rows.groupby(run).cumcount()
-        counts = pos + ((run == 0) * (n + 1))
-        tags = days + "." + counts.astype("int64").astype(str)
-        state.update((days.iloc[-1], int(counts.iloc[-1]), int(rows["seq"].iloc[-1])))
-    else:
-        tags = pd.Series([], dtype=object)
-    yield pd.DataFrame({"project": rows["project"], "seq": rows["seq"], "ts": rows["ts"],
-                        "tag": tags})
+    def write(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
+    w = (E.stream_latest(watch).writeStream.outputMode("update").foreachBatch(write)
+         .option("checkpointLocation", checkpoint))
+    w = w.trigger(availableNow=True) if once else w.trigger(processingTime="10 seconds")
+    return w.start()
 
-def build_tags(builds: DataFrame, path: str, checkpoint: str, once: bool = True
-               ) -> StreamingQuery:
-    """Tag builds as they arrive; each project's day and counter live in state."""
-    prepared = builds.select("project", "seq", "ts",
-                             utc_date(F.col("ts")).cast("string").alias("day"))
-    tagged = prepared.groupBy("project").applyInPandasWithState(
-        _tag_project, TAG_OUTPUT, TAG_STATE, "append", GroupStateTimeout.NoTimeout)
-    return _start(tagged, "parquet", path, checkpoint, once)
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """Each event as ``latest_events`` last wrote it."""
+    return E.latest_per_id(spark.read.parquet(path))
 
 
 def probe_health_log(probes: DataFrame, path: str, checkpoint: str, once: bool = True

@@ -79,11 +79,11 @@ def test_event_store_stream_equals_batch_after_restart_and_replay(spark, small_t
     for f in hidden:
         os.rename(f + ".later", f)
     run(J.event_upsert(stream_table(spark, folder, "watch_events", 1), root, ckpt))
-    store = J.event_store(spark, root)
+    store = J.event_table(spark, root)
     expected = rows(E.store_rows(watch))
     assert rows(store.current()) == expected
     # Replaying an already committed batch changes nothing.
-    assert store.merge(E.store_rows(watch.limit(5)))
+    store.append(E.store_rows(watch.limit(5)))
     assert rows(store.current()) == expected
 
 
@@ -102,7 +102,17 @@ def test_build_tag_stream_equals_batch(spark, small_tables):
     folder, _ = split_table(spark, builds, "dev_builds", 4, "seq")
     out = tempfile.mkdtemp(prefix="tags-")
     run(J.build_tags(stream_table(spark, folder, "dev_builds", 1), f"{out}/t", f"{out}/c"))
-    assert rows(spark.read.parquet(f"{out}/t")) == rows(RL.daily_tags(builds))
+    assert rows(spark.read.parquet(f"{out}/t").select("project", "seq", "ts", "tag")) == rows(RL.daily_tags(builds))
+
+
+def test_latest_events_equal_batch_after_a_restart(spark, small_tables):
+    watch = read_table(spark, small_tables, "watch_events")
+    half = watch.agg(F.expr("median(seq)")).first()[0]
+    folder = tempfile.mkdtemp(prefix="latest-")
+    for part in (F.col("seq") <= half, F.col("seq") > half):
+        watch.where(part).repartition(2).write.mode("append").parquet(f"{folder}/watch_events.parquet")
+        run(J.latest_events(stream_table(spark, folder, "watch_events", 1), f"{folder}/out", f"{folder}/checkpoint"))
+    assert rows(J.read_latest(spark, f"{folder}/out")) == rows(E.stream_latest(watch))
 
 
 def test_daily_tags_reset_on_date_change_only(spark):
@@ -149,7 +159,7 @@ def test_rebuild_replaces_store_and_starts_a_fresh_checkpoint(spark, small_table
     watch = read_table(spark, small_tables, "watch_events")
     folder, _ = split_table(spark, watch, "watch_events", 2, "seq")
     root = tempfile.mkdtemp(prefix="rebuild-")
-    store = J.event_store(spark, root)
+    store = J.event_table(spark, root)
     first = store.checkpoint_path()
     run(J.event_upsert(stream_table(spark, folder, "watch_events", 1), root))
     expected = rows(E.store_rows(watch))
@@ -170,27 +180,29 @@ def test_event_that_arrives_after_a_rebuild_is_stored(spark, small_tables):
     root = tempfile.mkdtemp(prefix="later-")
     folder, _ = split_table(spark, watch.where(F.col("seq") <= half), "watch_events", 1, "seq")
     run(J.event_upsert(stream_table(spark, folder, "watch_events", 1), root))
-    J.event_store(spark, root).replace(E.store_rows(watch.where(F.col("seq") <= half)))
+    J.event_table(spark, root).replace(E.store_rows(watch.where(F.col("seq") <= half)))
     folder, _ = split_table(spark, watch.where(F.col("seq") > half), "watch_events", 1, "seq")
     run(J.event_upsert(stream_table(spark, folder, "watch_events", 1), root))
-    assert rows(J.event_store(spark, root).current()) == rows(E.store_rows(watch))
+    assert rows(J.event_table(spark, root).current()) == rows(E.store_rows(watch))
 
 
-def test_keyed_store_deltas_and_compaction_agree(spark, small_tables):
+def test_rewriting_the_event_table_changes_nothing(spark, small_tables):
     watch = read_table(spark, small_tables, "watch_events")
-    rows_all = E.store_rows(watch)
-    root = tempfile.mkdtemp(prefix="compact-")
-    store = J.event_store(spark, root)
-    store.compact_every = 3
-    pieces = watch.randomSplit([1.0] * 5, seed=3)
-    for piece in pieces:
-        store.merge(E.store_rows(piece))
-        store.merge(E.store_rows(piece))
-    assert store._latest_commit()["deltas"]          # 5 merges: one compaction, two deltas left
-    assert rows(store.current()) == rows(rows_all)
-    store.compact()
-    assert not store._latest_commit()["deltas"]
-    assert rows(store.current()) == rows(rows_all)
+    root = tempfile.mkdtemp(prefix="rewrite-")
+    store = J.event_table(spark, root)
+    assert store.current().count() == 0
+    for i, piece in enumerate(watch.randomSplit([1.0] * 3, seed=3)):
+        store.append(E.store_rows(piece))
+        store.append(E.store_rows(piece))
+        if i == 1:
+            store.rewrite()
+    expected = rows(E.store_rows(watch))
+    assert rows(store.current()) == expected
+    # What a rewrite left behind when it was cut short is not read, and the next one takes its place.
+    os.makedirs(f"{root}/store/rows/0-3")
+    assert rows(store.current()) == expected
+    store.rewrite()
+    assert rows(store.current()) == expected
 
 
 def test_upsert_records_rejects_once_per_batch(spark, small_tables):
@@ -215,19 +227,6 @@ def test_probe_flapping_counts_changes_in_order(spark):
     assert rows(H.probe_flapping(p, min_changes=1).select("host")) == [("h",)]
 
 
-def test_keyed_store_never_publishes_a_version_twice(spark):
-    import pytest
-
-    root = tempfile.mkdtemp(prefix="race-")
-    store = J.event_store(spark, root)
-    commit = {"version": 0, "epoch": 0, "dirs": {}, "deltas": []}
-    store._publish(commit)
-    # A second writer that computed the same next version must fail, not overwrite.
-    with pytest.raises(Exception, match="(?i)exist"):
-        store._publish(commit)
-    assert store._latest_commit()["version"] == 0
-
-
 def test_event_reasons_count_each_event_at_its_last_arrival(spark):
     def warn(uid, reason, ns="default"):
         o = json.loads(ev(uid, ns=ns, reason=reason))
