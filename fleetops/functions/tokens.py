@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _B64URL = r"^[A-Za-z0-9_-]*={0,2}\z"
@@ -31,14 +31,27 @@ def b64url_text(part: Column) -> Column:
     return let(F.regexp_replace(part, "=+$", ""), from_body)
 
 
-def json_object(text: Column) -> Column:
-    """The text parsed as a variant when it is one JSON object, else null."""
+def whole_json(text: Column) -> Column:
+    """The text parsed as a variant when it is exactly one JSON value, else null.
+
+    A JSON object may repeat a name; its last value counts, if the session
+    allows that (``allow_repeated_names``).
+    """
     # The text is one value with nothing behind it if an array holds just that, and one more value put after it.
     # A bracket in the text that ends the array would hide the second one.
     alone = ((F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
              & (F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2))
-    return let(F.try_parse_json(text),
-               lambda v: F.when(alone & F.schema_of_variant(v).startswith("OBJECT"), v))
+    return F.when(alone, F.try_parse_json(text))
+
+
+def json_object(text: Column) -> Column:
+    """The text parsed as a variant when it is one JSON object, else null."""
+    return let(whole_json(text), lambda v: F.when(F.schema_of_variant(v).startswith("OBJECT"), v))
+
+
+def allow_repeated_names(spark: SparkSession) -> None:
+    """Let JSON objects repeat a name.  Spark has only a session setting for that, which stays on."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def claim_string(v: Column, name: str) -> Column:
@@ -65,10 +78,10 @@ def decode_tokens(df: DataFrame, token: str = "token") -> DataFrame:
     on ``error`` pushed down by the optimizer repeats the decoding at most
     once instead of inlining it many times over.
 
-    A JSON object may repeat a name; its last value counts.  Spark has only a
-    session setting for that, which this function turns on.
+    A JSON object may repeat a name; its last value counts.  This turns on a
+    session setting (``allow_repeated_names``).
     """
-    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    allow_repeated_names(df.sparkSession)
     t = F.col(token)
 
     def decoded(parts: Column) -> Column:

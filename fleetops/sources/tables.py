@@ -11,6 +11,7 @@ producer changes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, BooleanType, IntegerType, LongType,
                                StringType, StructField, StructType,
                                TimestampType)
@@ -121,3 +122,15 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder.rstrip("/"))
+
+
+def read_bucket_dumps(spark: SparkSession, path: str) -> DataFrame:
+    """The bucket catalogue from dumps of account lists, one JSON document a file.
+
+    A dump is a list of accounts, each with its list of buckets:
+    ``[{"account": ..., "buckets": [{"bucket": ..., "created": ..., "error": ...}]}]``.
+    Accounts without buckets give no rows.
+    """
+    bucket = "struct<bucket:string,created:timestamp,error:string>"
+    dumps = spark.read.schema(f"account string, buckets array<{bucket}>").option("multiLine", "true").option("mode", "FAILFAST").json(path)
+    return dumps.select("account", F.inline("buckets")).select(SCHEMAS["bucket_catalog"].fieldNames())

@@ -31,11 +31,15 @@ def test_delete_and_copy_stay_in_their_bucket(spark, tmp_path):
     keys = [("b1", "../b2/keep"), ("b1", "x/../../b2/keep"), ("b1", "/lead"), ("b1", "a//b"), ("b1", "plain/f"), ("b2", "keep")]
     rows = spark.createDataFrame([(*k, f"{i}") for i, k in enumerate(keys)], "bucket string, key string, text string")
     write_documents(rows, ["bucket", "key"], "text", str(store), suffix="", nest_last=True)
-    plan = rows.select("bucket", "key", F.concat(F.lit("../out"), "text").alias("dest_key"), F.lit("copy").alias("status"))
-    assert {r.status for r in copy_objects(plan, str(store), str(dest)).collect()} == {"copied"}
+    held = {"plain/f", "keep"}  # no folder holds the other keys, so they are missing
+    plan = rows.select("bucket", "key", F.concat(F.lit("out"), "text").alias("dest_key"), F.lit("copy").alias("status"))
+    copied = {r.key: r.status for r in copy_objects(plan, str(store), str(dest)).collect()}
+    assert copied == {k: "copied" if k in held else "missing" for _, k in keys}
+    outside = copy_objects(plan.withColumn("dest_key", F.concat(F.lit("../"), "dest_key")), str(store), str(dest)).collect()
+    assert all(r.status.startswith("error") == (r.key in held) for r in outside)
     assert sorted(os.listdir(tmp_path)) == ["dest", "store"]
-    gone = delete_objects(rows.where("bucket = 'b1'"), str(store), confirm=True).collect()
-    assert {r.status for r in gone} == {"deleted"}
+    gone = {r.key: r.status for r in delete_objects(rows.where("bucket = 'b1'"), str(store), confirm=True).collect()}
+    assert gone == {k: "deleted" if k in held else "missing" for b, k in keys if b == "b1"}
     assert (store / "b2" / "keep").read_text() == "5"
 
 

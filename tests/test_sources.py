@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetops.sinks.files import write_documents
 from fleetops.sources.files import list_store, read_tree
-from fleetops.sources.tables import read_table
+from fleetops.streaming.captures import capture_report, load_captures, read_captures
+from fleetops.sources.tables import SCHEMAS, read_bucket_dumps, read_table
 
 
 def walk(root):
@@ -83,3 +84,38 @@ def test_schema_check_passes_and_catches_drift(spark, small_tables, tmp_path):
         check_schema(spark, str(tmp_path), "probes")
     with pytest.raises(ValueError, match="status_code: stored string"):
         check_schema(spark, str(tmp_path / "x"), "probes")
+
+
+def test_one_large_bucket_is_listed_by_many_tasks(spark, tmp_path):
+    """Tasks that stop after a few files hand the rest on; each key is listed once."""
+    keys = [f"{a}/{b}/f{c}" for a in range(4) for b in range(5) for c in range(3)] + ["top", "deep/" * 30 + "x"]
+    for key in keys:
+        (tmp_path / "big" / key).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "big" / key).write_text("x")
+    got = list_store(spark, str(tmp_path), most=10)
+    assert sorted(r.key for r in got.collect()) == sorted(keys)
+    assert got.select(F.input_file_name()).distinct().count() > 3  # each task writes a file of its own
+
+
+def test_account_lists_become_catalogue_rows(spark, tmp_path):
+    (tmp_path / "one.json").write_text('[{"account": "a", "buckets": [{"bucket": "x", "created": "2024-01-01T00:00:00Z"},\n {"bucket": "y", "error": "denied"}]},\n'
+                                       ' {"account": "b", "buckets": []}]')
+    (tmp_path / "two.json").write_text('[{"account": "c", "buckets": [{"bucket": "z"}]}]')
+    got = read_bucket_dumps(spark, str(tmp_path))
+    assert got.schema == SCHEMAS["bucket_catalog"]
+    assert sorted((r.account, r.bucket, r.error) for r in got.collect()) == [("a", "x", None), ("a", "y", "denied"), ("c", "z", None)]
+
+
+def test_captures_load_once_and_keep_damaged_lines(spark, tmp_path):
+    """Made-up lines, some cut short or followed by junk; the second half arrives after a stop."""
+    event = '{"type":"ADDED","object":{"kind":"Event","metadata":{"uid":"%s"}}}'
+    days = {"2024-01-01": [event % "u1", event % "u1", event % "", (event % "u2")[:-1], event % "u3" + "]", "", "5"],
+            "2024-01-02": [event % "u1", '{"type":"BOOKMARK","object":null}']}
+    for day, lines in days.items():
+        (tmp_path / "in" / f"day={day}").mkdir(parents=True)
+        (tmp_path / "in" / f"day={day}" / "a.txt").write_text("\n".join(lines) + "\n")
+        load_captures(read_captures(spark, str(tmp_path / "in")), str(tmp_path / "out"), str(tmp_path / "c")).awaitTermination()
+    got = sorted(tuple(map(str, r)) for r in capture_report(spark, str(tmp_path / "out")).collect())
+    assert got == [("2024-01-01", "7", "3", "3", "1", "1"), ("2024-01-02", "2", "0", "1", "1", "1")]
+    kept = spark.read.parquet(str(tmp_path / "out" / "damaged")).select("line").collect()
+    assert sorted(r.line for r in kept) == sorted([(event % "u2")[:-1], event % "u3" + "]", ""])
