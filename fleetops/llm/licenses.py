@@ -16,6 +16,9 @@ from fleetops.sinks.tables import write_table
 _GNU = "under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, " \
        "or (at your option) any later version"
 
+_CREATIVE_COMMONS = {"": "", "-SA": "-ShareAlike", "-NC": "-NonCommercial", "-NC-SA": "-NonCommercial-ShareAlike",
+                     "-ND": "-NoDerivatives", "-NC-ND": "-NonCommercial-NoDerivatives"}
+
 # Customary notices, file headers and titles of licence texts, by licence identifier.
 NOTICES = (
     ("MIT", "Released under the MIT License."),
@@ -41,15 +44,17 @@ NOTICES = (
     ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("MPL-2.0", "Mozilla Public License Version 2.0"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International Public License"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International Public License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International Public License"),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("BSD-2-Clause", "provided with the distribution. This software is provided by the copyright holders and contributors "
+                     "\"as is\" and any express or implied warranties"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+                     "promote products derived from this software"),
+    *((f"CC-BY{short}-4.0", text) for short, long in _CREATIVE_COMMONS.items()
+      for text in (f"Licensed under CC BY{short} 4.0.", f"Creative Commons Attribution{long} 4.0 International Public License")),
 )
 LEAST_COSINE = 0.7
+# Terms that tell similar licences apart, version numbers included: a notice and a text must agree in them.
+MARKS = r"affero|lesser|library|nc|sa|nd|noncommercial|sharealike|noderivatives|distribution|endorse|[0-9](\.[0-9]+)*"
 LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice)(\.[^/]*)?$"
 
 
@@ -62,6 +67,11 @@ def _terms(text: str) -> list[str]:
     return re.findall(r"[a-z]+|[0-9]+(?:\.[0-9]+)*", text.lower())
 
 
+def _marks(terms: list[str]) -> list[str]:
+    """The different marks among some terms; 2.0 is 2."""
+    return sorted({re.sub(r"(\.0)+$", "", t) for t in terms if re.fullmatch(MARKS, t)})
+
+
 def _weight(count: Column, total: int) -> Column:
     """Inverse document frequency of a term that ``count`` of ``total`` texts hold."""
     return 1 + F.log((1 + total) / (1 + count))
@@ -86,7 +96,7 @@ def notice_vectors(counts: DataFrame, total: int, notices: tuple[tuple[str, str]
             passed += (w / length) ** 2
             if passed >= least ** 2 - 1e-9:
                 telling.append(t)
-        vectors.append({"notice": i, "words": len(words), "telling": telling,
+        vectors.append({"notice": i, "words": len(words), "telling": telling, "marks": _marks(_terms(text)),
                         "parts": [{"term": t, "share": w / length} for w, t in parts]})
     return vectors
 
@@ -96,7 +106,9 @@ def notice_matches(files: DataFrame, path_col: str, text_col: str, notices: tupl
     """``(path, licence, score)``: the notice that a stretch of each file is closest to.
 
     A notice is compared with every stretch of as many words as it has, so line
-    breaks, comment marks and the words around it make no difference.
+    breaks, comment marks and the words around it make no difference.  Both
+    must agree in the version and in other ``MARKS``; without such a notice a
+    text has no licence.
     """
     spark = files.sparkSession
     texts = files.select(F.col(path_col).alias("path"), terms_of(F.col(text_col)).alias("terms"))
@@ -104,7 +116,7 @@ def notice_matches(files: DataFrame, path_col: str, text_col: str, notices: tupl
                          .groupBy("term").agg(F.count(F.lit(1)).alias("n")), work_path(spark, "term-counts"))
     total = files.count()
     vectors = notice_vectors(counts, total, notices, least)
-    told = F.from_json(F.lit(json.dumps(vectors)), "array<struct<notice:int,words:int,telling:array<string>,"
+    told = F.from_json(F.lit(json.dumps(vectors)), "array<struct<notice:int,words:int,telling:array<string>,marks:array<string>,"
                                                    "parts:array<struct<term:string,share:double>>>>")
     vocabulary = F.array(*map(F.lit, sorted({p["term"] for v in vectors for p in v["parts"]})))
 
@@ -120,16 +132,19 @@ def notice_matches(files: DataFrame, path_col: str, text_col: str, notices: tupl
                                                    lambda x: F.size(x["notices"]) > 0))
     near = write_table(texts.select("path", F.explode_outer(pairs).alias("x")).where("x is not null")
                        .select(F.monotonically_increasing_id().alias("row"), "path", "x.*"), work_path(spark, "licence-texts"))
+    mark = F.when(F.col("term").rlike(f"^({MARKS})$"), F.regexp_replace("term", r"(\.0)+$", "")).alias("mark")
     words = (near.select("row", F.posexplode("terms").alias("at", "term")).join(counts, "term")
-             .select("row", F.struct("at", "term", _weight(F.col("n"), total).alias("weight")).alias("word"))
+             .select("row", F.struct("at", "term", _weight(F.col("n"), total).alias("weight"), mark).alias("word"))
              .groupBy("row").agg(F.sort_array(F.collect_list("word")).alias("words")))
 
     def stretches(text: Column, vector: Column) -> Column:
-        """Every stretch of the notice's length that holds one of its telling terms."""
+        """Every stretch of the notice's length that holds one of its telling terms and agrees in its marks."""
         marks = F.filter(text, lambda w: F.array_contains(vector["telling"], w["term"]))
         starts = F.array_distinct(F.flatten(F.transform(
             marks, lambda w: F.sequence(F.greatest(F.lit(0), w["at"] - vector["words"] + 1), w["at"]))))
-        return F.transform(starts, lambda s: F.struct(s.alias("start"), F.slice(text, s + 1, vector["words"]).alias("words")))
+        cut = F.transform(starts, lambda s: F.struct(s.alias("start"), F.slice(text, s + 1, vector["words"]).alias("words")))
+        return F.filter(cut, lambda x: F.array_sort(F.array_distinct(F.array_compact(
+            F.transform(x["words"], lambda w: w["mark"])))) == vector["marks"])
 
     found = let(F.element_at(told, F.col("notice") + 1), lambda v: stretches(F.col("words"), v))
     terms = (words.join(near.select("row", F.explode("notices").alias("notice")), "row")
