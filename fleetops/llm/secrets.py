@@ -17,6 +17,7 @@ from re import _parser as patterns
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetops.functions.tokens import let
 from fleetops.session import work_path
 from fleetops.sinks.tables import write_table
 
@@ -101,6 +102,9 @@ def trigram_query(pattern: str) -> Clauses:
     return clauses
 
 
+BLOCK = 64  # matches of one text that are gathered at a time
+
+
 def trigram_postings(docs: DataFrame, trigrams: list[str], id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
     """Inverted index: one row ``(trigram, id)`` per listed trigram in a text."""
@@ -136,15 +140,19 @@ def rule_candidates(postings: DataFrame, rules: tuple[SecretRule, ...], trigrams
 
 
 def rule_spans(text: Column, rule: SecretRule) -> Column:
-    """Leftmost matches that do not overlap, as (start, end, kind), in code points."""
+    """Leftmost matches that do not overlap, as (start, end, kind), in code points.
+
+    Spans are gathered in blocks: adding to one long array copies it each time.
+    """
     whole = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
     measured = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group))
     steps = F.zip_with(F.arrays_zip(whole.alias("m"), measured.alias("g")),
                        F.split(text, rule.pattern, -1), lambda m, gap: F.struct(
         F.length(gap).alias("gap"), F.length(m["m"]).alias("match"), F.length(m["g"]).alias("group")))
-    empty = F.lit(None).cast("array<struct<start:int,end:int,kind:string>>")
-    start = F.struct(F.lit(0).alias("at"), F.coalesce(empty, F.array().cast(
-        "array<struct<start:int,end:int,kind:string>>")).alias("spans"))
+    kind = "array<struct<start:int,end:int,kind:string>>"
+
+    def nothing(of: str) -> Column:
+        return F.coalesce(F.lit(None).cast(of), F.array().cast(of))
 
     def walk(seen: Column, x: Column) -> Column:
         begin = seen["at"] + x["gap"]
@@ -153,7 +161,15 @@ def rule_spans(text: Column, rule: SecretRule) -> Column:
                         F.when(x["group"] >= rule.least, F.concat(seen["spans"], F.array(span)))
                         .otherwise(seen["spans"]).alias("spans"))
 
-    return F.aggregate(F.filter(steps, lambda x: x["match"].isNotNull()), start, walk, lambda s: s["spans"])
+    def block(seen: Column, steps: Column) -> Column:
+        start = F.struct(seen["at"].alias("at"), nothing(kind).alias("spans"))
+        return let(F.aggregate(steps, start, walk), lambda done: F.struct(
+            done["at"].alias("at"), F.concat(seen["blocks"], F.array(done["spans"])).alias("blocks")))
+
+    blocks = let(F.filter(steps, lambda x: x["match"].isNotNull()), lambda s: F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(s) / BLOCK).cast("int")), lambda b: F.slice(s, b * BLOCK + 1, F.lit(BLOCK))))
+    start = F.struct(F.lit(0).alias("at"), nothing(f"array<{kind}>").alias("blocks"))
+    return F.flatten(F.aggregate(blocks, start, block, lambda s: s["blocks"]))
 
 
 def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES, id_col: str = "doc_id",
