@@ -125,6 +125,23 @@ def _line_labels(model: QualityModel | None, features: np.ndarray, counts: np.nd
     return np.where(of_text == 1, 1, (found > 0.5) & (found > worst)).astype(int)
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The line features of each text as one value, so that they are found once for all steps."""
+    for large in batches:
+        for at in range(0, len(large), _TEXTS):
+            batch = large.slice(at, _TEXTS)
+            features, _, counts = line_features(batch.column("text"))
+            lines = [x.tobytes() for x in np.split(features.astype(np.float32), np.cumsum(counts)[:-1])]
+            yield pa.RecordBatch.from_arrays([pa.array(lines, pa.binary()), batch.column("quality")], ["lines", "quality"])
+
+
+def _unpacked(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Features of all lines, and how many each text has."""
+    rows = lines.to_pylist()
+    features = np.frombuffer(b"".join(rows), np.float32).reshape(-1, FEATURES).astype(float)
+    return features, np.array([len(r) // (4 * FEATURES) for r in rows])
+
+
 def _sums(examples: DataFrame, weights: np.ndarray, labeller: QualityModel | None) -> tuple[float, np.ndarray, np.ndarray]:
     """Log-likelihood of the lines' labels, its gradient, and the curvature; each task adds up its own texts."""
     size = len(weights)
@@ -134,7 +151,7 @@ def _sums(examples: DataFrame, weights: np.ndarray, labeller: QualityModel | Non
         for batch in batches:
             for at in range(0, len(batch), _TEXTS):
                 part = batch.slice(at, _TEXTS)
-                features, _, counts = line_features(part.column("text"))
+                features, counts = _unpacked(part.column("lines"))
                 label = _line_labels(labeller, features, counts, part.column("quality").to_numpy())
                 good, pairs, norm = model.good_lines(features, counts)
                 later = np.ones(len(label), bool)
@@ -201,7 +218,9 @@ def train_quality(docs: DataFrame, labels: DataFrame, most_texts: int = TRAINING
         weights = np.zeros(FEATURES + len(PAIRS))
         if not {(False, 0), (False, 1)} <= kinds:
             return QualityModel(weights, 0.0, 0.0)
-        examples, model = texts.where("not tuning").select("text", "quality"), None
+        examples = write_table(texts.where("not tuning").select("text", "quality").mapInArrow(_packed, "lines binary, quality int"),
+                               work_path(spark, "lines"))
+        model = None
         for _ in range(ROUNDS):
             weights = _learned(examples, weights, model)
             model = QualityModel(weights)
