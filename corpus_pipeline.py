@@ -46,7 +46,9 @@ def _one_each(spark: SparkSession, docs: DataFrame, find_groups: Callable[[DataF
     with scratch(spark):
         groups = write_table(find_groups(rows, key).select(F.col(key).alias("n"), "group"), work_path(spark, "groups"))
         order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "n")
-        shared = groups.groupBy("group").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("group")
+        # Stored, so that the join below can split a very large group.
+        shared = write_table(groups.groupBy("group").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("group"),
+                             work_path(spark, "shared"))
         members = write_table(groups.join(shared, "group"), work_path(spark, "members"))
         ids = rows.select(F.col(key).alias("n"), "doc_id").join(members, "n")
         first = ids.groupBy("group").agg(F.min(order).alias("first")).select("first.n")
