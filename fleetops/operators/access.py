@@ -44,6 +44,26 @@ def token_issuer_expiry(tokens: DataFrame, as_of) -> DataFrame:
     return decoded.select("token_id", issuer_expiry_verdict(decoded, as_of).alias("verdict"))
 
 
+def _with_head(decoded: DataFrame) -> DataFrame:
+    """Decoded tokens with the algorithm and key that their header names."""
+    return decoded.withColumn("head", let(F.try_parse_json(F.col("header")), lambda v: F.struct(
+        claim_string(v, "alg").alias("alg"), claim_string(v, "kid").alias("kid"),
+        F.variant_get(v, "$.kid", "variant").isNotNull().alias("names_key"))))
+
+
+def _checked(tokens: DataFrame, keys: DataFrame) -> DataFrame:
+    """Each token with each key that fits it, and whether the key verifies it (``ok``).
+
+    Only tokens with a fitting key reach the Python function.
+    """
+    usable = keys.where((F.col("alg") == "RS256") & is_b64url_number(F.col("n")) & is_b64url_number(F.col("e")))
+    fitting = (tokens.where(F.col("error").isNull() & (F.col("head.alg") == "RS256"))
+               .join(usable.select(F.col("issuer").alias("expected_issuer"), F.col("kid").alias("key_id"), "n", "e"), "expected_issuer")
+               .where(~F.col("head.names_key") | (F.col("head.kid") == F.col("key_id"))))
+    ok = rs256_valid_udf(F.substring_index("token", ".", 2), F.substring_index("token", ".", -1), F.col("n"), F.col("e"))
+    return fitting.select(*tokens.columns, "key_id", F.coalesce(ok, F.lit(False)).alias("ok"))
+
+
 def token_audit(tokens: DataFrame, keys: DataFrame, as_of) -> DataFrame:
     """Signature and claims verdict of every token, and whether both accept it.
 
@@ -57,21 +77,9 @@ def token_audit(tokens: DataFrame, keys: DataFrame, as_of) -> DataFrame:
     expiry verdict.  A token that is presented many times is checked once.
     """
     rows = tokens.select(*[c for c in tokens.columns if c in ("log", "token_id")], "expected_issuer", "token")
-    head = let(F.try_parse_json(F.col("header")), lambda v: F.struct(
-        claim_string(v, "alg").alias("alg"), claim_string(v, "kid").alias("kid"),
-        F.variant_get(v, "$.kid", "variant").isNotNull().alias("names_key")))
-    decoded = decode_tokens(rows.select("expected_issuer", "token").distinct()).withColumn("head", head)
-    verdicts = decoded.select(
-        "expected_issuer", "token", "error", "head", issuer_expiry_verdict(decoded, as_of).alias("claims"),
-        F.substring_index("token", ".", 2).alias("signed"), F.substring_index("token", ".", -1).alias("sign"))
-    usable = keys.where((F.col("alg") == "RS256") & is_b64url_number(F.col("n")) & is_b64url_number(F.col("e")))
-    # Only tokens with a fitting key reach the Python function.
-    fitting = (verdicts.where(F.col("error").isNull() & (F.col("head.alg") == "RS256"))
-               .join(usable.select(F.col("issuer").alias("expected_issuer"), "kid", "n", "e"), "expected_issuer")
-               .where(~F.col("head.names_key") | (F.col("head.kid") == F.col("kid"))))
-    checked = (fitting.select("expected_issuer", "token", F.coalesce(rs256_valid_udf(
-        F.col("signed"), F.col("sign"), F.col("n"), F.col("e")), F.lit(False)).alias("ok"))
-        .groupBy("expected_issuer", "token").agg(F.max("ok").alias("ok")))
+    decoded = _with_head(decode_tokens(rows.select("expected_issuer", "token").distinct()))
+    verdicts = decoded.select("expected_issuer", "token", "error", "head", issuer_expiry_verdict(decoded, as_of).alias("claims"))
+    checked = _checked(verdicts, keys).groupBy("expected_issuer", "token").agg(F.max("ok").alias("ok"))
     both = ["expected_issuer", "token"]
     signature = (F.when(F.col("error").isNotNull(), "malformed")
                  .when(~F.coalesce(F.col("head.alg") == "RS256", F.lit(False)), "unsupported")
@@ -86,3 +94,23 @@ def token_audit(tokens: DataFrame, keys: DataFrame, as_of) -> DataFrame:
 def audit_counts(audit: DataFrame) -> DataFrame:
     """Tokens per verdict."""
     return audit.groupBy("signature", "claims").agg(F.count(F.lit(1)).alias("tokens"))
+
+
+def key_retirement(tokens: DataFrame, keys: DataFrame, as_of) -> DataFrame:
+    """Per issuer key: tokens it verified, when it last did, and those that still depend on it.
+
+    ``live_tokens`` counts distinct tokens that have not expired at ``as_of``;
+    at 0 the key can be withdrawn.  ``needed_until`` is their latest expiry in
+    epoch seconds, null if one never expires.  A token is decoded and checked
+    once however often it is presented.
+    """
+    shown = tokens.groupBy("expected_issuer", "token").agg(F.count(F.lit(1)).alias("shown"), F.max("seen_at").alias("seen"))
+    decoded = _with_head(decode_tokens(shown)).select("expected_issuer", "token", "shown", "seen", "exp", "error", "head")
+    live = F.col("exp").isNull() | (F.col("exp") > epoch_seconds(as_of))
+    forever = F.count_if(F.col("exp").isNull()) > 0
+    used = (_checked(decoded, keys).where("ok").groupBy(F.col("expected_issuer").alias("issuer"), F.col("key_id").alias("kid"))
+            .agg(F.sum("shown").alias("presented"), F.count(F.lit(1)).alias("tokens"), F.max("seen").alias("last_seen"),
+                 F.count_if(live).alias("live_tokens"), F.when(~forever, F.max(F.when(live, F.col("exp")))).alias("needed_until")))
+    return keys.select("issuer", "kid").join(used, ["issuer", "kid"], "left").select(
+        "issuer", "kid", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("presented", "tokens")], "last_seen",
+        F.coalesce("live_tokens", F.lit(0)).cast("long").alias("live_tokens"), "needed_until")

@@ -10,6 +10,8 @@ an insert.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,3 +98,45 @@ def resolve_reviewers(requests: DataFrame, users: DataFrame) -> DataFrame:
                          F.coalesce(F.nullif(F.col("title"), F.lit("")), F.col("commit_message"))
                          .alias("title"),
                          F.nullif(error, F.lit("")).alias("error"))
+
+
+def shared_files(entries: DataFrame, template: str, folders: Sequence[str]) -> DataFrame:
+    """Path and content of the template repository's files below ``folders``."""
+    return _held_files(entries, folders).where(F.col("root") == template).select("parts", "content")
+
+
+def _held_files(entries: DataFrame, folders: Sequence[str]) -> DataFrame:
+    below = F.lit(False)
+    for folder in folders:
+        below = below | F.col("parts").startswith(f"{folder}/")
+    return entries.where(~F.col("is_dir") & F.col("content").isNotNull() & below)
+
+
+def template_rollout(entries: DataFrame, template: str, folders: Sequence[str], commit_message: str,
+                     title: str = "") -> DataFrame:
+    """One row per other repository: shared files to update, those it lacks, and how many are equal.
+
+    Every root of ``entries`` is a repository.  ``title`` names its merge
+    request (the commit message if no title is given) and is null if nothing
+    differs.  Files are compared by digest, so no contents are shuffled, and
+    each row's lists hold at most the template's own paths.
+    """
+    others = entries.where(F.col("root") != template)
+    wanted = shared_files(entries, template, folders).select("parts", F.sha2("content", 256).alias("want"))
+    held = _held_files(others, folders).select("root", "parts", F.sha2("content", 256).alias("now"))
+    same = F.col("now") == F.col("want")
+    found = (held.join(wanted, "parts").groupBy("root")
+             .agg(F.sort_array(F.collect_set(F.when(~same, F.col("parts")))).alias("updates"),
+                  F.collect_set(F.when(same, F.col("parts"))).alias("equal")))
+    none = F.array().cast("array<string>")
+    updates, equal = F.coalesce("updates", none), F.coalesce("equal", none)
+    paths = wanted.select(F.sort_array(F.collect_set("parts"))).scalar()
+    return (others.select("root").distinct().join(found, "root", "left")
+            .select("root", F.when(F.size(updates) > 0, F.lit(title or commit_message)).alias("title"), updates.alias("updates"),
+                    F.array_except(paths, F.concat(updates, equal)).alias("missing"), F.size(equal).cast("long").alias("unchanged")))
+
+
+def rollout_actions(rollout: DataFrame, shared: DataFrame) -> DataFrame:
+    """The update actions of a rollout: repository, path and new content."""
+    return (rollout.select(F.col("root").alias("repository"), F.explode("updates").alias("parts")).join(shared, "parts")
+            .select("repository", F.col("parts").alias("path"), "content"))

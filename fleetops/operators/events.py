@@ -7,10 +7,12 @@ does, and the highest ``seq`` of an id wins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from fleetops.session import checkpoint_root
+
 # Declared shape of the watch record's JSON payload (never inferred).
 EVENT_SCHEMA = StructType([
     StructField("kind", StringType()),
@@ -129,3 +131,47 @@ def event_reasons(watch: DataFrame, namespace: str = "") -> DataFrame:
             .agg(F.count(F.lit(1)).alias("events"),
                  F.count_if(F.col("type") == "Warning").alias("warnings"),
                  F.max("timestamp").alias("last_created")))
+
+
+def event_history(watch: DataFrame, block_size: int = 1 << 20) -> DataFrame:
+    """Every version of every event, with the time during which it was current.
+
+    Arrivals of an id in ``seq`` order that agree in all stored fields form one
+    version; values that return later start a new one.  ``valid_to`` is when
+    the next version arrived, null for the current one.
+
+    Versions are found within blocks of ``block_size`` consecutive ``seq``
+    values and joined where they touch across a border, so an event with a
+    third of all arrivals is spread over tasks.  Only one row per event and
+    block is put in order for the whole event.
+    """
+    ev, fields = F.col("ev"), [c for c in FLAT_FIELDS if c != "id"]
+    arrivals = (watch.select("seq", "received_at", parse_event(F.col("object")).alias("ev")).where(_is_event(ev))
+                .select("seq", "received_at", *flat_columns(ev)).where("id != ''")
+                .select("id", F.floor(F.col("seq") / block_size).alias("block"), "seq", "received_at", F.struct(*fields).alias("state"))
+                .repartition("id", "block").dropDuplicates(["id", "block", "seq"]))
+    by_seq = Window.partitionBy("id", "block").orderBy("seq")
+    starts = (F.row_number().over(by_seq) == 1) | ~F.lag("state").over(by_seq).eqNullSafe(F.col("state"))
+    checkpoint_root(watch.sparkSession)
+    # Read twice below, so stored once.
+    runs = (arrivals.withColumn("starts", starts).withColumn("run", F.sum(F.col("starts").cast("long")).over(by_seq))
+            .groupBy("id", "block", "run")
+            .agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("arrivals"),
+                 F.min_by("received_at", "seq").alias("since"), F.min_by("state", "seq").alias("state"))
+            .checkpoint())
+    by_block = Window.partitionBy("id").orderBy("block")
+    blocks = (runs.groupBy("id", "block")
+              .agg(F.max("run").alias("runs"), F.min_by("state", "run").alias("first"), F.max_by("state", "run").alias("last"),
+                   F.min_by("since", "run").alias("since"))
+              .withColumn("goes_on", F.lag("last").over(by_block).eqNullSafe(F.col("first")))
+              .withColumn("new", F.col("runs") - F.col("goes_on").cast("long")))
+    borders = blocks.select(
+        "id", "block", (F.sum("new").over(by_block) - F.col("runs")).alias("before"),
+        F.when(~F.lead("goes_on").over(by_block), F.lead("since").over(by_block)).alias("next_block"))
+    after = F.lead("since").over(Window.partitionBy("id", "block").orderBy("run"))
+    return (runs.withColumn("after", after).join(borders, ["id", "block"])
+            .groupBy("id", (F.col("run") + F.col("before")).alias("version"))
+            # Of a version's parts only the last one has an end.
+            .agg(F.min("first_seq").alias("first_seq"), F.sum("arrivals").alias("arrivals"), F.min_by("since", "first_seq").alias("valid_from"),
+                 F.max(F.coalesce("after", "next_block")).alias("valid_to"), F.min_by("state", "first_seq").alias("state"))
+            .select("id", "version", "first_seq", "arrivals", "valid_from", "valid_to", *[F.col(f"state.{c}") for c in fields]))

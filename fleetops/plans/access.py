@@ -14,10 +14,23 @@ from fleetops.sources.tables import read_table
 TOKENS_AS_OF = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
 
 
+# Date of the planned key rotation.
+ROTATION = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+
+
+def _both_logs(spark: SparkSession, tables: str) -> DataFrame:
+    logs = [read_table(spark, tables, name).withColumn("log", F.lit(name)) for name in ("auth_tokens", "signed_tokens")]
+    return logs[0].unionByName(logs[1])
+
+
 def token_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Signature and claims verdict of every token of both gateways' logs."""
-    logs = [read_table(spark, tables, name).withColumn("log", F.lit(name)) for name in ("auth_tokens", "signed_tokens")]
-    return A.token_audit(logs[0].unionByName(logs[1]), read_table(spark, tables, "issuer_keys"), TOKENS_AS_OF)
+    return A.token_audit(_both_logs(spark, tables), read_table(spark, tables, "issuer_keys"), TOKENS_AS_OF)
+
+
+def key_retirement(spark: SparkSession, tables: str) -> DataFrame:
+    """Which issuer keys unexpired tokens still depend on at the ``ROTATION``."""
+    return A.key_retirement(_both_logs(spark, tables), read_table(spark, tables, "issuer_keys"), ROTATION)
 
 
 def client_request_counts(spark: SparkSession, tables: str) -> DataFrame:

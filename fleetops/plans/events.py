@@ -98,3 +98,24 @@ SELECT namespace, kind, reason, count(*) AS events,
        count(*) FILTER (WHERE type = 'Warning') AS warnings, max(timestamp) AS last_created
 FROM store GROUP BY namespace, kind, reason
 """
+
+
+def event_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every version of every event, which the keyed store overwrites."""
+    return E.event_history(read_table(spark, tables, "watch_events"))
+
+
+_STATE = "struct_pack(timestamp, namespace, kind, name, reason, type, message)"
+
+EVENT_HISTORY_SQL = f"""
+WITH {FLATTENED_SQL},
+a AS (SELECT DISTINCT flat.*, received_at FROM flat JOIN (SELECT DISTINCT seq, received_at FROM watch_events) USING (seq) WHERE id <> ''),
+c AS (SELECT *, lag({_STATE}) OVER (PARTITION BY id ORDER BY seq) IS DISTINCT FROM {_STATE} AS starts FROM a),
+v AS (SELECT *, CAST(sum(CAST(starts AS INTEGER)) OVER (PARTITION BY id ORDER BY seq) AS BIGINT) AS version FROM c),
+g AS (SELECT id, version, min(seq) AS first_seq, count(*) AS arrivals, arg_min(received_at, seq) AS valid_from,
+             timestamp, namespace, kind, name, reason, type, message
+      FROM v GROUP BY id, version, timestamp, namespace, kind, name, reason, type, message)
+SELECT id, version, first_seq, arrivals, valid_from, lead(valid_from) OVER (PARTITION BY id ORDER BY version) AS valid_to,
+       timestamp, namespace, kind, name, reason, type, message
+FROM g
+"""
