@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import unicodedata
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,108 +10,133 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The shared vocabulary: what a character counts as.  0 stands before a text.
-LETTERS = "abcdefghijklmnopqrstuvwxyz"
-ACCENTED = "àâäáãåçéèêëíìîïñóòôöõúùûüßæøœÿ"
-SYMBOLS = 1 + len(LETTERS) + len(ACCENTED) + 7
-SMOOTHING = 4.0  # weight of the shorter context, in observations
+from fleetops.llm.words import buckets, byte_kinds, contained, hash_set, mixed, split_texts
+from fleetops.session import scratch, work_path
+from fleetops.sinks.tables import write_table
 
+LEAST = 2          # target documents that must hold a word or a pair of words of the models
+SMOOTHING = 4.0    # weight of a word's own share after another word, in observations
+FREQUENT = 1 << 18  # at most so many words and pairs are joined as a small table
 
-def _folded() -> np.ndarray:
-    """Symbol of every character up to U+FFFF; one for all beyond it."""
-    table = np.full(0x10000, SYMBOLS - 1, np.uint8)
-    for code in range(0x10000):
-        char = chr(code).lower()
-        at = (LETTERS + ACCENTED).find(char) if len(char) == 1 else -1
-        kind = unicodedata.category(chr(code))[0]
-        table[code] = (at + 1 if at >= 0 else SYMBOLS - 7 if char == "\n" else SYMBOLS - 6 if char.isspace()
-                       else SYMBOLS - 5 if kind == "N" else SYMBOLS - 4 if char in ".,;:!?'\"-" else
-                       SYMBOLS - 3 if kind in "PS" else SYMBOLS - 2 if kind == "L" else SYMBOLS - 1)
-    return table
+_KINDS = byte_kinds(b"\x20\x09\x0A\x0B\x0C\x0D")
+_TEXTS = 1024  # that are split at a time
+_ALL = 0       # the gram that stands for all words
 
 
-def grams(text: str, table: np.ndarray) -> np.ndarray:
-    """Codes of a text's four-grams; the first ones begin before the text."""
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    symbols = np.concatenate([np.zeros(3, np.int32), table[np.minimum(codes, 0xFFFF)].astype(np.int32)])
-    return ((symbols[:-3] * SYMBOLS + symbols[1:-2]) * SYMBOLS + symbols[2:-1]) * SYMBOLS + symbols[3:]
+def _grams(texts: pa.Array, known: np.ndarray | None):
+    """Words per text; the different grams with their first and last words; and the text, gram and number of what occurs.
 
-
-def gram_counts(texts: DataFrame) -> DataFrame:
-    """``(gram, target, background)``: four-grams of all texts and of the ``target`` ones.
-
-    Each task adds up its texts in one array of fixed size and passes on what
-    it has seen.
+    Grams are hashes of single words, whose first word is 0, and of pairs.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, size = _folded(), SYMBOLS ** 4
-        sums = np.zeros((2, size), np.int32)
-        for batch in batches:
-            for text, target in zip(batch.column(0), batch.column(1)):
-                if text.is_valid:
-                    seen, n = np.unique_counts(grams(text.as_py(), table))
-                    sums[1, seen] += n
-                    if target.as_py():
-                        sums[0, seen] += n
-        some = np.flatnonzero(sums[1])
-        for at in range(0, len(some), 1 << 20):
-            part = some[at:at + (1 << 20)]
-            yield pa.RecordBatch.from_arrays([pa.array(part, pa.int64()), *(pa.array(s[part], pa.int64()) for s in sums)],
-                                             ["gram", "target", "background"])
-
-    return (texts.select(F.col("text").cast("string"), "target").mapInArrow(count, "gram long, target long, background long")
-            .groupBy("gram").agg(F.sum("target").alias("target"), F.sum("background").alias("background")))
-
-
-def losses(counts: np.ndarray) -> np.ndarray:
-    """Loss in bits of each symbol after each three, from four-gram counts.
-
-    Every order is smoothed by the next shorter one; the shortest by equal shares.
-    """
-    counts = counts.reshape([SYMBOLS] * 4)
-    shares = np.full(SYMBOLS, 1 / SYMBOLS, np.float32)
-    for left in (3, 2, 1, 0):
-        seen = counts.sum(axis=tuple(range(left))) if left else counts
-        shares = seen + np.float32(SMOOTHING) * shares
-        shares /= seen.sum(axis=-1, keepdims=True) + np.float32(SMOOTHING)
-    return -np.log2(shares, out=shares).reshape(-1)
+    split = split_texts(texts, _KINDS)
+    words = mixed(split.hashes())
+    follows = np.flatnonzero(split.text[:-1] == split.text[1:])
+    first = np.concatenate([np.zeros(len(words), np.uint64), words[follows]])
+    last = np.concatenate([words, words[follows + 1]])
+    grams = np.concatenate([words, mixed(words[follows] * np.uint64(3) + words[follows + 1])])
+    text = np.concatenate([split.text, split.text[follows]])
+    if known is not None:
+        wanted = contained(known, buckets(grams))
+        first, last, grams, text = first[wanted], last[wanted], grams[wanted], text[wanted]
+    different, at, code = np.unique(grams, return_index=True, return_inverse=True)
+    size = max(1, len(different))
+    found, times = np.unique(text * size + code, return_counts=True)
+    parts = [a.view(np.int64) for a in (different, first[at], last[at])]
+    return np.bincount(split.text, minlength=len(texts)), parts, found // size, found % size, times
+
+
+def _target_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts hold each gram, and how often it occurs."""
+    for batch in batches:
+        for at in range(0, len(batch), _TEXTS):
+            n, parts, _, code, times = _grams(batch.column("text").slice(at, _TEXTS), None)
+            docs = np.bincount(code, minlength=len(parts[0]))
+            sums = np.bincount(code, times, len(parts[0])).astype(np.int64)
+            columns = [*(np.append(p, _ALL) for p in parts), np.append(docs, np.count_nonzero(n)), np.append(sums, n.sum())]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["gram", "first", "last", "docs", "target"])
+
+
+def _gram_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([pa.array(buckets(batch.column("gram").to_numpy().view(np.uint64)))], ["bucket"])
 
 
 def score_documents(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``loss_difference``: how much better the target's model fits a text, in bits per character.
+    """``n_words, loss_difference``: how much better the target's model fits a text, in bits per word.
 
     The target model learns the documents whose id is in ``target_ids``, the
-    background model all documents.  Both are four-gram models over the same
-    character classes, so their size is fixed and nothing is left out.  The
-    score is the mean over the text's characters of background loss minus
-    target loss: higher means more like the target.  ``n_symbols`` counts them.
-
-    Null and empty texts score 0.  Without target documents the target model
-    gives all symbols equal shares.  Repeated rows count and are scored each.
+    background model all documents.  Both predict each word from the one
+    before it and share one vocabulary: the words, and the pairs of words, that
+    at least ``LEAST`` target documents hold.  All other words count as one
+    unknown word, and after an unknown pair a word has its own share.  So a
+    document's private words don't tell whether it was learned from.  The
+    background's counts are scaled to the target's number of words, so that
+    smoothing weighs alike in both.  The score is the mean over the words of
+    background loss minus target loss: higher means more like the target.
+
+    Words are what stands between white space, with A-Z in lower case.  Null
+    texts and those without words score 0, as do all when no target document
+    has words.  Repeated rows count and are scored each.
     """
-    ids = target_ids.select(F.col(id_col).alias("id")).where("id is not null").distinct().withColumn("target", F.lit(True))
+    result = work_path(docs.sparkSession, "scores")
+    ids = target_ids.select(F.col(id_col).alias("id")).where("id is not null").distinct()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    # The targets grow with the corpus, so they are merged by id and never broadcast.
-    counts = gram_counts(rows.join(ids.hint("merge"), "id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target")))
-    found = counts.toArrow()
+    with scratch(docs.sparkSession):
+        return write_table(_scored(rows, ids).withColumnRenamed("id", id_col), result)
+
 
-    def loss(model: str) -> np.ndarray:
-        sums = np.zeros(SYMBOLS ** 4, np.float32)
-        sums[found["gram"].to_numpy()] = found[model].to_numpy()
-        return losses(sums)
+def _scored(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    spark = rows.sparkSession
 
-    gain = loss("background")
-    gain -= loss("target")
-    shared = docs.sparkSession.sparkContext.broadcast(gain.astype(np.float16))
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        return write_table(table, work_path(spark, name))
+
+    # The targets grow with the corpus, so they are merged by id and never broadcast.
+    learned = (rows.join(ids.hint("merge"), "id", "left_semi").select("text")
+               .mapInArrow(_target_counts, "gram long, first long, last long, docs long, target long")
+               .groupBy("gram", "first", "last").agg(F.sum("docs").alias("docs"), F.sum("target").alias("target")))
+    target = stored(learned.where((F.col("docs") >= LEAST) | (F.col("gram") == _ALL)), "target")
+    known = spark.sparkContext.broadcast(hash_set(target.select("gram").mapInArrow(_gram_buckets, "bucket int")))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, gain = _folded(), shared.value
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            gains = [gain[grams(t.as_py(), table)] if t.is_valid and t.as_py() else np.zeros(0) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(g) for g in gains], pa.int64()),
-                 pa.array([float(g.mean(dtype=np.float64)) if len(g) else 0.0 for g in gains], pa.float64())],
-                ["id", "n_symbols", "loss_difference"])
-
-    kind = f"id {docs.schema[id_col].dataType.simpleString()}, n_symbols long, loss_difference double"
-    return rows.mapInArrow(score, kind).withColumnRenamed("id", id_col)
+            for at in range(0, len(batch), _TEXTS):
+                part = batch.slice(at, _TEXTS)
+                n, parts, text, code, times = _grams(part.column("text"), known.value)
+                ends = np.searchsorted(text, np.arange(len(part) + 1)).astype(np.int32)
+                grams = pa.StructArray.from_arrays([pa.array(parts[0][code]), pa.array(times)], ["gram", "times"])
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(n), pa.ListArray.from_arrays(pa.array(ends), grams)],
+                                                 ["id", "n", "grams"])
+
+    kind = f"id {rows.schema['id'].dataType.simpleString()}, n long, grams array<struct<gram:long,times:long>>"
+    texts = stored(rows.mapInArrow(read, kind).withColumn("row", F.monotonically_increasing_id()), "texts")
+    occurs = texts.select("row", F.explode("grams").alias("g")).select("row", "g.*")
+    counts = stored(target.join(occurs.groupBy("gram").agg(F.sum("times").alias("background")), "gram"), "counts")
+
+    words = counts.where("first = 0").select(F.col("last").alias("word"), F.col("target").alias("t"), F.col("background").alias("b"))
+    seen = words.agg(F.coalesce(F.sum("t"), F.lit(0)).alias("t"), F.coalesce(F.sum("b"), F.lit(0)).alias("b")).first()
+    in_target = target.where(F.col("gram") == _ALL).agg(F.coalesce(F.sum("target"), F.lit(0))).first()[0]
+    in_all = texts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    if not in_target:
+        return texts.select("id", F.col("n").alias("n_words"), F.lit(0.0).alias("loss_difference"))
+    scale = in_target / in_all
+    unknown = math.log2((in_target - seen.t + 1) / ((in_all - seen.b) * scale + 1))
+
+    # What a word adds to the gain of an unknown one, and a pair to that of its last word.
+    share_t, share_b = F.col("t") / F.lit(float(in_target)), F.col("b") / F.lit(float(in_all))
+    alone = F.log2(share_t / share_b)
+    after_t = (F.col("target") + SMOOTHING * share_t) / (F.col("first_t") + SMOOTHING)
+    after_b = (F.col("background") * scale + SMOOTHING * share_b) / (F.col("first_b") * scale + SMOOTHING)
+    pairs = (counts.where("first != 0").join(words.toDF("first", "first_t", "first_b"), "first")
+             .join(words.withColumnRenamed("word", "last"), "last"))
+    gains = stored(words.select(F.col("word").alias("gram"), (alone - unknown).alias("gain"), F.col("b").alias("n"))
+                   .unionByName(pairs.select("gram", (F.log2(after_t / after_b) - alone).alias("gain"), F.col("background").alias("n"))), "gains")
+
+    # Words are counted alone and in pairs, so no more than FREQUENT grams can be this frequent.
+    often = F.col("n") * FREQUENT > 2 * in_all
+    frequent = F.broadcast(gains.where(often).select("gram", "gain"))
+    rest = occurs.join(frequent, "gram", "left_anti").join(gains.where(~often).select("gram", "gain"), "gram")
+    sums = (occurs.join(frequent, "gram").unionByName(rest)
+            .groupBy("row").agg(F.sum(F.col("gain") * F.col("times")).alias("gain")))
+    mean = F.when(F.col("n") > 0, unknown + F.coalesce("gain", F.lit(0.0)) / F.col("n")).otherwise(0.0)
+    return texts.select("row", "id", "n").join(sums, "row", "left").select("id", F.col("n").alias("n_words"), mean.alias("loss_difference"))

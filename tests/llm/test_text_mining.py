@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fleetops.llm import collocations, quality, search, words
+from fleetops.llm import collocations, lm_scoring, quality, search, words
 
 # Made-up texts: nothing, only marks, repeated rows, control characters, capitals and words outside ASCII.
 ODD = [None, "", " \t", "...!", "The cat. The CAT; the\tcat\nthe", "The cat. The CAT; the\tcat\nthe", "é É é\x00a \x01 ünd ünd", "a" * 5000]
@@ -142,3 +142,47 @@ def test_empty_tables(spark):
     assert search.rank_documents(items.withColumnRenamed("item_id", "doc_id"), items.limit(0)).count() == 0
     model = quality.train_quality(none, spark.createDataFrame([], "doc_id long, quality int"))
     assert none.select(quality.quality(F.col("text"), model)).count() == 0
+
+
+def plain_losses(texts, learned):
+    """Difference of losses of each text by the definition; ``learned`` are the target's places."""
+    split = [re.findall(r"[^ \t-\r]+", re.sub("[A-Z]+", lambda m: m[0].lower(), t or "")) for t in texts]
+    grams = [[(w,) for w in s] + list(zip(s, s[1:])) for s in split]
+    held = collections.Counter(g for i in learned for g in set(grams[i]))
+    counts = [collections.Counter(g for i in some for g in grams[i] if held[g] >= 2) for some in (learned, range(len(texts)))]
+    totals = [sum(len(split[i]) for i in some) for some in (learned, range(len(texts)))]
+
+    counts[1] = {g: n * totals[0] / totals[1] for g, n in counts[1].items()}
+    total = totals[0]
+
+    def loss(model, before, word):
+        count = counts[model]
+        if held[(word,)] < 2:
+            return -math.log2((total - sum(n for g, n in count.items() if len(g) == 1) + 1) / (total + 1))
+        share = count[(word,)] / total
+        if held[(before, word)] >= 2:
+            share = (count[(before, word)] + 4 * share) / (count[(before,)] + 4)
+        return -math.log2(share)
+
+    return [sum(loss(1, b, w) - loss(0, b, w) for b, w in zip([None, *s], s)) / max(1, len(s)) for s in split], [len(s) for s in split]
+
+
+@pytest.mark.parametrize("frequent", [20, 1 << 18])
+def test_loss_differences(spark, monkeypatch, frequent):
+    """Scores equal the definition, whatever share of words is joined as a small table."""
+    monkeypatch.setattr(lm_scoring, "FREQUENT", frequent)
+    texts = [*ODD, *made_up(5, 60), "собака бежит домой", "собака бежит", "кот спит"]
+    learned = [*range(4, 30), len(texts) - 3, len(texts) - 2]
+    docs = spark.createDataFrame([(i, t, "x", i) for i, t in enumerate(texts)], "doc_id long, text string, gain string, n int")
+    targets = spark.createDataFrame([(i,) for i in [*learned, 4, None, 999]], "doc_id long")
+    got = {r.doc_id: r for r in lm_scoring.score_documents(docs, targets).collect()}
+    want, n_words = plain_losses(texts, learned)
+    assert [got[i].loss_difference for i in range(len(texts))] == pytest.approx(want, abs=1e-9)
+    assert [got[i].n_words for i in range(len(texts))] == n_words
+    assert got[len(texts) - 2].loss_difference > got[len(texts) - 1].loss_difference
+
+
+def test_loss_differences_without_targets(spark):
+    docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, None)], "doc_id long, text string")
+    for ids in (docs.limit(0), docs.where("doc_id is null")):
+        assert [r.loss_difference for r in lm_scoring.score_documents(docs, ids.select("doc_id")).collect()] == [0, 0, 0]
