@@ -23,6 +23,10 @@ _TEXTS = 1024  # that are split at a time
 _ALL = 0       # the gram that stands for all words
 
 
+def _pair(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    return mixed(first * np.uint64(3) + last)
+
+
 def _grams(texts: pa.Array, known: np.ndarray | None):
     """Words per text; the different grams with their first and last words; and the text, gram and number of what occurs.
 
@@ -33,7 +37,7 @@ def _grams(texts: pa.Array, known: np.ndarray | None):
     follows = np.flatnonzero(split.text[:-1] == split.text[1:])
     first = np.concatenate([np.zeros(len(words), np.uint64), words[follows]])
     last = np.concatenate([words, words[follows + 1]])
-    grams = np.concatenate([words, mixed(words[follows] * np.uint64(3) + words[follows + 1])])
+    grams = np.concatenate([words, _pair(words[follows], words[follows + 1])])
     text = np.concatenate([split.text, split.text[follows]])
     if known is not None:
         wanted = contained(known, buckets(grams))
@@ -52,8 +56,15 @@ def _target_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             n, parts, _, code, times = _grams(batch.column("text").slice(at, _TEXTS), None)
             docs = np.bincount(code, minlength=len(parts[0]))
             sums = np.bincount(code, times, len(parts[0])).astype(np.int64)
-            columns = [*(np.append(p, _ALL) for p in parts), np.append(docs, np.count_nonzero(n)), np.append(sums, n.sum())]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["gram", "first", "last", "docs", "target"])
+            columns = [*(np.append(p, _ALL) for p in parts[1:]), np.append(docs, np.count_nonzero(n)), np.append(sums, n.sum())]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["first", "last", "docs", "target"])
+
+
+def _with_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        first, last = (batch.column(c).to_numpy().view(np.uint64) for c in ("first", "last"))
+        gram = np.where(first == 0, last, _pair(first, last)).view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(gram), *batch.columns], ["gram", *batch.schema.names])
 
 
 def _gram_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,9 +104,10 @@ def _scored(rows: DataFrame, ids: DataFrame) -> DataFrame:
 
     # The targets grow with the corpus, so they are merged by id and never broadcast.
     learned = (rows.join(ids.hint("merge"), "id", "left_semi").select("text")
-               .mapInArrow(_target_counts, "gram long, first long, last long, docs long, target long")
-               .groupBy("gram", "first", "last").agg(F.sum("docs").alias("docs"), F.sum("target").alias("target")))
-    target = stored(learned.where((F.col("docs") >= LEAST) | (F.col("gram") == _ALL)), "target")
+               .mapInArrow(_target_counts, "first long, last long, docs long, target long")
+               .groupBy("first", "last").agg(F.sum("docs").alias("docs"), F.sum("target").alias("target")))
+    target = stored(learned.where((F.col("docs") >= LEAST) | (F.col("last") == _ALL))
+                    .mapInArrow(_with_gram, "gram long, first long, last long, docs long, target long"), "target")
     known = spark.sparkContext.broadcast(hash_set(target.select("gram").mapInArrow(_gram_buckets, "bucket int")))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
