@@ -119,3 +119,13 @@ def test_captures_load_once_and_keep_damaged_lines(spark, tmp_path):
     assert got == [("2024-01-01", "7", "3", "3", "1", "1"), ("2024-01-02", "2", "0", "1", "1", "1")]
     kept = spark.read.parquet(str(tmp_path / "out" / "damaged")).select("line").collect()
     assert sorted(r.line for r in kept) == sorted([(event % "u2")[:-1], event % "u3" + "]", ""])
+
+
+def test_small_folders_are_listed_by_many_tasks(spark, tmp_path):
+    """Folder names are a few bytes, but listing them takes long: one task must not get them all."""
+    for n in range(60):
+        (tmp_path / f"b{n}").mkdir()
+        (tmp_path / f"b{n}" / "x").write_text("x")
+    got = list_store(spark, str(tmp_path), most=1)
+    assert got.count() == 60
+    assert got.select(F.input_file_name()).distinct().count() > 4
