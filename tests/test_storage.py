@@ -130,3 +130,13 @@ def test_storage_class_usage_keeps_null_class_and_counts_null_sizes(spark):
     got = sorted((tuple(r) for r in S.storage_class_usage(df).collect()), key=repr)
     assert got == sorted([("a", "STANDARD", 2, 2048, "2.00 KB (2048 bytes)"),
                           ("a", None, 1, 10, "10 B"), ("b", "GLACIER", 1, 1, "1 B")], key=repr)
+
+
+def test_file_calls_are_spread_over_tasks(spark, tmp_path):
+    """A few bytes a row, but a call to the store for each: one task must not get them all."""
+    plan = spark.range(400).select(F.lit("b").alias("bucket"), F.concat(F.lit("k"), "id").alias("key"),
+                                   F.col("id").cast("string").alias("dest_key"), F.lit("copy").alias("status"))
+    for name, run in {"copied": copy_objects(plan, str(tmp_path / "s"), str(tmp_path / "d")),
+                      "deleted": delete_objects(plan, str(tmp_path / "s"), confirm=True)}.items():
+        run.write.parquet(str(tmp_path / name))
+        assert spark.read.parquet(str(tmp_path / name)).select(F.input_file_name()).distinct().count() > 4
