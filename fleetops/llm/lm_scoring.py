@@ -10,17 +10,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetops.llm.words import buckets, byte_kinds, contained, hash_set, mixed, split_texts
+from fleetops.llm.words import buckets, byte_kinds, contained, few_texts, hash_set, mixed, split_texts
 from fleetops.session import scratch, work_path
 from fleetops.sinks.tables import write_table
 
 LEAST = 2          # target documents that must hold a word or a pair of words of the models
 SMOOTHING = 4.0    # weight of a word's own share after another word, in observations
-FREQUENT = 1 << 18  # at most so many words and pairs are joined as a small table
+FREQUENT = 1 << 20  # at most so many words and pairs are looked up where the texts are read
 
 _KINDS = byte_kinds(b"\x20\x09\x0A\x0B\x0C\x0D")
-_TEXTS = 1024  # that are split at a time
-_ALL = 0       # the gram that stands for all words
+_BYTES = 4 << 20  # of texts that are split at a time
+_ALL = 0          # the gram that stands for all words
 
 
 def _pair(first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -52,8 +52,8 @@ def _grams(texts: pa.Array, known: np.ndarray | None):
 def _target_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many texts hold each gram, and how often it occurs."""
     for batch in batches:
-        for at in range(0, len(batch), _TEXTS):
-            n, parts, _, code, times = _grams(batch.column("text").slice(at, _TEXTS), None)
+        for part in few_texts(batch, _BYTES):
+            n, parts, _, code, times = _grams(part.column("text"), None)
             docs = np.bincount(code, minlength=len(parts[0]))
             sums = np.bincount(code, times, len(parts[0])).astype(np.int64)
             columns = [*(np.append(p, _ALL) for p in parts[1:]), np.append(docs, np.count_nonzero(n)), np.append(sums, n.sum())]
@@ -110,28 +110,22 @@ def _scored(rows: DataFrame, ids: DataFrame) -> DataFrame:
                     .mapInArrow(_with_gram, "gram long, first long, last long, docs long, target long"), "target")
     known = spark.sparkContext.broadcast(hash_set(target.select("gram").mapInArrow(_gram_buckets, "bucket int")))
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), _TEXTS):
-                part = batch.slice(at, _TEXTS)
-                n, parts, text, code, times = _grams(part.column("text"), known.value)
-                ends = np.searchsorted(text, np.arange(len(part) + 1)).astype(np.int32)
-                grams = pa.StructArray.from_arrays([pa.array(parts[0][code]), pa.array(times)], ["gram", "times"])
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(n), pa.ListArray.from_arrays(pa.array(ends), grams)],
-                                                 ["id", "n", "grams"])
+            for part in few_texts(batch, _BYTES):
+                n, parts, _, code, times = _grams(part.column("text"), known.value)
+                sums = np.bincount(code, times, len(parts[0])).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.append(parts[0], _ALL)), pa.array(np.append(sums, n.sum()))], ["gram", "n"])
 
-    kind = f"id {rows.schema['id'].dataType.simpleString()}, n long, grams array<struct<gram:long,times:long>>"
-    texts = stored(rows.mapInArrow(read, kind).withColumn("row", F.monotonically_increasing_id()), "texts")
-    occurs = texts.select("row", F.explode("grams").alias("g")).select("row", "g.*")
-    counts = stored(target.join(occurs.groupBy("gram").agg(F.sum("times").alias("background")), "gram"), "counts")
+    background = rows.select("text").mapInArrow(occurrences, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("background"))
+    counts = stored(target.join(background, "gram"), "counts")
+    totals = counts.where(F.col("gram") == _ALL).select("target", "background").first()
+    in_target, in_all = totals or (0, 0)
+    counts = counts.where(F.col("gram") != _ALL)
 
     words = counts.where("first = 0").select(F.col("last").alias("word"), F.col("target").alias("t"), F.col("background").alias("b"))
     seen = words.agg(F.coalesce(F.sum("t"), F.lit(0)).alias("t"), F.coalesce(F.sum("b"), F.lit(0)).alias("b")).first()
-    in_target = target.where(F.col("gram") == _ALL).agg(F.coalesce(F.sum("target"), F.lit(0))).first()[0]
-    in_all = texts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    if not in_target:
-        return texts.select("id", F.col("n").alias("n_words"), F.lit(0.0).alias("loss_difference"))
-    scale = in_target / in_all
+    scale = in_target / max(1, in_all)
     unknown = math.log2((in_target - seen.t + 1) / ((in_all - seen.b) * scale + 1))
 
     # What a word adds to the gain of an unknown one, and a pair to that of its last word.
@@ -146,9 +140,36 @@ def _scored(rows: DataFrame, ids: DataFrame) -> DataFrame:
 
     # Words are counted alone and in pairs, so no more than FREQUENT grams can be this frequent.
     often = F.col("n") * FREQUENT > 2 * in_all
-    frequent = F.broadcast(gains.where(often).select("gram", "gain"))
-    rest = occurs.join(frequent, "gram", "left_anti").join(gains.where(~often).select("gram", "gain"), "gram")
-    sums = (occurs.join(frequent, "gram").unionByName(rest)
-            .groupBy("row").agg(F.sum(F.col("gain") * F.col("times")).alias("gain")))
-    mean = F.when(F.col("n") > 0, unknown + F.coalesce("gain", F.lit(0.0)) / F.col("n")).otherwise(0.0)
-    return texts.select("row", "id", "n").join(sums, "row", "left").select("id", F.col("n").alias("n_words"), mean.alias("loss_difference"))
+    frequent = gains.where(often).select("gram", "gain").toArrow().sort_by("gram")
+    near = spark.sparkContext.broadcast((frequent["gram"].to_numpy(), frequent["gain"].to_numpy()))
+    id_type = rows.schema["id"].dataType.simpleString()
+
+    def gained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each text with its words and what frequent grams add, and one for each other gram in it."""
+        grams, gain = near.value
+        for batch in batches:
+            for part in few_texts(batch, _BYTES):
+                n, parts, text, code, times = _grams(part.column("text"), known.value)
+                place = np.searchsorted(grams, parts[0])
+                told = np.append(grams, _ALL)[place] == parts[0]
+                adds = np.where(told, np.append(gain, 0.0)[place], 0.0)
+                rest = ~told[code]
+                row = part.column("row").to_numpy()
+                # A text's own row is joined with no gram; its number spreads such rows over the tasks.
+                columns = {"row": np.append(row, row[text[rest]]), "gram": np.append(mixed(row.view(np.uint64)).view(np.int64), parts[0][code[rest]]),
+                           "times": np.append(n, times[rest])}
+                others = int(rest.sum())
+                own = np.bincount(text, adds[code] * times, len(part)).astype(float)
+                yield pa.RecordBatch.from_arrays(
+                    [*map(pa.array, columns.values()), pa.concat_arrays([part.column("id"), pa.nulls(others, part.column("id").type)]),
+                     pa.concat_arrays([pa.array(own), pa.nulls(others, pa.float64())])],
+                    [*columns, "id", "own"])
+
+    found = (rows.withColumn("row", F.monotonically_increasing_id())
+             .mapInArrow(gained, f"row long, gram long, times long, id {id_type}, own double"))
+    is_text = F.col("own").isNotNull()
+    sums = (found.join(gains.where(~often).select("gram", "gain"), "gram", "left").groupBy("row")
+            .agg(F.first("id", ignorenulls=True).alias("id"), F.sum(F.when(is_text, F.col("times"))).alias("n_words"),
+                 F.sum(F.coalesce("own", F.col("gain") * F.col("times"), F.lit(0.0))).alias("gain")))
+    mean = F.when(F.col("n_words") > 0, unknown + F.col("gain") / F.col("n_words")).otherwise(0.0)
+    return sums.select("id", "n_words", mean.alias("loss_difference"))

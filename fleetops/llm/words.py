@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +49,20 @@ class SplitTexts:
         return np.array(each, np.uint64)[self.codes]
 
 
+def few_texts(batch: pa.RecordBatch, size: int, most: int = 1024) -> Iterator[pa.RecordBatch]:
+    """A batch in parts of at most ``most`` rows and ``size`` bytes of ``text``; a longer text is a part of its own.
+
+    Splitting takes many times the memory of the texts that are split at once.
+    """
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at = 0
+    while at < len(batch):
+        end = np.searchsorted(ends, size + (ends[at - 1] if at else 0), "right")
+        end = int(min(max(end, at + 1), at + most))
+        yield batch.slice(at, end - at)
+        at = end
+
+
 def split_texts(texts: pa.Array, kinds: np.ndarray) -> SplitTexts:
     """Split texts, with A-Z in lower case, at the bytes that ``kinds`` says.  Null texts are empty."""
     texts = texts.cast(pa.string()).fill_null("")
@@ -60,14 +76,15 @@ def split_texts(texts: pa.Array, kinds: np.ndarray) -> SplitTexts:
     starts = inside.copy()
     starts[1:] &= ~inside[:-1] | first[1:-1]
     at = np.flatnonzero(starts)
-    ends = np.append((np.cumsum(inside) - 1)[at], inside.sum()).astype(np.int32)
+    ends = np.append((np.cumsum(inside, dtype=np.int32) - 1)[at], inside.sum()).astype(np.int32)
     words = pa.Array.from_buffers(pa.string(), len(at), [None, pa.py_buffer(ends), pa.py_buffer(data[inside])])
     # A byte belongs to the piece that starts after all ends before it.
-    ended = np.append(0, np.cumsum(kind == 2))
-    text_at = np.repeat(np.arange(len(texts)), np.diff(offsets))
+    ended = np.zeros(len(data) + 1, np.int32)
+    np.cumsum(kind == 2, out=ended[1:])
+    text_at = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(offsets))
     piece_at = ended[:-1] + text_at
     pieces = np.diff(ended[offsets]) + 1
-    return SplitTexts(words.dictionary_encode(), piece_at[at], text_at[at], data, piece_at,
+    return SplitTexts(words.dictionary_encode(), piece_at[at].astype(np.int64), text_at[at].astype(np.int64), data, piece_at,
                       np.repeat(np.arange(len(texts)), pieces))
 
 

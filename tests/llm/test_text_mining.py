@@ -186,3 +186,28 @@ def test_loss_differences_without_targets(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, None)], "doc_id long, text string")
     for ids in (docs.limit(0), docs.where("doc_id is null")):
         assert [r.loss_difference for r in lm_scoring.score_documents(docs, ids.select("doc_id")).collect()] == [0, 0, 0]
+
+
+def test_scoring_stores_no_occurrences(spark, monkeypatch):
+    """What is stored on the way grows with the different words and pairs, not with the texts that hold them."""
+    sizes, write_table = [], lm_scoring.write_table
+
+    def counted(table, path):
+        stored = write_table(table, path)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(lm_scoring, "write_table", counted)
+    docs = spark.createDataFrame([(i, "a b c") for i in range(100)], "doc_id long, text string")
+    assert lm_scoring.score_documents(docs, docs.select("doc_id")).count() == sizes.pop() == 100
+    assert sizes and max(sizes) <= 6  # three words, two pairs and the total
+
+
+def test_few_texts_at_a_time():
+    """Parts are bounded in rows and bytes, and hold every row once and in order."""
+    texts = ["a" * 30, None, "b" * 30, "c" * 500, "", *["d"] * 9]
+    batch = pa.RecordBatch.from_pydict({"text": ["left out", *texts]}).slice(1)
+    parts = [p.column("text").to_pylist() for p in words.few_texts(batch, 60, most=4)]
+    assert [t for p in parts for t in p] == texts
+    assert all(len(p) <= 4 and (len(p) == 1 or sum(len(t or "") for t in p) <= 60) for p in parts)
+    assert len(list(words.few_texts(batch.slice(0, 0), 60))) == 0
