@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetops.llm.words import SplitTexts, buckets, byte_kinds, contained, hash_set, split_texts
+from fleetops.llm.words import SplitTexts, buckets, byte_kinds, contained, few_texts, hash_set, split_texts
 from fleetops.session import scratch, work_path
 from fleetops.sinks.tables import write_table
 
@@ -20,14 +20,13 @@ BEST = 2000    # phrases of each language
 NO_LANG = "und"
 
 _KINDS = byte_kinds(b"\x20\x09", b".,;:!?\x0A\x0B\x0C\x0D")
-_TEXTS = 1024  # that are split at a time
-_PARTS = 64    # a language's phrases are ranked in this many parts first
+_BYTES = 1 << 20  # of texts that are split at a time
+_PARTS = 64       # a language's phrases are ranked in this many parts first
 
 
 def _split(batch: pa.RecordBatch) -> Iterator[tuple[SplitTexts, pa.Array, np.ndarray, np.ndarray]]:
     """Words of some texts, their languages, and the places of single words and of pairs in the set of frequent ones."""
-    for at in range(0, len(batch), _TEXTS):
-        part = batch.slice(at, _TEXTS)
+    for part in few_texts(batch, _BYTES):
         split = split_texts(part.column("text"), _KINDS)
         langs = part.column("lang").dictionary_encode()
         of_lang = np.array([xxhash.xxh3_64_intdigest(x) for x in langs.dictionary.to_pylist()], np.uint64)
