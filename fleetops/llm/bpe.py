@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from fleetops.llm.words import small_parts
 from fleetops.session import work_path
 from fleetops.sinks.tables import write_table
 
@@ -22,6 +23,7 @@ TABLE_WORDS = 300_000  # words in the table; bounds what every task holds
 LONGEST_WORD = 40      # longer ones are hardly ever repeated
 _HELD_COUNTS = 400_000
 _HELD_WORDS = 400_000   # words beside the table that a task remembers
+_ENCODED_WORDS = 2048   # words given to the tokenizer at a time
 
 _SPACE_RUN = re.compile(r" (?!\S)")
 _WORD_START = re.compile(r" (?=\S)")
@@ -80,14 +82,14 @@ def word_counts(docs: DataFrame, text_col: str, special: list[str]) -> DataFrame
             seen.clear()
             return pa.RecordBatch.from_arrays([pa.array(kept.keys(), pa.string()), pa.array(kept.values(), pa.int64())],
                                               ["word", "n"])
-        for batch in batches:
+        for batch in small_parts(batches):
             for text in batch.column(0):
                 seen.update(split_words(text.as_py() or "", special)[1:])
                 if len(seen) > _HELD_COUNTS:
                     yield told()
         yield told()
 
-    return (docs.select(F.col(text_col).cast("string")).mapInArrow(count, "word string, n long")
+    return (docs.select(F.col(text_col).cast("string").alias("text")).mapInArrow(count, "word string, n long")
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 
@@ -120,7 +122,9 @@ def word_table(docs: DataFrame, definition: str, text_col: str = "text", size: i
 
 
 def _packed(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
-    return [array("i", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    # The tokenizer's own results take about a kilobyte a word, so they are made for a few at a time.
+    return [array("i", e.ids).tobytes() for at in range(0, len(texts), _ENCODED_WORDS)
+            for e in tokenizer.encode_batch_fast(texts[at:at + _ENCODED_WORDS], add_special_tokens=False)]
 
 
 def _encoded(tokenizer: Tokenizer, parts: list[str]) -> list[bytes]:
@@ -145,21 +149,19 @@ def encode_documents(docs: DataFrame, definition: str, id_col: str = "doc_id", t
         tokenizer, table = open_tokenizer(definition), shared.value
         special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         known = dict(table)
-        for large in batches:
-            for at in range(0, large.num_rows, 1024):
-                batch = large.slice(at, 1024)
-                texts = [split_words(t or "", special) for t in batch.column(1).to_pylist()]
-                first = _packed(tokenizer, [words.pop(0) for words in texts])
-                if len(known) > len(table) + _HELD_WORDS:
-                    known = dict(table)
-                cut = {w: word_parts(w) for w in set(chain.from_iterable(texts)).difference(known)}
-                rare = list(set(chain.from_iterable(cut.values())).difference(known))
-                known.update(zip(rare, _encoded(tokenizer, rare)))
-                known.update({w: b"".join([known[p] for p in parts]) for w, parts in cut.items()})
-                packed = [b"".join([head, *map(known.__getitem__, words)]) for head, words in zip(first, texts)]
-                ends = np.cumsum([0, *[len(p) // 4 for p in packed]], dtype=np.int32)
-                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
-                yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["id", "ids"])
+        for batch in small_parts(batches):
+            texts = [split_words(t or "", special) for t in batch.column(1).to_pylist()]
+            first = _packed(tokenizer, [words.pop(0) for words in texts])
+            if len(known) > len(table) + _HELD_WORDS:
+                known = dict(table)
+            cut = {w: word_parts(w) for w in set(chain.from_iterable(texts)).difference(known)}
+            rare = list(set(chain.from_iterable(cut.values())).difference(known))
+            known.update(zip(rare, _encoded(tokenizer, rare)))
+            known.update({w: b"".join([known[p] for p in parts]) for w, parts in cut.items()})
+            packed = [b"".join([head, *map(known.__getitem__, words)]) for head, words in zip(first, texts)]
+            ends = np.cumsum([0, *[len(p) // 4 for p in packed]], dtype=np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["id", "ids"])
 
     kind = f"id {docs.schema[id_col].dataType.simpleString()}, ids array<int>"
     return rows.mapInArrow(encode, kind).withColumnRenamed("id", id_col)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetops.llm.components import connected
 from fleetops.llm.shingles import shingle_set, signatures, slices
+from fleetops.llm.words import small_parts
 from fleetops.session import scratch, work_path
 from fleetops.sinks.tables import write_table
 
@@ -28,7 +29,7 @@ _ORDER = np.random.default_rng(1).permutation(COMPONENTS)[:BANDS * BAND_RANKS]
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Set size, set digest, band keys and 16 bits of every rank, for each text."""
-    for batch in batches:
+    for batch in small_parts(batches):
         sets = [shingle_set(t.as_py()) for t in batch.column(1)]
         ranks = np.concatenate([np.zeros((0, COMPONENTS), np.uint64), *[signatures(sets[s], COMPONENTS) for s in slices(sets)]])
         bands = ranks[:, _ORDER].reshape(-1, BANDS, BAND_RANKS)
@@ -42,7 +43,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_parts(batches):
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array([shingle_set(t.as_py()).tobytes() for t in batch.column(1)], pa.binary())], ["id", "set"])
 

@@ -63,6 +63,20 @@ def few_texts(batch: pa.RecordBatch, size: int, most: int = 1024) -> Iterator[pa
         at = end
 
 
+def small_parts(batches: Iterator[pa.RecordBatch], size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """All batches in parts as ``few_texts`` makes them, for tasks whose memory must not grow with a batch.
+
+    Arrow keeps freed memory for later batches, and Spark keeps the process for
+    later tasks, so it is given back before and after every batch.
+    """
+    pool = pa.default_memory_pool()
+    pool.release_unused()
+    for batch in batches:
+        yield from few_texts(batch, size)
+        del batch
+        pool.release_unused()
+
+
 def split_texts(texts: pa.Array, kinds: np.ndarray) -> SplitTexts:
     """Split texts, with A-Z in lower case, at the bytes that ``kinds`` says.  Null texts are empty."""
     texts = texts.cast(pa.string()).fill_null("")

@@ -5,13 +5,15 @@ import itertools
 import math
 import random
 import re
+import sys
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fleetops.llm import collocations, lm_scoring, quality, search, words
+from fleetops.llm import bpe, collocations, lm_scoring, near_dedup, quality, search, words
 
 # Made-up texts: nothing, only marks, repeated rows, control characters, capitals and words outside ASCII.
 ODD = [None, "", " \t", "...!", "The cat. The CAT; the\tcat\nthe", "The cat. The CAT; the\tcat\nthe", "é É é\x00a \x01 ünd ünd", "a" * 5000]
@@ -211,3 +213,25 @@ def test_few_texts_at_a_time():
     assert [t for p in parts for t in p] == texts
     assert all(len(p) <= 4 and (len(p) == 1 or sum(len(t or "") for t in p) <= 60) for p in parts)
     assert len(list(words.few_texts(batch.slice(0, 0), 60))) == 0
+
+
+def test_large_batches_are_taken_in_parts():
+    """Sketches and sets of a large batch come in parts, one row for every text, and its words go to the tokenizer in parts."""
+    texts = [f"text {i} of a large batch" for i in range(3000)]
+    batch = pa.RecordBatch.from_pydict({"id": range(3000), "text": texts})
+    for step in (near_dedup._sketch, near_dedup._sets):
+        parts = list(step(iter([batch])))
+        assert [i for p in parts for i in p.column("id").to_pylist()] == [*range(3000)]
+        assert max(map(len, parts)) <= 1024
+
+    sizes = []
+
+    class Lengths:
+        """Stands in for a tokenizer: a text's only token is its length."""
+
+        def encode_batch_fast(self, some, add_special_tokens):
+            sizes.append(len(some))
+            return [SimpleNamespace(ids=[len(t)]) for t in some]
+
+    assert [int.from_bytes(p, sys.byteorder) for p in bpe._packed(Lengths(), texts)] == [*map(len, texts)]
+    assert max(sizes) <= 2048 and sum(sizes) == 3000
